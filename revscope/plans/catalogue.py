@@ -179,7 +179,7 @@ def price_band_rating(reviews: DataFrame, products: DataFrame) -> DataFrame:
         .agg(
             F.sum("n").cast("bigint").alias("pairs"),
             F.count_distinct("asin").alias("products"),
-            (F.sum("sy") / F.sum("n")).alias("mean_rating"),
+            F.try_divide(F.sum("sy"), F.sum("n")).alias("mean_rating"),
             (F.sum(F.col("n") * F.col("p")) / F.sum("n")).alias("mean_price"),
         )
     )
@@ -313,7 +313,7 @@ def brand_stats(products: DataFrame, reviews: DataFrame) -> DataFrame:
         .groupBy("brand")
         .agg(
             F.sum("n").cast("bigint").alias("reviews"),
-            (F.sum("sy") / F.sum("rated")).alias("mean_rating"),
+            F.try_divide(F.sum("sy"), F.sum("rated")).alias("mean_rating"),
         )
     )
     return catalogue.join(reviewed, "brand", "left").select(
@@ -403,7 +403,7 @@ def category_rating_stats(reviews: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("reviews"),
         F.count_distinct("reviewerID").alias("reviewers"),
         F.count_distinct("asin").alias("products"),
-        (F.sum("sy") / F.sum("rated")).alias("mean_rating"),
+        F.try_divide(F.sum("sy"), F.sum("rated")).alias("mean_rating"),
     )
 
 
@@ -416,7 +416,7 @@ def category_monthly_reviews(reviews: DataFrame, products: DataFrame) -> DataFra
     joined = per_month.join(_product_categories(products), "asin")
     return joined.groupBy("super_category", "month").agg(
         F.sum("n").cast("bigint").alias("reviews"),
-        (F.sum("sy") / F.sum("rated")).alias("mean_rating"),
+        F.try_divide(F.sum("sy"), F.sum("rated")).alias("mean_rating"),
     )
 
 
