@@ -657,7 +657,7 @@ RELATION_EDGE_COUNTS_SQL = f"""
 WITH e AS ({RELATED_EDGES_SQL})
 SELECT relation, count(*) AS edges, count(DISTINCT asin) AS products_with,
        count(DISTINCT related_asin) AS distinct_targets,
-       count_if(related_asin NOT IN (SELECT asin FROM products WHERE asin IS NOT NULL)) AS dangling_edges
+       count(*) FILTER (WHERE related_asin NOT IN (SELECT asin FROM products WHERE asin IS NOT NULL)) AS dangling_edges
 FROM e GROUP BY relation
 """
 

@@ -297,9 +297,9 @@ def review_numeric_describe_job(spark: SparkSession, tables_dir: str) -> DataFra
 PRODUCT_RATING_STATS_SQL = f"""
 SELECT asin, count(*) AS reviews, count(DISTINCT reviewerID) AS reviewers,
        count({S.OVERALL}) AS rated, avg({S.OVERALL}) AS mean_rating,
-       count_if(overall = 1.0) AS stars_1, count_if(overall = 2.0) AS stars_2,
-       count_if(overall = 3.0) AS stars_3, count_if(overall = 4.0) AS stars_4,
-       count_if(overall = 5.0) AS stars_5
+       count(*) FILTER (WHERE overall = 1.0) AS stars_1, count(*) FILTER (WHERE overall = 2.0) AS stars_2,
+       count(*) FILTER (WHERE overall = 3.0) AS stars_3, count(*) FILTER (WHERE overall = 4.0) AS stars_4,
+       count(*) FILTER (WHERE overall = 5.0) AS stars_5
 FROM user_reviews WHERE asin IS NOT NULL GROUP BY asin
 """
 
