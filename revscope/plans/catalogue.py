@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from revscope.functions.columns import epoch_day, nan_to_null
 from revscope.functions.literals import related_map, sales_rank_map, super_category
 from revscope.operators.integrity import dangling_keys
-from revscope.operators.profiling import column_statistics, missing_percent, pearson_from_moments
+from revscope.operators.profiling import column_statistics, missing_counts, missing_percent, pearson_from_moments
 from revscope.operators.ranking import row_positions
 from revscope.plans import duckdb_sql as S
 from revscope.sources.schemas import PRODUCT_COLUMNS, REVIEW_COLUMNS
@@ -420,6 +420,27 @@ def category_monthly_reviews(reviews: DataFrame, products: DataFrame) -> DataFra
     )
 
 
+def review_price_pairs(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Every (review, catalogue row) pair of one product with both values present.
+
+    The row-level pairing behind the price/rating correlation: asin, overall,
+    price. Repeated catalogue rows repeat pairs. A hot product's pairs are
+    many; AQE's skew-join handling splits its partition.
+    """
+    r = reviews.select("asin", nan_to_null("overall").alias("overall")).where(
+        F.col("asin").isNotNull() & F.col("overall").isNotNull()
+    )
+    p = products.select("asin", nan_to_null("price").alias("price")).where(
+        F.col("asin").isNotNull() & F.col("price").isNotNull()
+    )
+    return r.join(p, "asin")
+
+
+def product_super_categories(products: DataFrame) -> DataFrame:
+    """Each catalogue row's id, categories text and decoded super-category."""
+    return products.select("asin", "categories", super_category("categories").alias("super_category"))
+
+
 # --------------------------------------------------------------------------
 # Jobs: (spark, tables_dir) -> DataFrame
 # --------------------------------------------------------------------------
@@ -515,6 +536,21 @@ def price_band_rating_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_band_rating(read_reviews(spark, tables_dir), read_products(spark, tables_dir))
 
 
+def review_price_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return review_price_pairs(read_reviews(spark, tables_dir), read_products(spark, tables_dir))
+
+
+def product_super_categories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_super_categories(read_products(spark, tables_dir))
+
+
+def missing_counts_by_partition_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing cells per review column in each input partition (a per-task view)."""
+    reviews = read_reviews(spark, tables_dir)
+    counts = missing_counts(reviews, REVIEW_COLUMNS, by=[F.spark_partition_id().alias("partition")])
+    return counts.select("partition", "column_name", "rows", "missing")
+
+
 # --------------------------------------------------------------------------
 # Reference SQL for DuckDB over the same tables
 # --------------------------------------------------------------------------
@@ -700,3 +736,7 @@ SELECT CASE WHEN price < 10 THEN '0-10' WHEN price < 25 THEN '10-25' WHEN price
        count(*) AS pairs, count(DISTINCT asin) AS products, avg(overall) AS mean_rating, avg(price) AS mean_price
 FROM ({_PAIRS}) GROUP BY 1
 """
+
+REVIEW_PRICE_JOIN_SQL = "SELECT asin, overall, price FROM (" + _PAIRS + ")"
+
+PRODUCT_SUPER_CATEGORIES_SQL = f"SELECT asin, categories, {S.SUPER_CATEGORY} AS super_category FROM products"

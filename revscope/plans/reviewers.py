@@ -241,6 +241,28 @@ def helpful_decode_issues(reviews: DataFrame) -> DataFrame:
     )
 
 
+def reviewer_measure(reviews: DataFrame, measure: str) -> DataFrame:
+    """One profile measure on its own: reviewerID and that measure."""
+    prepared = prepare_reviews(reviews)
+    aggs = {
+        "number_products_rated": F.count("asin"),
+        "avg_ratings": F.avg("overall"),
+        "reviewing_since": F.min("year"),
+        "helpful_votes": F.coalesce(F.sum("helpful_votes"), F.lit(0)).cast("bigint"),
+        "total_votes": F.coalesce(F.sum("total_votes"), F.lit(0)).cast("bigint"),
+    }
+    return prepared.groupBy("reviewerID").agg(aggs[measure].alias(measure))
+
+
+def reviewer_vote_sums(reviews: DataFrame) -> DataFrame:
+    """Summed helpful and total votes per reviewer."""
+    prepared = prepare_reviews(reviews)
+    return prepared.groupBy("reviewerID").agg(
+        F.coalesce(F.sum("helpful_votes"), F.lit(0)).cast("bigint").alias("helpful_votes"),
+        F.coalesce(F.sum("total_votes"), F.lit(0)).cast("bigint").alias("total_votes"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Jobs: (spark, tables_dir) -> DataFrame
 # --------------------------------------------------------------------------
@@ -298,6 +320,27 @@ def helpful_decode_issues_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return helpful_decode_issues(read_reviews(spark, tables_dir))
 
 
+def reviews_prepared_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews with text columns dropped and year and vote pair derived."""
+    return prepare_reviews(read_reviews(spark, tables_dir))
+
+
+def reviewer_product_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reviewer_measure(read_reviews(spark, tables_dir), "number_products_rated")
+
+
+def reviewer_mean_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reviewer_measure(read_reviews(spark, tables_dir), "avg_ratings")
+
+
+def reviewer_first_years_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reviewer_measure(read_reviews(spark, tables_dir), "reviewing_since")
+
+
+def reviewer_vote_sums_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reviewer_vote_sums(read_reviews(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL for DuckDB over the same tables
 # --------------------------------------------------------------------------
@@ -408,3 +451,14 @@ d AS (SELECT helpful, rows, {S.int_list('helpful')} AS v FROM t)
 SELECT helpful, rows, CAST(len(v) AS INTEGER) AS elements FROM d
 WHERE NOT coalesce(len(v) = 2 AND v[1] IS NOT NULL AND v[2] IS NOT NULL AND v[1] >= 0 AND v[1] <= v[2], false)
 """
+
+REVIEWS_PREPARED_SQL = f"""
+SELECT reviewerID, asin, {S.OVERALL} AS overall, {S.YEAR_EPOCH} AS year,
+       {S.HELPFUL_VOTES} AS helpful_votes, {S.TOTAL_VOTES} AS total_votes
+FROM user_reviews WHERE reviewerID IS NOT NULL
+"""
+
+REVIEWER_PRODUCT_COUNTS_SQL = "SELECT reviewerID, number_products_rated FROM (" + REVIEWER_PROFILES_SQL + ")"
+REVIEWER_MEAN_RATINGS_SQL = "SELECT reviewerID, avg_ratings FROM (" + REVIEWER_PROFILES_SQL + ")"
+REVIEWER_FIRST_YEARS_SQL = "SELECT reviewerID, reviewing_since FROM (" + REVIEWER_PROFILES_SQL + ")"
+REVIEWER_VOTE_SUMS_SQL = "SELECT reviewerID, helpful_votes, total_votes FROM (" + REVIEWER_PROFILES_SQL + ")"

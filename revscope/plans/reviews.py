@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from revscope.functions.columns import date_from_review_text, epoch_day, nan_to_null, year_from_epoch
+from revscope.functions.columns import date_from_review_text, epoch_day, is_missing, nan_to_null
+from revscope.functions.columns import year_from_epoch
 from revscope.functions.literals import vote_pair
 from revscope.operators.profiling import describe_numeric, missing_counts
 from revscope.plans import duckdb_sql as S
@@ -290,6 +291,13 @@ def review_numeric_describe_job(spark: SparkSession, tables_dir: str) -> DataFra
     return review_numeric_describe(read_reviews(spark, tables_dir))
 
 
+def review_missing_mask_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per review row, whether each of the nine cells is missing (null, or NaN rating)."""
+    return read_reviews(spark, tables_dir).select(
+        *[is_missing(c).alias(f"{c}_missing") for c in REVIEW_COLUMNS]
+    )
+
+
 # --------------------------------------------------------------------------
 # Reference SQL for DuckDB over the same tables
 # --------------------------------------------------------------------------
@@ -398,3 +406,7 @@ REVIEW_NUMERIC_DESCRIBE_SQL = "\nUNION ALL\n".join(
     f"FROM (SELECT CAST({e} AS DOUBLE) AS x FROM user_reviews)"
     for c, e in [("overall", S.OVERALL), ("unixReviewTime", "unixReviewTime")]
 )
+
+REVIEW_MISSING_MASK_SQL = "SELECT " + ", ".join(
+    f"({c} IS NULL{' OR ' + S.is_nan(c) if c == 'overall' else ''}) AS {c}_missing" for c in REVIEW_COLUMNS
+) + " FROM user_reviews"
