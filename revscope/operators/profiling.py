@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from revscope.functions.columns import is_missing, round_half_even
 
@@ -29,31 +30,123 @@ def describe_numeric(
 
     One output row per input column, in the given order. Nulls are skipped
     (callers map NaN to null first). ``exact=True`` interpolates linearly
-    between order statistics; ``exact=False`` uses ``percentile_approx`` with
-    rank error about 1/accuracy, returning values that occur in the data, for
-    columns with too many distinct values for an exact quantile.
+    between order statistics using :func:`exact_quantiles`, which never
+    gathers a column's values in one task; ``exact=False`` uses
+    ``percentile_approx`` (rank error about 1/accuracy, values that occur in
+    the data) inside the same single aggregation as the moments.
     """
     stats = []
     for name in columns:
         c = F.col(name).cast("double")
-        if exact:
-            q = F.percentile(c, list(QUARTILES))
-        else:
+        fields = [
+            F.lit(name).alias("column_name"),
+            F.count(c).alias("count"),
+            F.avg(c).alias("mean"),
+            F.stddev_samp(c).alias("std"),
+            F.min(c).alias("min"),
+        ]
+        if not exact:
             q = F.percentile_approx(c, list(QUARTILES), accuracy)
-        stats.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count(c).alias("count"),
-                F.avg(c).alias("mean"),
-                F.stddev_samp(c).alias("std"),
-                F.min(c).alias("min"),
-                F.get(q, 0).alias("p25"),
-                F.get(q, 1).alias("p50"),
-                F.get(q, 2).alias("p75"),
-                F.max(c).alias("max"),
-            )
+            fields += [F.get(q, i).alias(f"p{int(v * 100)}") for i, v in enumerate(QUARTILES)]
+        stats.append(F.struct(*fields, F.max(c).alias("max")))
+    moments = df.agg(F.array(*stats).alias("s")).select(F.inline("s"))
+    if not exact:
+        return moments.select(*DESCRIBE_COLUMNS)
+    quantiles = exact_quantiles(df, columns, QUARTILES).groupBy("column_name").agg(
+        *[
+            F.max(F.when(F.col("q") == F.lit(v), F.col("value"))).alias(f"p{int(v * 100)}")
+            for v in QUARTILES
+        ]
+    )
+    order = {name: i for i, name in enumerate(columns)}
+    out = moments.join(quantiles, "column_name", "left").select(*DESCRIBE_COLUMNS)
+    position = F.array_position(F.array(*[F.lit(c) for c in order]), F.col("column_name"))
+    return out.withColumn("_o", position).orderBy("_o").drop("_o")
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], qs: Sequence[float]) -> DataFrame:
+    """Exact quantiles with linear interpolation, computed without a one-task merge.
+
+    Rows ``(column_name, q, value)``. The values of all columns are counted per
+    distinct value (a partial aggregate), the distinct values are
+    range-partitioned and sorted, and running counts come from a window inside
+    each range partition plus the totals of the earlier partitions. The value at
+    0-based rank r is the distinct value whose running count interval holds r;
+    the q-quantile is the value at floor(q*(n-1)) moved toward the next order
+    statistic by the fractional part. Only per-partition totals and the few
+    target ranks (three per column for quartiles) are small enough to be
+    broadcast.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    long = df.select(
+        F.inline(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])
         )
-    return df.agg(F.array(*stats).alias("s")).select(F.inline("s"))
+    ).where(F.col("v").isNotNull())
+    counts = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c"))
+    ranged = counts.repartitionByRange(parts, "column_name", "v").withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local",
+        F.sum("c").over(
+            Window.partitionBy("_pid", "column_name")
+            .orderBy("v")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
+    )
+    totals = ranged.groupBy("column_name", "_pid").agg(F.sum("c").alias("_t"))
+    # One row per (column, range partition): a prefix sum over a small table.
+    offsets = totals.select(
+        "column_name",
+        "_pid",
+        (
+            F.sum("_t").over(Window.partitionBy("column_name").orderBy("_pid"))
+            - F.col("_t")
+        ).alias("_off"),
+    )
+    cum = local.join(F.broadcast(offsets), ["column_name", "_pid"]).select(
+        "column_name", "v", (F.col("_off") + F.col("_local")).alias("upto"), "c"
+    )
+    n = totals.groupBy("column_name").agg(F.sum("_t").alias("n"))
+    targets = n.select(
+        "column_name",
+        F.explode(F.array(*[F.lit(q) for q in qs])).alias("q"),
+        "n",
+    ).select(
+        "column_name",
+        "q",
+        (F.col("q") * (F.col("n") - 1)).alias("pos"),
+    ).select(
+        "column_name",
+        "q",
+        "pos",
+        F.floor("pos").cast("bigint").alias("lo"),
+        F.ceil("pos").cast("bigint").alias("hi"),
+    )
+    picks = targets.select(
+        F.col("column_name").alias("t_column"), "q", "pos", F.explode(F.array("lo", "hi")).alias("r"), "lo"
+    )
+    found = cum.join(
+        F.broadcast(picks),
+        (F.col("column_name") == F.col("t_column"))
+        & (F.col("upto") - F.col("c") <= F.col("r"))
+        & (F.col("r") < F.col("upto")),
+    ).select("column_name", "q", "pos", "lo", "r", "v")
+    return found.groupBy("column_name", "q").agg(
+        (
+            F.max(F.when(F.col("r") == F.col("lo"), F.col("v")))
+            + (F.first("pos") - F.first("lo"))
+            * (
+                F.max(F.when(F.col("r") != F.col("lo"), F.col("v")))
+                - F.max(F.when(F.col("r") == F.col("lo"), F.col("v")))
+            )
+        ).alias("interp"),
+        F.max(F.when(F.col("r") == F.col("lo"), F.col("v"))).alias("at_lo"),
+    ).select(
+        "column_name",
+        "q",
+        F.coalesce(F.col("interp"), F.col("at_lo")).alias("value"),
+    )
 
 
 def round_statistics(df: DataFrame, digits: int = 2, keep: Sequence[str] = ()) -> DataFrame:
