@@ -237,7 +237,7 @@ def helpful_decode_issues(reviews: DataFrame) -> DataFrame:
         & (F.get(v, 0) <= F.get(v, 1))
     )
     return per_text.where(~F.coalesce(sane, F.lit(False))).select(
-        "helpful", "rows", F.size(v).cast("int").alias("elements")
+        "helpful", "rows", F.when(v.isNotNull(), F.size(v)).cast("int").alias("elements")
     )
 
 
