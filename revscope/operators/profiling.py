@@ -28,7 +28,7 @@ def describe_numeric(
 ) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of each column.
 
-    One output row per input column, in the given order. Nulls are skipped
+    One output row per input column (keyed by ``column_name``). Nulls are skipped
     (callers map NaN to null first). ``exact=True`` interpolates linearly
     between order statistics using :func:`exact_quantiles`, which never
     gathers a column's values in one task; ``exact=False`` uses
@@ -58,10 +58,7 @@ def describe_numeric(
             for v in QUARTILES
         ]
     )
-    order = {name: i for i, name in enumerate(columns)}
-    out = moments.join(quantiles, "column_name", "left").select(*DESCRIBE_COLUMNS)
-    position = F.array_position(F.array(*[F.lit(c) for c in order]), F.col("column_name"))
-    return out.withColumn("_o", position).orderBy("_o").drop("_o")
+    return moments.join(quantiles, "column_name", "left").select(*DESCRIBE_COLUMNS)
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], qs: Sequence[float]) -> DataFrame:
