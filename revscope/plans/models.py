@@ -32,7 +32,7 @@ from pyspark.sql.window import Window
 from revscope.functions.columns import nan_to_null
 from revscope.operators.ranking import row_positions
 from revscope.operators.subsets import md5_bucket
-from revscope.session import scratch_path
+from revscope.session import ensure_checkpoint_dir, scratch_path
 from revscope.sources.tables import read_reviews
 
 STAR_CLASSES = [1.0, 2.0, 3.0, 4.0, 5.0]
@@ -110,6 +110,7 @@ def recommend_unseen(ratings: DataFrame, k: int = 10, rank: int = 10, max_iter:
     ``ratings`` has reviewerID, asin, overall. Output: reviewerID, asin,
     score, rank (1..k).
     """
+    ensure_checkpoint_dir(ratings.sparkSession)
     clean = ratings.where(
         F.col("reviewerID").isNotNull() & F.col("asin").isNotNull() & nan_to_null("overall").isNotNull()
     )
