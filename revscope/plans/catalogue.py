@@ -99,7 +99,11 @@ def price_rating_correlation(reviews: DataFrame, products: DataFrame) -> DataFra
     product with n ratings summing to sy contributes n pairs, n*p, n*p^2, sy,
     syy and p*sy. Constant sides are detected with min/max, giving null.
     """
-    moments = _rating_moments(reviews)
+    return correlation_from_moments(_rating_moments(reviews), products)
+
+
+def correlation_from_moments(moments: DataFrame, products: DataFrame) -> DataFrame:
+    """Pair correlation from per-product rating moments (asin, n, sy, syy, ymin, ymax)."""
     priced = products.select("asin", nan_to_null("price").alias("p")).where(
         F.col("asin").isNotNull() & F.col("p").isNotNull()
     )

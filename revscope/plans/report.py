@@ -20,7 +20,7 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revscope.functions.columns import round_half_even
+from revscope.functions.columns import is_missing, nan_to_null, round_half_even
 from revscope.operators.integrity import any_rows_flag
 from revscope.operators.profiling import missing_percent
 from revscope.plans import catalogue
@@ -42,14 +42,56 @@ def _rows(df: DataFrame, question: str, position: Column, key: Column, value: Co
     )
 
 
+def review_rollup(reviews: DataFrame) -> DataFrame:
+    """Reviews reduced to one row per product id (null id included).
+
+    Carries the row count, the missing cells of every column and the rating
+    moments, so the three review-side answers (missing values, correlation,
+    dangling ids) share one scan and one shuffle of the largest table.
+    """
+    y = nan_to_null("overall")
+    return reviews.groupBy("asin").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(is_missing(c)).alias(f"_m_{c}") for c in REVIEW_COLUMNS],
+        F.count(y).alias("n"),
+        F.sum(y).alias("sy"),
+        F.sum(y * y).alias("syy"),
+        F.min(y).alias("ymin"),
+        F.max(y).alias("ymax"),
+    )
+
+
+def _missing_from_rollup(rollup: DataFrame) -> DataFrame:
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.lit(i + 1).cast("bigint").alias("position"),
+                F.sum(f"_m_{c}").alias("missing"),
+            )
+            for i, c in enumerate(REVIEW_COLUMNS)
+        ]
+    )
+    totals = rollup.agg(F.sum("_rows").alias("rows"), cells.alias("cells"))
+    return totals.select("rows", F.inline("cells")).select(
+        "column_name",
+        "position",
+        F.try_divide(F.col("missing") * F.lit(100.0), F.col("rows")).alias("missing_percent"),
+    )
+
+
 def quality_report(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Q1-Q7 in long form: question, position, key, value."""
-    q1 = missing_percent(reviews, REVIEW_COLUMNS)
+    rollup = review_rollup(reviews)
+    keyed = rollup.where(F.col("asin").isNotNull())
+    q1 = _missing_from_rollup(rollup)
     q2 = missing_percent(products, PRODUCT_COLUMNS)
-    q3 = catalogue.price_rating_correlation(reviews, products)
+    q3 = catalogue.correlation_from_moments(
+        keyed.where(F.col("n") > 0).select("asin", "n", "sy", "syy", "ymin", "ymax"), products
+    )
     q4 = catalogue.price_statistics(products)
     q5 = catalogue.super_category_counts(products)
-    q6 = any_rows_flag(catalogue.dangling_review_products(reviews, products))
+    q6 = any_rows_flag(keyed.select("asin").join(catalogue.catalogue_asins(products), "asin", "left_anti"))
     q7 = any_rows_flag(catalogue.dangling_related_products(products))
     q4_long = q4.select(
         F.inline(
