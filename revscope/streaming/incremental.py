@@ -8,8 +8,9 @@ old review days arriving after newer ones -- need no watermark: every row
 updates its own reviewer or day, whenever it comes.
 
 Profiles keep additive partial aggregates per reviewer (rows with a product,
-rating sum, rated rows, first year, vote sums); a batch's partials are merged
-into the previous snapshot with one full outer join by reviewer id.
+rating sum, rated rows, first year, vote sums). A batch appends only the
+partials of the reviewers it touched; snapshots compact the log every few
+batches, and reading merges the newest snapshot with the increments after it.
 
 Daily counts are additive too, except distinct reviewers per day. For those,
 the (day, reviewer) pairs seen so far are kept as an append-only table
@@ -103,22 +104,6 @@ def profile_partials(reviews: DataFrame) -> DataFrame:
     )
 
 
-def merge_profiles(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Fold new partials into old ones (full outer join by reviewer id)."""
-    o = old.select(*[F.col(c).alias(f"o_{c}") if c != "reviewerID" else F.col(c) for c in old.columns])
-    n = new.select(*[F.col(c).alias(f"n_{c}") if c != "reviewerID" else F.col(c) for c in new.columns])
-    j = o.join(n, "reviewerID", "full_outer")
-    return j.select(
-        "reviewerID",
-        (F.coalesce(F.col("o_rows_with_asin"), F.lit(0)) + F.coalesce(F.col("n_rows_with_asin"), F.lit(0))).alias("rows_with_asin"),
-        _add("o_rating_sum", "n_rating_sum").alias("rating_sum"),
-        (F.coalesce(F.col("o_rated"), F.lit(0)) + F.coalesce(F.col("n_rated"), F.lit(0))).alias("rated"),
-        F.least("o_first_year", "n_first_year").alias("first_year"),
-        _add("o_helpful_sum", "n_helpful_sum").cast("bigint").alias("helpful_sum"),
-        _add("o_total_sum", "n_total_sum").cast("bigint").alias("total_sum"),
-    )
-
-
 def profiles_view(state: DataFrame) -> DataFrame:
     """Reviewer profiles from partial state."""
     return state.select(
@@ -131,33 +116,75 @@ def profiles_view(state: DataFrame) -> DataFrame:
     )
 
 
+def combine_partials(parts: DataFrame) -> DataFrame:
+    """Merge any number of partial profile rows per reviewer into one."""
+    return parts.groupBy("reviewerID").agg(
+        F.sum("rows_with_asin").cast("bigint").alias("rows_with_asin"),
+        F.sum("rating_sum").alias("rating_sum"),
+        F.sum("rated").cast("bigint").alias("rated"),
+        F.min("first_year").alias("first_year"),
+        F.sum("helpful_sum").cast("bigint").alias("helpful_sum"),
+        F.sum("total_sum").cast("bigint").alias("total_sum"),
+    )
+
+
+def profile_state(sink: VersionedSink, before: int | None = None) -> DataFrame:
+    """Current partial profiles: the newest snapshot plus the increments after it."""
+    spark = sink.spark
+    snapshots = {b: t for b, t in sink.committed_parts("snapshot").items() if before is None or b < before}
+    base, after = None, None
+    if snapshots:
+        after = max(snapshots)
+        base = spark.read.schema(PROFILE_STATE).parquet(sink.part_path("snapshot", after, snapshots[after]))
+    incs = sink.read_appended("increments", PROFILE_STATE, before=before, after=after)
+    parts = [p for p in (base, incs) if p is not None]
+    if not parts:
+        return spark.createDataFrame([], PROFILE_STATE)
+    if len(parts) == 1 and incs is None:
+        return base
+    return combine_partials(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]))
+
+
 class ProfileUpserter:
-    """``foreachBatch`` function: merge a batch into the profile snapshot."""
+    """``foreachBatch`` function: add a batch's partial profiles to the profile table.
 
-    def __init__(self, sink: VersionedSink):
+    The table is log-structured: each batch appends only the partial profiles
+    of the reviewers it touched (work proportional to the batch), and every
+    ``compact_every`` batches the snapshot plus the increments since are merged
+    into a new snapshot. Partial profiles are additive (counts and sums add,
+    first years take the minimum), so the order of merging does not matter.
+    """
+
+    def __init__(self, sink: VersionedSink, compact_every: int = 16):
         self.sink = sink
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.sink.is_committed(batch_id):
             return
-        part = profile_partials(batch)
-        last = self.sink.latest(before=batch_id)
-        if last is not None:
-            prev = batch.sparkSession.read.schema(PROFILE_STATE).parquet(self.sink.part_path("profiles", *last))
-            part = merge_profiles(prev, part)
+        part = profile_partials(batch).select(*PROFILE_STATE.fieldNames())
         token = self.sink.new_token()
-        self.sink.write(part.select(*PROFILE_STATE.fieldNames()), "profiles", batch_id, token)
+        self.sink.append(part, "increments", batch_id, token, [])
+        if (batch_id + 1) % self.compact_every == 0:
+            state = profile_state(self.sink, before=batch_id)
+            merged = combine_partials(state.unionByName(part))
+            self.sink.write(merged, "snapshot", batch_id, token)
         self.sink.commit(batch_id, token)
 
 
 def run_profiles_stream(
-    spark: SparkSession, source: str, table_root: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    table_root: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    compact_every: int = 16,
 ) -> None:
     """Fold all reviews available under ``source`` into the profile table, then stop."""
     sink = VersionedSink(spark, table_root)
     query = (
         review_stream(spark, source, files_per_batch)
-        .writeStream.foreachBatch(ProfileUpserter(sink))
+        .writeStream.foreachBatch(ProfileUpserter(sink, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -166,7 +193,8 @@ def run_profiles_stream(
 
 
 def read_profiles(spark: SparkSession, table_root: str) -> DataFrame:
-    return profiles_view(VersionedSink(spark, table_root).read_latest("profiles", PROFILE_STATE))
+    """The profile table as of the newest committed batch."""
+    return profiles_view(profile_state(VersionedSink(spark, table_root)))
 
 
 # --------------------------------------------------------------------------

@@ -83,9 +83,15 @@ class VersionedSink:
         tagged = df.withColumn("batch", F.lit(f"{batch_id:012d}-{token}"))
         tagged.write.mode("append").partitionBy(*partition_by, "batch").parquet(f"{self.root}/{part}")
 
-    def read_appended(self, part: str, schema, before: int | None = None) -> DataFrame | None:
-        """Committed rows of the appended table ``part`` (below ``before``), or None."""
-        tags = [f"{b:012d}-{t}" for b, t in self.committed().items() if before is None or b < before]
+    def read_appended(
+        self, part: str, schema, before: int | None = None, after: int | None = None
+    ) -> DataFrame | None:
+        """Committed rows of the appended table ``part`` with ``after < batch < before``, or None."""
+        tags = [
+            f"{b:012d}-{t}"
+            for b, t in self.committed().items()
+            if (before is None or b < before) and (after is None or b > after)
+        ]
         if not tags:
             return None
         full = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
@@ -96,6 +102,16 @@ class VersionedSink:
         marker = self.spark.range(1).selectExpr(f"{batch_id} AS batch_id", f"'{token}' AS token")
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{_COMMITS}/{batch_id:012d}-{token}")
 
+    def committed_parts(self, part: str) -> dict[int, str]:
+        """Committed batches that wrote a snapshot folder of ``part``."""
+        done = self.committed()
+        out = {}
+        for name in self._children(f"{self.root}/{part}"):
+            batch, _, token = name.partition("-")
+            if batch.isdigit() and done.get(int(batch)) == token:
+                out[int(batch)] = token
+        return out
+
     def latest(self, before: int | None = None) -> tuple[int, str] | None:
         """The newest committed (batch id, token), optionally only those below ``before``."""
         done = {b: t for b, t in self.committed().items() if before is None or b < before}

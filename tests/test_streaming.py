@@ -39,15 +39,17 @@ def test_profiles_and_days_survive_restart(spark, sf001):
     os.makedirs(inbox)
     for i, f in enumerate(files[:2]):
         os.link(f, os.path.join(inbox, f"r{i}.parquet"))
-    I.run_profiles_stream(spark, inbox, f"{work}/profiles", f"{work}/profiles_ckpt", files_per_batch=1)
+    I.run_profiles_stream(spark, inbox, f"{work}/profiles", f"{work}/profiles_ckpt", files_per_batch=1, compact_every=3)
     I.run_daily_stream(spark, inbox, f"{work}/daily", f"{work}/daily_ckpt", files_per_batch=1)
     for i, f in enumerate(files[2:], start=2):
         os.link(f, os.path.join(inbox, f"r{i}.parquet"))
     # Restart: both queries resume from their checkpoints.
-    I.run_profiles_stream(spark, inbox, f"{work}/profiles", f"{work}/profiles_ckpt", files_per_batch=1)
+    I.run_profiles_stream(spark, inbox, f"{work}/profiles", f"{work}/profiles_ckpt", files_per_batch=1, compact_every=3)
     I.run_daily_stream(spark, inbox, f"{work}/daily", f"{work}/daily_ckpt", files_per_batch=1)
 
-    assert len(VersionedSink(spark, f"{work}/profiles").committed()) == 4
+    sink = VersionedSink(spark, f"{work}/profiles")
+    assert len(sink.committed()) == 4
+    assert list(sink.committed_parts("snapshot")) == [2]
     assert _rows(I.read_profiles(spark, f"{work}/profiles")) == _rows(reviewer_profiles(reviews))
 
     y = F.when(~F.isnan("overall"), F.col("overall"))
@@ -70,9 +72,10 @@ def test_replayed_batch_is_not_counted_twice(spark):
     rows = [("A1", "P1", None, "[1, 2]", "t", 4.0, "s", 86400 * 10, "01 11, 1970")]
     batch = spark.createDataFrame(rows, REVIEWS_SCHEMA)
     root = tempfile.mkdtemp(prefix="revscope-replay-test-")
-    upsert = I.ProfileUpserter(VersionedSink(spark, root))
+    upsert = I.ProfileUpserter(VersionedSink(spark, root), compact_every=2)
     upsert(batch, 0)
     upsert(batch, 0)  # a replay of batch 0 after a failure
+    upsert(batch, 1)  # compacts batches 0 and 1 into a snapshot
     upsert(batch, 1)
     got = I.read_profiles(spark, root).collect()
     assert [tuple(r) for r in got] == [("A1", 2, 4.0, 1970, 2, 4)]
