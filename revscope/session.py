@@ -37,6 +37,26 @@ def local_session(cores: str = "*", app_name: str = "revscope", **conf: str) ->
     return spark
 
 
+def scale_settings(shuffle_bytes: int, cores: int, partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Settings sized for a job whose largest shuffle moves ``shuffle_bytes``.
+
+    The initial shuffle partition count gives each partition about
+    ``partition_bytes`` (at least two per core, at most 100,000), and AQE then
+    coalesces small partitions toward the same advisory size and splits skewed
+    ones, so partitions stay within executor memory without spilling
+    everything. Scans read files in splits of twice that size.
+    """
+    partitions = max(2 * cores, min(100_000, -(-shuffle_bytes // partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(2 * partition_bytes),
+    }
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; on a local master one is made if unset."""
     current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)

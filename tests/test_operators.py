@@ -41,3 +41,14 @@ def test_dense_rank_and_positions(spark):
     assert ranked == want
     pos = row_positions(df.select("id"), [F.asc("id")], partitions=5).collect()
     assert sorted((r.position, r.id) for r in pos) == [(i + 1, i) for i in range(300)]
+
+
+def test_scale_settings_size_partitions():
+    from revscope.session import scale_settings
+
+    small = scale_settings(10 << 20, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = scale_settings(100 << 40, cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100_000
+    mid = scale_settings(1 << 40, cores=64)
+    assert int(mid["spark.sql.shuffle.partitions"]) == 8192
