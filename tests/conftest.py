@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from revscope.session import local_session  # noqa: E402
+from revscope.session import local_session
 
 
 @pytest.fixture(scope="session")

@@ -45,9 +45,10 @@ def test_subset_and_head_files(spark, odd):
     assert open(files[0], encoding="utf-8").readline().rstrip("\n") == ",".join(REVIEWS_SCHEMA.fieldNames())
     back = read_csv(spark, f"{out}/subset", REVIEWS_SCHEMA)
     want = extracts.review_subset(read_reviews(spark, odd), buckets=10, index=3)
-    norm = lambda rows: sorted(
-        (tuple(None if isinstance(v, float) and v != v else v for v in r) for r in rows), key=str
-    )
+
+    def norm(rows):
+        return sorted((tuple(None if isinstance(v, float) and v != v else v for v in r) for r in rows), key=str)
+
     assert norm(back.collect()) == norm(want.collect())
     extracts.write_review_head(spark, odd, f"{out}/head")
     assert len(glob.glob(f"{out}/head/part-*.csv")) == 1

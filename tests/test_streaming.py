@@ -64,7 +64,10 @@ def test_profiles_and_days_survive_restart(spark, sf001):
         )
     )
     got = I.read_daily(spark, f"{work}/daily")
-    norm = lambda rows: sorted((d, n, r, None if a is None else round(a, 9), u) for d, n, r, a, u in rows)
+
+    def norm(rows):
+        return sorted((d, n, r, None if a is None else round(a, 9), u) for d, n, r, a, u in rows)
+
     assert norm(_rows(got)) == norm(_rows(want))
 
 
