@@ -32,7 +32,7 @@ from pyspark.sql.window import Window
 from revscope.functions.columns import nan_to_null
 from revscope.operators.ranking import row_positions
 from revscope.operators.subsets import md5_bucket
-from revscope.session import ensure_checkpoint_dir, scratch_path
+from revscope.session import cut_lineage, ensure_checkpoint_dir, scratch_path
 from revscope.sources.tables import read_reviews
 
 STAR_CLASSES = [1.0, 2.0, 3.0, 4.0, 5.0]
@@ -114,16 +114,15 @@ def recommend_unseen(ratings: DataFrame, k: int = 10, rank: int = 10, max_iter:
     clean = ratings.where(
         F.col("reviewerID").isNotNull() & F.col("asin").isNotNull() & nan_to_null("overall").isNotNull()
     )
-    users = dense_ids(clean, "reviewerID", "user").checkpoint(eager=True)
-    items = dense_ids(clean, "asin", "item").checkpoint(eager=True)
+    users = cut_lineage(dense_ids(clean, "reviewerID", "user"))
+    items = cut_lineage(dense_ids(clean, "asin", "item"))
     # Repeated reviews of one product by one reviewer average into one rating.
-    matrix = (
+    matrix = cut_lineage(
         clean.groupBy("reviewerID", "asin")
         .agg(F.avg("overall").alias("rating"))
         .join(users, "reviewerID")
         .join(items, "asin")
         .select("user", "item", "rating", "reviewerID", "asin")
-        .checkpoint(eager=True)
     )
     model = ALS(
         rank=rank, maxIter=max_iter, regParam=reg, userCol="user", itemCol="item",

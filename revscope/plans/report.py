@@ -25,7 +25,7 @@ from revscope.operators.integrity import any_rows_flag
 from revscope.operators.profiling import missing_percent
 from revscope.plans import catalogue
 from revscope.plans.reviewers import MEASURES, reviewer_summary
-from revscope.session import ensure_checkpoint_dir
+from revscope.session import cut_lineage, ensure_checkpoint_dir
 from revscope.sources.schemas import PRODUCT_COLUMNS, REVIEW_COLUMNS
 from revscope.sources.tables import read_products, read_reviews
 
@@ -190,7 +190,7 @@ def report_json_document_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report document; runtime times the materialisation of all seven answers."""
     ensure_checkpoint_dir(spark)
     start = time.perf_counter()
-    report = quality_report_job(spark, tables_dir).checkpoint(eager=True)
+    report = cut_lineage(quality_report_job(spark, tables_dir))
     return report_document(report, time.perf_counter() - start)
 
 
