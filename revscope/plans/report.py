@@ -115,7 +115,7 @@ def quality_report(reviews: DataFrame, products: DataFrame) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out
+    return out.select(*REPORT_COLUMNS)
 
 
 def report_document(report: DataFrame, runtime_seconds: float) -> DataFrame:
@@ -128,22 +128,25 @@ def report_document(report: DataFrame, runtime_seconds: float) -> DataFrame:
 
     def entries(question: str) -> Column:
         picked = F.filter(F.col("all"), lambda e: e["question"] == question)
-        ordered = F.array_sort(picked, lambda a, b: F.when(a["position"] < b["position"], -1).when(a["position"] > b["position"], 1).otherwise(0))
-        return ordered
+        # Structs sort by their first field, the position.
+        return F.array_sort(picked)
 
     def as_map(question: str, integer: bool = False) -> Column:
         ordered = entries(question)
-        values = F.transform(
-            ordered,
-            lambda e: F.struct(e["key"].alias("key"), (e["value"].cast("bigint") if integer else e["value"]).alias("value")),
-        )
+        def entry(e: Column) -> Column:
+            value = e["value"].cast("bigint") if integer else e["value"]
+            return F.struct(e["key"].alias("key"), value.alias("value"))
+
+        values = F.transform(ordered, entry)
         return F.map_from_entries(values)
 
     def scalar(question: str, integer: bool = False) -> Column:
         v = F.get(entries(question), 0)["value"]
         return v.cast("int") if integer else v
 
-    gathered = report.agg(F.collect_list(F.struct(*REPORT_COLUMNS)).alias("all"))
+    gathered = report.agg(
+        F.collect_list(F.struct("position", "question", "key", "value")).alias("all")
+    )
     doc = F.struct(
         as_map("q1").alias("q1"),
         as_map("q2").alias("q2"),
@@ -165,9 +168,8 @@ def summary_document(summary: DataFrame) -> DataFrame:
     """Render the reviewer summary as ``{measure: {count, mean, std, min, 25%, 50%, 75%, max}}``."""
     order = F.array_position(F.array(*[F.lit(m) for m in MEASURES]), F.col("column_name"))
     stats = F.struct(*[F.col(src).cast("double").alias(dst) for src, dst in SUMMARY_KEYS])
-    gathered = summary.agg(
-        F.array_sort(F.collect_list(F.struct(order.alias("o"), F.col("column_name").alias("k"), stats.alias("v")))).alias("all")
-    )
+    rows = F.struct(order.alias("o"), F.col("column_name").alias("k"), stats.alias("v"))
+    gathered = summary.agg(F.array_sort(F.collect_list(rows)).alias("all"))
     entries = F.transform(F.col("all"), lambda e: F.struct(e["k"].alias("key"), e["v"].alias("value")))
     return gathered.select(F.to_json(F.map_from_entries(entries), {"ignoreNullFields": "false"}).alias("document"))
 
