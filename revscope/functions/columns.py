@@ -47,8 +47,11 @@ def round_half_even(c: str | Column, digits: int = 2) -> Column:
 
 
 def epoch_day(c: str | Column) -> Column:
-    """UTC calendar date of epoch seconds, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(col(c) / F.lit(SECONDS_PER_DAY)).cast("int"))
+    """UTC calendar date of epoch seconds, independent of the session time zone.
+
+    Seconds beyond the date range give null rather than an overflow error.
+    """
+    return F.date_from_unix_date(F.floor(col(c) / F.lit(SECONDS_PER_DAY)).try_cast("int"))
 
 
 def year_from_epoch(c: str | Column) -> Column:
