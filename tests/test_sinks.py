@@ -65,3 +65,20 @@ def test_export_load_writes_table_and_quarantine(spark, odd):
     again = sorted(tuple(r) for r in spark.read.parquet(f"{out}/table").collect())
     assert first == again and len(first) > 0
     assert os.path.isdir(f"{out}/quarantine")
+
+
+def test_csv_reader_checks_the_header(spark):
+    import pytest
+
+    out = _fresh()
+    with open(f"{out}/bad.csv", "w", encoding="utf-8") as fh:
+        # Made-up rows whose header names the wrong columns.
+        fh.write("a,b,c,d,e,f,g,h,i\n1,2,3,4,5,6.0,7,8,9\n")
+    with pytest.raises(Exception):
+        read_csv(spark, f"{out}/bad.csv", REVIEWS_SCHEMA).collect()
+    with open(f"{out}/good.csv", "w", encoding="utf-8") as fh:
+        fh.write(",".join(REVIEWS_SCHEMA.fieldNames()) + "\n")
+        fh.write('U1,P1,N/A,"[1, 2]","say ""hi"", ok",NaN,,5,01 2 2000\n')
+    row = read_csv(spark, f"{out}/good.csv", REVIEWS_SCHEMA, null_tokens=True).first()
+    assert row.reviewerName is None and row.reviewText == 'say "hi", ok'
+    assert row.overall is None and row.summary is None and row.unixReviewTime == 5
