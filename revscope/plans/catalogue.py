@@ -451,10 +451,12 @@ def product_super_categories(products: DataFrame) -> DataFrame:
 
 
 def missing_percent_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentage of missing cells in each of the nine review columns."""
     return missing_percent(read_reviews(spark, tables_dir), REVIEW_COLUMNS).drop("position")
 
 
 def missing_percent_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentage of missing cells in each of the nine catalogue columns."""
     return missing_percent(read_products(spark, tables_dir), PRODUCT_COLUMNS).drop("position")
 
 
@@ -541,6 +543,7 @@ def price_band_rating_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_price_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every (review, catalogue row) pair of a product with rating and price present."""
     return review_price_pairs(read_reviews(spark, tables_dir), read_products(spark, tables_dir))
 
 

@@ -51,10 +51,12 @@ def csv_roundtrip(spark: SparkSession, reviews: DataFrame, path: str) -> DataFra
 
 
 def review_subset_by_reviewer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All reviews of the reviewers in MD5 bucket 0 of 5,000."""
     return review_subset(read_reviews(spark, tables_dir))
 
 
 def review_head_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 100 reviewer ids in code point order, nulls last."""
     return review_head(read_reviews(spark, tables_dir))
 
 

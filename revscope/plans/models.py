@@ -158,6 +158,7 @@ def review_rating_from_text_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def product_recommendations_factorized_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten unseen products per reviewer from an ALS factorisation."""
     return recommend_unseen(read_reviews(spark, tables_dir).select("reviewerID", "asin", "overall"))
 
 

@@ -185,6 +185,7 @@ def write_document(document: DataFrame, path: str) -> None:
 
 
 def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven quality answers in long form."""
     return quality_report(read_reviews(spark, tables_dir), read_products(spark, tables_dir))
 
 
@@ -197,6 +198,7 @@ def report_json_document_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summary_json_document_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reviewer summary as one JSON document."""
     return summary_document(reviewer_summary(read_reviews(spark, tables_dir)))
 
 

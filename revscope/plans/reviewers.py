@@ -273,10 +273,12 @@ def reviewer_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reviewer_profiles_calendar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles whose first year is the calendar year of the review date text."""
     return reviewer_profiles(read_reviews(spark, tables_dir), year_rule="calendar")
 
 
 def reviewer_profiles_suffix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles whose first year is read from the last four characters of the date text."""
     return reviewer_profiles(read_reviews(spark, tables_dir), year_rule="suffix")
 
 
@@ -289,10 +291,12 @@ def reviewer_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_reviewer_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reviewer summary with approximate quartiles (bounded rank error)."""
     return reviewer_summary(read_reviews(spark, tables_dir), exact=False)
 
 
 def review_fields_decoded_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review row with its vote pair, three year readings and UTC day decoded."""
     return decoded_review_fields(read_reviews(spark, tables_dir))
 
 
@@ -326,14 +330,17 @@ def reviews_prepared_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reviewer_product_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products rated per reviewer, on its own."""
     return reviewer_measure(read_reviews(spark, tables_dir), "number_products_rated")
 
 
 def reviewer_mean_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rating per reviewer, on its own."""
     return reviewer_measure(read_reviews(spark, tables_dir), "avg_ratings")
 
 
 def reviewer_first_years_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First review year per reviewer (epoch rule), on its own."""
     return reviewer_measure(read_reviews(spark, tables_dir), "reviewing_since")
 
 
