@@ -72,16 +72,23 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType, null_tokens: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    null_tokens: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a CSV folder or file with a declared schema and a checked header.
 
     With ``null_tokens`` the texts N/A, NaN, nan, null, NULL and None are read
     as missing in every column, as the shop's exports spell missing values.
+    ``multi_line=False`` lets Spark split large files across tasks, for files
+    known to hold no newline inside a quoted value.
     """
     raw_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     raw = (
         spark.read.options(**READ_OPTIONS)
+        .option("multiLine", str(multi_line).lower())
         .option("enforceSchema", "false")
         .schema(raw_schema)
         .csv(path)
