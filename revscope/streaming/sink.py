@@ -33,6 +33,8 @@ class VersionedSink:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commit markers never change once complete, so each is checked once.
+        self._complete_markers: set[str] = set()
 
     # -- file system helpers -------------------------------------------------
     def _fs_path(self, path: str):
@@ -56,8 +58,13 @@ class VersionedSink:
         out: dict[int, str] = {}
         for name in self._children(f"{self.root}/{_COMMITS}"):
             batch, _, token = name.partition("-")
-            if batch.isdigit() and self._complete(f"{self.root}/{_COMMITS}/{name}"):
-                out.setdefault(int(batch), token)
+            if not batch.isdigit():
+                continue
+            if name not in self._complete_markers:
+                if not self._complete(f"{self.root}/{_COMMITS}/{name}"):
+                    continue
+                self._complete_markers.add(name)
+            out.setdefault(int(batch), token)
         return out
 
     def is_committed(self, batch_id: int) -> bool:
