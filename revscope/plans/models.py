@@ -116,6 +116,9 @@ def recommend_unseen(ratings: DataFrame, k: int = 10, rank: int = 10, max_iter:
     )
     users = cut_lineage(dense_ids(clean, "reviewerID", "user"))
     items = cut_lineage(dense_ids(clean, "asin", "item"))
+    empty = ratings.sparkSession.createDataFrame([], "reviewerID string, asin string, score double, rank int")
+    if users.limit(1).count() == 0:
+        return empty
     # Repeated reviews of one product by one reviewer average into one rating.
     matrix = cut_lineage(
         clean.groupBy("reviewerID", "asin")
@@ -139,7 +142,7 @@ def recommend_unseen(ratings: DataFrame, k: int = 10, rank: int = 10, max_iter:
         recs = model.recommendForUserSubset(subset, want)
         results.append(recs.select("user", F.inline("recommendations")))
     if not results:
-        return ratings.sparkSession.createDataFrame([], "reviewerID string, asin string, score double, rank int")
+        return empty
     allrecs = results[0]
     for r in results[1:]:
         allrecs = allrecs.unionByName(r)
