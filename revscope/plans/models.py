@@ -94,7 +94,13 @@ def score_ratings(model_path: str, rows: DataFrame) -> DataFrame:
 def review_rating_from_text(spark: SparkSession, reviews: DataFrame, model_path: str) -> DataFrame:
     """Train on reviewers outside bucket 0, save, reload and score bucket 0."""
     rows = labelled_reviews(reviews)
-    train_rating_model(rows.where(~F.col("held_out")), model_path)
+    train = rows.where(~F.col("held_out"))
+    if train.limit(1).count() == 0:
+        # Nothing to learn from: no rated review outside the held-out bucket.
+        return spark.createDataFrame(
+            [], "reviewerID string, asin string, unixReviewTime bigint, overall double, predicted double"
+        )
+    train_rating_model(train, model_path)
     return score_ratings(model_path, rows.where(F.col("held_out")))
 
 
