@@ -24,6 +24,8 @@ _LOCAL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Remove checkpoint files of iterative rounds once no plan refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -55,6 +57,7 @@ def scale_settings(shuffle_bytes: int, cores: int, partition_bytes: int = 128 <<
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.files.maxPartitionBytes": str(2 * partition_bytes),
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
 
 
