@@ -76,8 +76,9 @@ def reviewer_measures_aligned(reviews: DataFrame) -> DataFrame:
     in any of them appears once and a measure missing for it is null. This is
     the slower, five-aggregation form of :func:`reviewer_profiles` and returns
     the same rows; it exists to combine measures computed by separate jobs.
+    Each part scans only the columns its measure needs.
     """
-    prepared = prepare_reviews(reviews).cache()
+    prepared = prepare_reviews(reviews)
     parts = [
         prepared.groupBy("reviewerID").agg(F.count("asin").alias("number_products_rated")),
         prepared.groupBy("reviewerID").agg(F.avg("overall").alias("avg_ratings")),
