@@ -90,15 +90,22 @@ def _rating_moments(reviews: DataFrame) -> DataFrame:
     )
 
 
-def price_rating_correlation(reviews: DataFrame, products: DataFrame) -> DataFrame:
+def price_rating_correlation(reviews: DataFrame, products: DataFrame, grain: str = "review") -> DataFrame:
     """Pearson correlation of price and rating over (review, catalogue row) pairs.
 
+    ``grain="product"`` correlates price with each product's mean rating
+    instead (see :func:`price_rating_correlation_by_product`).
+
     Every review pairs with every catalogue row of its product. Ratings are
     reduced to per-product moments first, so the join carries one row per
     product and the pair sums are exact: a catalogue row with price p and a
     product with n ratings summing to sy contributes n pairs, n*p, n*p^2, sy,
     syy and p*sy. Constant sides are detected with min/max, giving null.
     """
+    if grain == "product":
+        return price_rating_correlation_by_product(reviews, products)
+    if grain != "review":
+        raise ValueError(f"unknown grain {grain!r}; use 'review' or 'product'")
     return correlation_from_moments(_rating_moments(reviews), products)
 
 

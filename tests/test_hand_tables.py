@@ -103,6 +103,8 @@ def test_correlations(reviews, products):
     assert per_review.pairs == 4 and per_review.correlation == pytest.approx(-0.912871, abs=1e-6)
     per_product = catalogue.price_rating_correlation_by_product(reviews, products).first()
     assert per_product.correlation == pytest.approx(-0.953821, abs=1e-6)
+    same = catalogue.price_rating_correlation(reviews, products, grain="product").first()
+    assert same.correlation == per_product.correlation
 
 
 def test_correlation_undefined_is_null(spark):
