@@ -258,6 +258,20 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each class: that with the least id.
+
+    Of rows that repeat both id and text one stays. Documents without a text
+    are like nothing and all stay.
+    """
+    classes = near_duplicate_classes(docs)
+    chosen = classes.where("class_id is not distinct from doc_id").groupBy("class_id").agg(F.min("text_key").alias("class_key"))
+    chosen = stored(chosen, "chosen_documents")
+    same = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.xxhash64("text") == F.col("class_key"))
+    kept = docs.join(chosen, same, "left_semi")
+    return kept.where("text is not null").dropDuplicates(["doc_id", "text"]).unionByName(docs.where("text is null"))
+
+
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near duplicates and number of equal texts for every document."""
     return near_duplicate_classes(table(spark, tables_dir, "documents")).drop("text_key")
