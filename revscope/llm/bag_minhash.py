@@ -10,10 +10,9 @@ shingle that occurs a thousand times costs eleven strips; points of the last
 strip beyond the weight are skipped. Points later than the latest register
 need not be made, so long texts cost little more than one hash per shingle.
 
-Signatures are cut into bands. Texts that share a band are compared with the
-first of them, and the exact similarity of their bags decides. What is left of
-a band then starts anew with other first texts, until every two texts of a band
-are known to be connected or too far apart.
+Signatures are cut into bands. The texts that share a band are compared with
+the most central of them, and the exact similarity of their bags decides. What
+is left of the band starts anew with other leaders.
 """
 
 from __future__ import annotations
@@ -38,7 +37,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 # Pairs whose signatures agree in less than this share are not compared exactly.
 # At a similarity of 0.8 that is over five standard deviations too low.
 SCREEN = 0.6
-# Texts of a band that all others are compared with at once, after round one.
+# Texts of a band that the others are compared with at once, after round one.
 LEADERS = 16
 
 
@@ -153,26 +152,19 @@ def _agreement(a: Column, b: Column) -> Column:
     return sum(s.cast("int") for s in same) / F.lit(REGISTERS)
 
 
-def _similarities(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame | None:
-    """``node``, ``other``, ``similarity`` of the pairs that pass the screen, if any."""
-    signed = nodes.select("node", "signature")
-    other = signed.select(F.col("node").alias("other"), F.col("signature").alias("other_signature"))
-    close = pairs.join(signed, "node").join(other, "other").where(_agreement(F.col("signature"), F.col("other_signature")) >= SCREEN)
-    close = stored(close.select("node", "other"), "close_pairs")
-    if close.isEmpty():
-        return None
-    ends = close.select("node").unionByName(close.select(F.col("other").alias("node"))).distinct()
-    bagged = texts.mapInArrow(_bags_of(build_bloom(ends, "node")), "node long, bag binary").join(ends, "node", "left_semi").dropDuplicates(["node"])
-    bagged = stored(bagged, "bags")
-    both = close.join(bagged, "node").join(bagged.select(F.col("node").alias("other"), F.col("bag").alias("other_bag")), "other")
-    return stored(both.mapInArrow(_compare, "node long, other long, similarity double"), "similarities")
+def _links(pairs: DataFrame, bagged: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (``node``, ``other``) whose bags are at least so similar."""
+    other = bagged.select(F.col("node").alias("other"), F.col("signature").alias("other_signature"), F.col("bag").alias("other_bag"))
+    close = pairs.join(bagged, "node").join(other, "other").where(_agreement(F.col("signature"), F.col("other_signature")) >= SCREEN)
+    compared = close.select("node", "other", "bag", "other_bag").mapInArrow(_compare, "node long, other long, similarity double")
+    return stored(compared.where(F.col("similarity") >= similarity).select("node", "other"), "links")
 
 
 def _components(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Merge the labels (``node``, ``label``) of linked nodes; each takes the least.
 
-    ``labels`` only has nodes that were ever linked. Every pass sends each
-    label the least label it touches and follows it one step further.
+    Every pass sends each label the least label that it touches and follows it
+    one step further.
     """
     while True:
         a = labels.select(F.col("node"), F.col("label").alias("a"))
@@ -191,39 +183,38 @@ def near_duplicate_links(nodes: DataFrame, texts: DataFrame, similarity: float =
     """Connect texts of at least ``similarity``: ``node`` and ``label``.
 
     ``nodes`` has a signature for each distinct text, ``texts`` its text. Each
-    round compares the texts of a band with a few of them, the leaders, which
-    then leave. A text linked to a leader leaves too, unless some text of the
-    band lies between ``2 * similarity - 1`` and ``similarity`` of that leader:
-    by the triangle inequality of the Jaccard distance only such a text can be
-    near a linked one without being near the leader. A band ends when its texts
-    are all connected. Only texts with a link have a row.
+    round compares the leaders of a band with its texts that are not connected
+    to them yet. Leaders then leave the band, and the next ones follow until a
+    round connects nothing. The first leader is the text that meets most others
+    in all bands: among edited copies that is the original, which is nearer to
+    each than they are to one another. So a group of any size takes about one
+    comparison for each text, not one for each pair. Only texts that share a
+    band have a row.
     """
     keys = F.array(*(F.concat(F.lit(bytes([i])), F.substring("signature", i * BAND_REGISTERS + 1, BAND_REGISTERS)) for i in range(BANDS)))
     banded = nodes.where("signature is not null").select("node", F.explode(keys).alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(banded.join(shared, "band"), "band_members")
-    labels = nodes.select("node", F.col("node").alias("label")).limit(0)
-    links, leaders = None, 1
-    while not members.isEmpty():
-        first = members.groupBy("band", F.pmod("node", F.lit(leaders))).agg(F.min("node").alias("other")).select("band", "other")
-        pairs = members.join(first, "band").where("node != other")
-        found = _similarities(pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct(), nodes, texts)
-        rest = members.join(first.select("band", F.col("other").alias("node")), ["band", "node"], "left_anti")
-        if found is not None:
-            new = found.where(F.col("similarity") >= similarity).select("node", "other")
-            links = new if links is None else links.unionByName(new)
-            ends = links.select("node").unionByName(links.select(F.col("other").alias("node"))).distinct()
-            labels = _components(stored(ends.select("node", F.col("node").alias("label")), "labels"), links)
-            both = found.unionByName(found.select(F.col("other").alias("node"), F.col("node").alias("other"), "similarity"))
-            judged = stored(pairs.join(both, ["node", "other"]), "judged_pairs")
-            between = judged.where((F.col("similarity") < similarity) & (F.col("similarity") >= 2 * similarity - 1)).select("band", "other")
-            settled = judged.where(F.col("similarity") >= similarity).join(between, ["band", "other"], "left_anti").select("band", "node")
-            rest = rest.join(settled, ["band", "node"], "left_anti")
-        labelled = rest.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
-        apart = labelled.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("band")
+    met = stored(members.groupBy("node").agg(F.sum("n").alias("met")), "band_texts")
+    members = stored(members.join(met, "node").select("band", "node", "met"), "band_members")
+    wanted = build_bloom(met, "node")
+    bagged = texts.mapInArrow(_bags_of(wanted), "node long, bag binary").join(met.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    bagged = stored(bagged.join(nodes.select("node", "signature"), "node"), "bags")
+
+    labels, leaders = met.select("node", F.col("node").alias("label")), 1
+    members = members.withColumn("label", F.col("node"))
+    while True:
+        first = members.groupBy("band", F.pmod("node", F.lit(leaders)).alias("part")).agg(F.max(F.struct("met", "node", "label")).alias("first"))
+        first = stored(first.select("band", F.col("first.node").alias("other"), F.col("first.label").alias("other_label")), "band_leaders")
+        pairs = members.join(first, "band").where("label != other_label").select("node", "other").distinct()
+        found = _links(pairs, bagged, similarity)
+        if found.isEmpty():
+            return labels
+        labels = _components(labels, found)
+        rest = members.drop("label").join(first.select("band", F.col("other").alias("node")), ["band", "node"], "left_anti").join(labels, "node")
+        apart = rest.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("band")
         members = stored(rest.join(apart, "band", "left_semi"), "band_members")
         leaders = LEADERS
-    return labels
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
