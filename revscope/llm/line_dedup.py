@@ -154,10 +154,16 @@ def _variants(shared: BlockedBloom):
 
 
 def _later(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Places of the rows that are not the earliest with their keys."""
-    place = F.struct(*PLACE)
+    """Places of the rows that are not the earliest with their keys.
+
+    Most keys occur once. A filter of the others keeps those rows out of the join.
+    """
+    place, key = F.struct(*PLACE), F.xxhash64(*keys)
     earliest = rows.groupBy(*keys).agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return rows.join(earliest, keys).where(place > F.col("earliest")).select(*PLACE)
+    earliest = stored(earliest, "earliest_lines")
+    repeated = build_bloom(earliest.select(key.alias("key")), "key", FILTER_BLOCK_BITS)
+    may_repeat = F.pandas_udf(lambda keys: pd.Series(repeated.contains(keys.to_numpy())), T.BooleanType())
+    return rows.where(may_repeat(key)).join(earliest, keys).where(place > F.col("earliest")).select(*PLACE)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
