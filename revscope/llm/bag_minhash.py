@@ -38,7 +38,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 # At a similarity of 0.8 that is over five standard deviations too low.
 SCREEN = 0.6
 # Texts of a band that the others are compared with at once, after round one.
-LEADERS = 16
+LEADERS = 4
 
 
 def bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -224,8 +224,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     class, and so are texts of a similarity of SIMILARITY or more and what is
     connected through them. A text without a word is only like equal texts; a
     null text is like nothing. Returns a row per row of ``docs``: ``doc_id``,
-    ``text_key``, ``class_id`` (the least id in the class) and ``n_copies``
-    (documents of the same text, this one included).
+    ``text_key``, ``class_id`` (the least id in the class), ``class_key`` (tells
+    classes apart where ids are repeated) and ``n_copies`` (documents of the same
+    text, this one included).
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
@@ -239,12 +240,13 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     links = near_duplicate_links(nodes, texts.select(F.col("text_key").alias("node"), "text"))
     labelled = nodes.join(links, "node", "left").select("node", "least_id", "n_copies", F.coalesce("label", "node").alias("label"))
     classes = labelled.groupBy("label").agg(F.min("least_id").alias("class_id"))
-    by_text = labelled.join(classes, "label").select(F.col("node").alias("text_key"), "class_id", "n_copies")
+    by_text = labelled.join(classes, "label").select(F.col("node").alias("text_key"), "class_id", F.col("label").alias("class_key"), "n_copies")
     null_key = F.xxhash64(F.lit(None).cast("string"))
     return signed.select("doc_id", "text_key").join(by_text, "text_key").select(
         "doc_id",
         "text_key",
         F.when(F.col("text_key") == null_key, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        "class_key",
         F.when(F.col("text_key") == null_key, 1).otherwise(F.col("n_copies")).cast("long").alias("n_copies"),
     )
 
@@ -255,14 +257,14 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Of rows that repeat both id and text one stays. Documents without a text
     are like nothing and all stay.
     """
-    classes = near_duplicate_classes(docs)
-    chosen = classes.where("class_id is not distinct from doc_id").groupBy("class_id").agg(F.min("text_key").alias("class_key"))
-    chosen = stored(chosen, "chosen_documents")
-    same = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.xxhash64("text") == F.col("class_key"))
+    classes = near_duplicate_classes(docs.where("text is not null"))
+    first = classes.groupBy("class_key").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+    chosen = stored(first.select(F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key")), "chosen_documents")
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("first_key"))
     kept = docs.join(chosen, same, "left_semi")
     return kept.where("text is not null").dropDuplicates(["doc_id", "text"]).unionByName(docs.where("text is null"))
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near duplicates and number of equal texts for every document."""
-    return near_duplicate_classes(table(spark, tables_dir, "documents")).drop("text_key")
+    return near_duplicate_classes(table(spark, tables_dir, "documents")).drop("text_key", "class_key")
