@@ -16,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute
 
 # Bytes of text handled at once; temporary arrays take about 40 times as much.
-SLICE_BYTES = 2 << 20
-WORDS_AT_ONCE = 1 << 16
+SLICE_BYTES = 1 << 19
+WORDS_AT_ONCE = 1 << 15
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
