@@ -17,7 +17,8 @@ from revscope.functions.columns import col
 
 # A vote pair: a comma-separated list of integers in square or round brackets,
 # spaces allowed, an optional trailing comma; empty brackets hold no element.
-_INTS = r"\s*(?:[+-]?\d+\s*(?:,\s*[+-]?\d+\s*)*(?:,\s*)?)?"
+# Possessive repeats never look back, so lists of any length decode.
+_INTS = r"\s*+(?:[+-]?\d++\s*+(?:,\s*+[+-]?\d++\s*+)*+(?:,\s*+)?+)?+"
 _PAIR = rf"^\s*(?:\[({_INTS})\]|\(({_INTS})\))\s*\z"
 
 

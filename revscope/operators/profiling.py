@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from revscope.session import cut_lineage
+
 from revscope.functions.columns import is_missing, round_half_even
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -82,7 +84,9 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], qs: Sequence[float])
         )
     ).where(F.col("v").isNotNull())
     counts = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c"))
-    ranged = counts.repartitionByRange(parts, "column_name", "v").withColumn("_pid", F.spark_partition_id())
+    # Stored once: range limits come from a sample, and both uses below must
+    # see the same partitions.
+    ranged = cut_lineage(counts.repartitionByRange(parts, "column_name", "v").withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local",
         F.sum("c").over(

@@ -214,7 +214,7 @@ def dangling_related_products(products: DataFrame) -> DataFrame:
 
 def unreferenced_products(products: DataFrame) -> DataFrame:
     """Catalogue ids that no related list of any product mentions."""
-    mentioned = related_edges(products).select(F.col("related_asin").alias("asin"))
+    mentioned = related_edges(products).select(F.col("related_asin").alias("asin")).distinct()
     return catalogue_asins(products).join(mentioned, "asin", "left_anti")
 
 

@@ -72,8 +72,9 @@ def rating_pipeline(num_features: int = 1 << 18) -> Pipeline:
 
 def train_rating_model(train: DataFrame, model_path: str) -> None:
     """Fit the pipeline on labelled rows and save it to ``model_path``."""
-    data = train.withColumn("label", (F.col("overall") - F.lit(1.0)).cast("double"))
-    data = data.where(F.col("label").isin([c - 1.0 for c in STAR_CLASSES]))
+    # Every rating counts toward its nearest star class.
+    nearest = F.least(F.greatest(F.round("overall"), F.lit(min(STAR_CLASSES))), F.lit(max(STAR_CLASSES)))
+    data = train.withColumn("label", (nearest - 1).cast("double"))
     rating_pipeline().fit(data).write().overwrite().save(model_path)
 
 

@@ -44,10 +44,10 @@ def prepare_reviews(reviews: DataFrame, year_rule: str = "epoch_365") -> DataFra
     """Keep what profiles need: ids, clean rating, year and the decoded vote pair.
 
     Text columns (name, review text, headline) are never read, so the scan
-    prunes them. Rows without a reviewer id belong to no profile.
+    prunes them. Every review stays, those without a reviewer id too.
     """
     helpful, total = vote_pair("helpful")
-    return reviews.where(F.col("reviewerID").isNotNull()).select(
+    return reviews.select(
         "reviewerID",
         "asin",
         nan_to_null("overall").alias("overall"),
@@ -59,7 +59,7 @@ def prepare_reviews(reviews: DataFrame, year_rule: str = "epoch_365") -> DataFra
 
 def reviewer_profiles(reviews: DataFrame, year_rule: str = "epoch_365") -> DataFrame:
     """One row per non-null reviewer id with the five profile measures."""
-    prepared = prepare_reviews(reviews, year_rule)
+    prepared = prepare_reviews(reviews, year_rule).where("reviewerID IS NOT NULL")
     return prepared.groupBy("reviewerID").agg(
         F.count("asin").alias("number_products_rated"),
         F.avg("overall").alias("avg_ratings"),
@@ -78,7 +78,7 @@ def reviewer_measures_aligned(reviews: DataFrame) -> DataFrame:
     the same rows; it exists to combine measures computed by separate jobs.
     Each part scans only the columns its measure needs.
     """
-    prepared = prepare_reviews(reviews)
+    prepared = prepare_reviews(reviews).where("reviewerID IS NOT NULL")
     parts = [
         prepared.groupBy("reviewerID").agg(F.count("asin").alias("number_products_rated")),
         prepared.groupBy("reviewerID").agg(F.avg("overall").alias("avg_ratings")),
@@ -244,7 +244,7 @@ def helpful_decode_issues(reviews: DataFrame) -> DataFrame:
 
 def reviewer_measure(reviews: DataFrame, measure: str) -> DataFrame:
     """One profile measure on its own: reviewerID and that measure."""
-    prepared = prepare_reviews(reviews)
+    prepared = prepare_reviews(reviews).where("reviewerID IS NOT NULL")
     aggs = {
         "number_products_rated": F.count("asin"),
         "avg_ratings": F.avg("overall"),
@@ -257,7 +257,7 @@ def reviewer_measure(reviews: DataFrame, measure: str) -> DataFrame:
 
 def reviewer_vote_sums(reviews: DataFrame) -> DataFrame:
     """Summed helpful and total votes per reviewer."""
-    prepared = prepare_reviews(reviews)
+    prepared = prepare_reviews(reviews).where("reviewerID IS NOT NULL")
     return prepared.groupBy("reviewerID").agg(
         F.coalesce(F.sum("helpful_votes"), F.lit(0)).cast("bigint").alias("helpful_votes"),
         F.coalesce(F.sum("total_votes"), F.lit(0)).cast("bigint").alias("total_votes"),
@@ -463,7 +463,7 @@ WHERE NOT coalesce(len(v) = 2 AND v[1] IS NOT NULL AND v[2] IS NOT NULL AND v[1]
 REVIEWS_PREPARED_SQL = f"""
 SELECT reviewerID, asin, {S.OVERALL} AS overall, {S.YEAR_EPOCH} AS year,
        {S.HELPFUL_VOTES} AS helpful_votes, {S.TOTAL_VOTES} AS total_votes
-FROM user_reviews WHERE reviewerID IS NOT NULL
+FROM user_reviews
 """
 
 REVIEWER_PRODUCT_COUNTS_SQL = "SELECT reviewerID, number_products_rated FROM (" + REVIEWER_PROFILES_SQL + ")"

@@ -44,12 +44,12 @@ def scale_settings(shuffle_bytes: int, cores: int, partition_bytes: int = 128 <<
     """Settings sized for a job whose largest shuffle moves ``shuffle_bytes``.
 
     The initial shuffle partition count gives each partition about
-    ``partition_bytes`` (at least two per core, at most 100,000), and AQE then
+    ``partition_bytes`` (at least two per core), and AQE then
     coalesces small partitions toward the same advisory size and splits skewed
     ones, so partitions stay within executor memory without spilling
     everything. Scans read files in splits of twice that size.
     """
-    partitions = max(2 * cores, min(100_000, -(-shuffle_bytes // partition_bytes)))
+    partitions = max(2 * cores, -(-shuffle_bytes // partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.enabled": "true",

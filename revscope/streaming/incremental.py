@@ -94,7 +94,7 @@ def _add(a: str, b: str) -> F.Column:
 
 def profile_partials(reviews: DataFrame) -> DataFrame:
     """Additive per-reviewer partial profiles of a set of review rows."""
-    return prepare_reviews(reviews).groupBy("reviewerID").agg(
+    return prepare_reviews(reviews).where("reviewerID IS NOT NULL").groupBy("reviewerID").agg(
         F.count("asin").alias("rows_with_asin"),
         F.sum("overall").alias("rating_sum"),
         F.count("overall").alias("rated"),

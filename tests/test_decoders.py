@@ -99,3 +99,10 @@ def test_missing_counts_by_group_add_up(spark, odd):
 def test_super_category_shapes(spark, text, name):
     df = spark.createDataFrame([(text,)], "c string")
     assert df.select(L.super_category("c")).first()[0] == name
+
+
+def test_very_long_vote_lists_decode(spark):
+    from revscope.functions.literals import vote_pair
+
+    votes = spark.createDataFrame([("[" + ", ".join(map(str, range(3, 20003))) + "]",)], "helpful string")
+    assert tuple(votes.select(*vote_pair("helpful")).first()) == (3, 4)

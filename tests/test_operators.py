@@ -49,6 +49,25 @@ def test_scale_settings_size_partitions():
     small = scale_settings(10 << 20, cores=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     big = scale_settings(100 << 40, cores=8000)
-    assert int(big["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
     mid = scale_settings(1 << 40, cores=64)
     assert int(mid["spark.sql.shuffle.partitions"]) == 8192
+
+
+def test_positions_and_quantiles_do_not_need_a_reused_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from revscope.operators.profiling import exact_quantiles
+    from revscope.operators.ranking import row_positions
+
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        n = 1_000_000
+        rows = spark.range(n).select(F.pmod(F.col("id") * 7919, F.lit(n)).alias("v"), F.lit("x").alias("other"))
+        wrong = row_positions(rows, [F.asc("v")], partitions=7).where("position != v + 1").count()
+        assert wrong == 0
+        found = {r.q: r.value for r in exact_quantiles(rows, ["v"], [0.25, 0.5]).collect()}
+        assert found == {0.25: (n - 1) * 0.25, 0.5: (n - 1) * 0.5}
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
