@@ -17,13 +17,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revscope.plans import approximate, catalogue, exports, extracts, models, related_graph, report
-from revscope.plans import reviewers, reviews
+from revscope.plans import approximate, catalogue, curated, exports, extracts, models, opinions
+from revscope.plans import related_graph, report, reviewers, reviews
 from revscope.sources.csv_io import write_csv
 from revscope.streaming import incremental
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "reviewer_summary": reviewers.reviewer_summary_job,
+    "reviewer_summary": report.reviewer_summary_job,
     "reviewer_profiles": reviewers.reviewer_profiles_job,
     "reviewer_profiles_calendar": reviewers.reviewer_profiles_calendar_job,
     "reviewer_profiles_suffix": reviewers.reviewer_profiles_suffix_job,
@@ -51,6 +51,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "reviews_csv_load": exports.reviews_csv_load_job,
     "products_csv_load": exports.products_csv_load_job,
     "csv_rejects": exports.csv_rejects_job,
+    "clean_review_table": curated.clean_review_table_job,
+    "catalogue_refresh": curated.catalogue_refresh_job,
+    "csv_header_problems": exports.csv_header_problems_job,
+    "adjusted_product_ratings": opinions.adjusted_product_ratings_job,
+    "low_rating_words": opinions.low_rating_words_job,
     "review_subset_by_reviewer": extracts.review_subset_by_reviewer_job,
     "related_components": related_graph.related_components_job,
     "related_pagerank": related_graph.related_pagerank_job,

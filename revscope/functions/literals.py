@@ -46,6 +46,17 @@ def vote_pair(c: str | Column = "helpful") -> tuple[Column, Column]:
     return F.get(votes, 0), F.get(votes, 1)
 
 
+def _json_text(c: Column, closing: str) -> Column:
+    """Literal text for the JSON reader; null unless it ends with ``closing``.
+
+    The reader ignores what follows the value, and spells ``\\xe9`` as ``\\u00e9``.
+    """
+    spelled = F.when(
+        F.contains(c, F.lit("\\x")), F.regexp_replace(c, r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
+    ).otherwise(c)
+    return F.when(F.rtrim(c, F.lit(" \t\r\n")).endswith(closing), spelled)
+
+
 def super_category(c: str | Column = "categories") -> Column:
     """First entry of the first inner list of ``categories``.
 
@@ -53,7 +64,7 @@ def super_category(c: str | Column = "categories") -> Column:
     undecodable text, ``[]``, ``[[]]`` and the empty name give null. Names are
     kept exactly as written.
     """
-    c = col(c)
+    c = _json_text(col(c), "]")
     nested = F.from_json(c, "array<array<string>>")
     flat = F.from_json(c, "array<string>")
     name = F.when(F.regexp_like(c, F.lit(r"^\s*\[\s*\[")), F.get(F.get(nested, 0), 0)).when(
@@ -64,9 +75,9 @@ def super_category(c: str | Column = "categories") -> Column:
 
 def related_map(c: str | Column = "related") -> Column:
     """``related`` decoded to ``map<string, array<string>>``; null if malformed."""
-    return F.from_json(col(c), "map<string,array<string>>")
+    return F.from_json(_json_text(col(c), "}"), "map<string,array<string>>")
 
 
 def sales_rank_map(c: str | Column = "salesRank") -> Column:
     """``salesRank`` decoded to ``map<string, bigint>``; null if malformed."""
-    return F.from_json(col(c), "map<string,bigint>")
+    return F.from_json(_json_text(col(c), "}"), "map<string,bigint>")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from revscope.operators.subsets import hash_subset, head_rows
 from revscope.plans import duckdb_sql as S
-from revscope.session import scratch_path
+from revscope.session import cut_lineage, scratch_path
 from revscope.sources.csv_io import read_csv, write_csv
 from revscope.sources.schemas import REVIEWS_SCHEMA
 from revscope.sources.tables import read_reviews
@@ -51,13 +51,17 @@ def csv_roundtrip(spark: SparkSession, reviews: DataFrame, path: str) -> DataFra
 
 
 def review_subset_by_reviewer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All reviews of the reviewers in MD5 bucket 0 of 5,000."""
-    return review_subset(read_reviews(spark, tables_dir))
+    """All reviews of the reviewers in MD5 bucket 0 of 5,000, also written as one CSV file."""
+    subset = cut_lineage(review_subset(read_reviews(spark, tables_dir)))
+    write_csv(subset, scratch_path(spark, "review-subset"), single_file=True)
+    return subset
 
 
 def review_head_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first 100 reviewer ids in code point order, nulls last."""
-    return review_head(read_reviews(spark, tables_dir))
+    """The first 100 reviewer ids in code point order, nulls last, also written as CSV."""
+    head = cut_lineage(review_head(read_reviews(spark, tables_dir)))
+    write_csv(head, scratch_path(spark, "review-head"), single_file=True)
+    return head
 
 
 def reviews_csv_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from revscope.operators.integrity import any_rows_flag
 from revscope.operators.profiling import missing_percent
 from revscope.plans import catalogue
 from revscope.plans.reviewers import MEASURES, reviewer_summary
-from revscope.session import cut_lineage, ensure_checkpoint_dir
+from revscope.session import cut_lineage, ensure_checkpoint_dir, scratch_path
 from revscope.sources.schemas import PRODUCT_COLUMNS, REVIEW_COLUMNS
 from revscope.sources.tables import read_products, read_reviews
 
@@ -184,32 +184,53 @@ def write_document(document: DataFrame, path: str) -> None:
 # --------------------------------------------------------------------------
 
 
+def _timed_report(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The seven answers, stored, and their document; runtime times the answers."""
+    ensure_checkpoint_dir(spark)
+    start = time.perf_counter()
+    report = cut_lineage(quality_report(read_reviews(spark, tables_dir), read_products(spark, tables_dir)))
+    return report, report_document(report, time.perf_counter() - start)
+
+
+def _written_document(document: DataFrame, name: str) -> DataFrame:
+    """The document as read back from its text file in a fresh scratch folder."""
+    path = scratch_path(document.sparkSession, name)
+    write_document(document, path)
+    return document.sparkSession.read.text(path).withColumnRenamed("value", "document")
+
+
 def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The seven quality answers in long form."""
-    return quality_report(read_reviews(spark, tables_dir), read_products(spark, tables_dir))
+    """The seven quality answers in long form, also written as one JSON document."""
+    report, document = _timed_report(spark, tables_dir)
+    write_document(document, scratch_path(spark, "quality-report"))
+    return report
+
+
+def reviewer_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reviewer summary, also written as one JSON document."""
+    summary = cut_lineage(reviewer_summary(read_reviews(spark, tables_dir)))
+    write_document(summary_document(summary), scratch_path(spark, "reviewer-summary"))
+    return summary
 
 
 def report_json_document_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The report document; runtime times the materialisation of all seven answers."""
-    ensure_checkpoint_dir(spark)
-    start = time.perf_counter()
-    report = cut_lineage(quality_report_job(spark, tables_dir))
-    return report_document(report, time.perf_counter() - start)
+    """The quality report as one JSON document, written and read back."""
+    return _written_document(_timed_report(spark, tables_dir)[1], "quality-report")
 
 
 def summary_json_document_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reviewer summary as one JSON document."""
-    return summary_document(reviewer_summary(read_reviews(spark, tables_dir)))
+    """The reviewer summary as one JSON document, written and read back."""
+    return _written_document(summary_document(reviewer_summary(read_reviews(spark, tables_dir))), "reviewer-summary")
 
 
 def run_quality_report(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Batch entry point: compute the report and write it as one JSON file."""
-    write_document(report_json_document_job(spark, tables_dir), out_path)
+    write_document(_timed_report(spark, tables_dir)[1], out_path)
 
 
 def run_reviewer_summary(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Batch entry point: summarise reviewer profiles and write one JSON file."""
-    write_document(summary_json_document_job(spark, tables_dir), out_path)
+    write_document(summary_document(reviewer_summary(read_reviews(spark, tables_dir))), out_path)
 
 
 # --------------------------------------------------------------------------

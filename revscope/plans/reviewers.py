@@ -287,10 +287,6 @@ def reviewer_measures_aligned_job(spark: SparkSession, tables_dir: str) -> DataF
     return reviewer_measures_aligned(read_reviews(spark, tables_dir))
 
 
-def reviewer_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reviewer_summary(read_reviews(spark, tables_dir))
-
-
 def approx_reviewer_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reviewer summary with approximate quartiles (bounded rank error)."""
     return reviewer_summary(read_reviews(spark, tables_dir), exact=False)

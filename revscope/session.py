@@ -90,6 +90,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         kept.unpersist()
 
 
+def written(df: DataFrame, name: str, *partition_columns: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the checkpoint folder and read it back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.partitionBy(*partition_columns).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint folder for one run."""
     root = ensure_checkpoint_dir(spark)

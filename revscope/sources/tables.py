@@ -33,3 +33,8 @@ def read_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``export_lines`` table: raw CSV export files, one row per physical line."""
     return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(table_path(tables_dir, "export_lines"))
+
+
+def read_export_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``export_archive`` table: older, smaller export files, stored like ``export_lines``."""
+    return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(table_path(tables_dir, "export_archive"))

@@ -32,7 +32,7 @@ def test_json_documents_are_single_files(spark, sf001):
     counts = list(rep["q5"].values())
     assert counts == sorted(counts, reverse=True)
     summary = json.loads(open(glob.glob(f"{out}/summary/part-*")[0]).read())
-    want = {r.column_name: r for r in reviewers.reviewer_summary_job(spark, sf001).collect()}
+    want = {r.column_name: r for r in report.reviewer_summary_job(spark, sf001).collect()}
     for measure, stats in summary.items():
         assert stats["50%"] == want[measure].p50 and stats["count"] == want[measure]["count"]
 
