@@ -355,17 +355,24 @@ def related_in_degree(products: DataFrame) -> DataFrame:
 
 
 def relation_edge_counts(products: DataFrame) -> DataFrame:
-    """Per relation: edges, source products, distinct targets, dangling edges."""
+    """Per relation: edges, source products, distinct targets, dangling edges.
+
+    Edges are counted per target before they meet the catalogue, so a product
+    that most lists name is one row per relation in the join.
+    """
     edges = related_edges(products)
     known = catalogue_asins(products).select(
         F.col("asin").alias("related_asin"), F.lit(True).alias("known")
     )
-    flagged = edges.join(known, "related_asin", "left")
-    return flagged.groupBy("relation").agg(
-        F.count(F.lit(1)).alias("edges"),
-        F.count_distinct("asin").alias("products_with"),
-        F.count_distinct("related_asin").alias("distinct_targets"),
-        F.count_if(F.col("known").isNull()).alias("dangling_edges"),
+    targets = edges.groupBy("relation", "related_asin").agg(F.count(F.lit(1)).alias("n"))
+    by_target = targets.join(known, "related_asin", "left").groupBy("relation").agg(
+        F.sum("n").alias("edges"),
+        F.count("related_asin").alias("distinct_targets"),
+        F.sum(F.when(F.col("known").isNull(), F.col("n")).otherwise(0)).alias("dangling_edges"),
+    )
+    sources = edges.groupBy("relation").agg(F.count_distinct("asin").alias("products_with"))
+    return by_target.join(sources, "relation").select(
+        "relation", "edges", "products_with", "distinct_targets", "dangling_edges"
     )
 
 
