@@ -39,6 +39,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 SCREEN = 0.6
 # Texts of a band that the others are compared with at once, after round one.
 LEADERS = 4
+# Bands that still hold so many texts at the end are compared pair by pair.
+SMALL_BAND = 16
 
 
 def bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -179,13 +181,22 @@ def _components(labels: DataFrame, links: DataFrame) -> DataFrame:
         labels = stored(labels.join(merges, "label", "left").select("node", F.coalesce("lower", "label").alias("label")), "labels")
 
 
+def _small_band_pairs(members: DataFrame) -> DataFrame:
+    """All pairs not connected yet of the bands of at most SMALL_BAND texts."""
+    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") <= SMALL_BAND)
+    small = members.join(sizes, "band", "left_semi").select("band", "node", "label")
+    other = small.select("band", F.col("node").alias("other"), F.col("label").alias("other_label"))
+    return small.join(other, "band").where("node < other and label != other_label").select("node", "other").distinct()
+
+
 def near_duplicate_links(nodes: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Connect texts of at least ``similarity``: ``node`` and ``label``.
 
     ``nodes`` has a signature for each distinct text, ``texts`` its text. Each
     round compares the leaders of a band with its texts that are not connected
     to them yet. Leaders then leave the band, and the next ones follow until a
-    round connects nothing. The first leader is the text that meets most others
+    round connects nothing; small bands are then compared pair by pair, for
+    copies that are like each other but like no leader. The first leader is the text that meets most others
     in all bands: among edited copies that is the original, which is nearer to
     each than they are to one another. So a group of any size takes about one
     comparison for each text, not one for each pair. Only texts that share a
@@ -209,7 +220,7 @@ def near_duplicate_links(nodes: DataFrame, texts: DataFrame, similarity: float =
         pairs = members.join(first, "band").where("label != other_label").select("node", "other").distinct()
         found = _links(pairs, bagged, similarity)
         if found.isEmpty():
-            return labels
+            return _components(labels, _links(_small_band_pairs(members), bagged, similarity))
         labels = _components(labels, found)
         rest = members.drop("label").join(first.select("band", F.col("other").alias("node")), ["band", "node"], "left_anti").join(labels, "node")
         apart = rest.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("band")
