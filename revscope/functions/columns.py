@@ -108,3 +108,14 @@ def review_year(rule: str = "epoch_365") -> Column:
         return YEAR_RULES[rule]()
     except KeyError:
         raise ValueError(f"unknown year rule {rule!r}; use one of {sorted(YEAR_RULES)}") from None
+
+
+def row_fingerprint(columns: list[str]) -> Column:
+    """128 bits that stand for a row's values in ``columns``.
+
+    Equal rows have equal fingerprints, null equal to null and NaN to NaN, so
+    rows can be told apart without moving their texts. Hashing skips nulls,
+    hence the null flags.
+    """
+    values = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))

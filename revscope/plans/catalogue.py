@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revscope.functions.columns import epoch_day, nan_to_null
+from revscope.functions.columns import epoch_day, nan_to_null, row_fingerprint
 from revscope.functions.literals import related_map, sales_rank_map, super_category
 from revscope.operators.integrity import dangling_keys
 from revscope.operators.profiling import column_statistics, missing_counts, missing_percent, pearson_from_moments
@@ -241,9 +241,11 @@ def distinct_key_counts(reviews: DataFrame, products: DataFrame) -> DataFrame:
 def catalogue_duplicates(products: DataFrame) -> DataFrame:
     """Ids with several catalogue rows: rows, distinct versions, conflict, prices."""
     keyed = products.where(F.col("asin").isNotNull())
-    # Distinct versions compare all nine columns, null equal to null and NaN
-    # equal to NaN (Spark's grouping already treats NaN values as equal).
-    versions = keyed.groupBy(*PRODUCT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    # Distinct versions compare all nine columns by fingerprint, so that
+    # descriptions are not shuffled. Rows of one version have one price.
+    versions = keyed.groupBy("asin", row_fingerprint(PRODUCT_COLUMNS).alias("version")).agg(
+        F.count(F.lit(1)).alias("copies"), F.min("price").alias("price")
+    )
     return (
         versions.groupBy("asin")
         .agg(
@@ -408,21 +410,32 @@ def review_product_coverage(products: DataFrame, reviews: DataFrame) -> DataFram
     )
 
 
+# Parts that a product's reviewers are dealt to where they meet its categories.
+REVIEWER_PARTS = 16
+
+
 def category_rating_stats(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Reviews, reviewers, products and mean rating per super-category.
 
-    Reviews are pre-aggregated per (asin, reviewer) -- at most one row per
-    pair -- before joining the product categories, so the hot product is
-    collapsed by partial aggregation before any join.
+    Counts and means come from one row per product. Distinct reviewers need the
+    (product, reviewer) pairs; these are joined in parts by reviewer, so that a
+    product with many reviewers is spread over several tasks.
     """
-    per_pair = _review_rollup(reviews, "reviewerID")
-    joined = per_pair.join(_product_categories(products), "asin")
-    return joined.groupBy("super_category").agg(
+    categories = _product_categories(products)
+    totals = _review_rollup(reviews).join(categories, "asin").groupBy("super_category").agg(
         F.sum("n").cast("bigint").alias("reviews"),
-        F.count_distinct("reviewerID").alias("reviewers"),
-        F.count_distinct("asin").alias("products"),
+        F.count(F.lit(1)).alias("products"),
         F.try_divide(F.sum("sy"), F.sum("rated")).alias("mean_rating"),
     )
+    pairs = reviews.where(F.col("asin").isNotNull() & F.col("reviewerID").isNotNull()).select("asin", "reviewerID")
+    pairs = pairs.distinct().withColumn("part", F.pmod(F.xxhash64("reviewerID"), F.lit(REVIEWER_PARTS)).cast("int"))
+    spread = categories.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(REVIEWER_PARTS - 1))))
+    reviewers = pairs.join(spread, ["asin", "part"]).groupBy("super_category").agg(
+        F.count_distinct("reviewerID").alias("reviewers")
+    )
+    return totals.join(reviewers, "super_category", "left").select(
+        "super_category", "reviews", F.coalesce("reviewers", F.lit(0)).alias("reviewers"), "products", "mean_rating"
+    )
 
 
 def category_monthly_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:

@@ -138,8 +138,8 @@ def reviewer_helpfulness(reviews: DataFrame) -> DataFrame:
         .where(F.col("total_votes") > 0)
         .withColumn("helpful_ratio", F.col("helpful_votes") / F.col("total_votes"))
     )
-    # The rank is global; dense_rank_by range-partitions the distinct
-    # (ratio, total) keys instead of sorting all profiles in one task.
+    # The rank is global; dense_rank_by ranks inside range partitions
+    # instead of sorting all profiles in one task.
     ranked = dense_rank_by(
         per_reviewer,
         ["helpful_ratio", "total_votes"],

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from revscope.functions.columns import date_from_review_text, epoch_day, is_missing, nan_to_null
+from revscope.functions.columns import date_from_review_text, epoch_day, is_missing, nan_to_null, row_fingerprint
 from revscope.functions.columns import year_from_epoch
 from revscope.functions.literals import vote_pair
 from revscope.operators.profiling import describe_numeric, missing_counts
 from revscope.plans import duckdb_sql as S
+from revscope.session import cut_lineage
 from revscope.sources.schemas import REVIEW_COLUMNS
 from revscope.sources.tables import read_reviews
 
@@ -176,10 +177,25 @@ def product_rating_rolling(reviews: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+# Fingerprints of 16 bytes that fit every executor's memory; more are joined by a shuffle.
+BROADCAST_FINGERPRINTS = 1_000_000
+
+
 def duplicate_reviews(reviews: DataFrame) -> DataFrame:
-    """Groups of review rows identical in all nine columns, with their size."""
+    """Groups of review rows identical in all nine columns, with their size.
+
+    Repeats are first found by fingerprint, so that only rows with a copy are
+    grouped by their texts.
+    """
+    marked = reviews.withColumn("_row", row_fingerprint(REVIEW_COLUMNS))
+    repeated = cut_lineage(
+        marked.groupBy("_row").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_row")
+    )
+    if repeated.count() <= BROADCAST_FINGERPRINTS:
+        repeated = F.broadcast(repeated)
     return (
-        reviews.groupBy(*REVIEW_COLUMNS)
+        marked.join(repeated, "_row", "left_semi")
+        .groupBy(*REVIEW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
@@ -187,15 +203,16 @@ def duplicate_reviews(reviews: DataFrame) -> DataFrame:
 
 def repeat_reviews_same_product(reviews: DataFrame) -> DataFrame:
     """(reviewer, product) pairs reviewed more than once: rows, distinct rows, day span."""
-    keyed = reviews.where(F.col("reviewerID").isNotNull() & F.col("asin").isNotNull())
-    distinct_rows = keyed.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    keyed = reviews.where(F.col("reviewerID").isNotNull() & F.col("asin").isNotNull()).select(
+        "reviewerID", "asin", epoch_day("unixReviewTime").alias("day"), row_fingerprint(REVIEW_COLUMNS).alias("row")
+    )
     return (
-        distinct_rows.groupBy("reviewerID", "asin")
+        keyed.groupBy("reviewerID", "asin")
         .agg(
-            F.sum("copies").cast("bigint").alias("rows"),
-            F.count(F.lit(1)).alias("distinct_rows"),
-            F.min(epoch_day("unixReviewTime")).alias("first_day"),
-            F.max(epoch_day("unixReviewTime")).alias("last_day"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("row").alias("distinct_rows"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
         )
         .where(F.col("rows") > 1)
     )

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revscope.operators.profiling import exact_quantiles
+from revscope.functions.columns import row_fingerprint
 from revscope.operators.ranking import dense_rank_by, row_positions
 
 
@@ -71,3 +72,18 @@ def test_positions_and_quantiles_do_not_need_a_reused_shuffle(spark):
         assert found == {0.25: (n - 1) * 0.25, 0.5: (n - 1) * 0.5}
     finally:
         spark.conf.set("spark.sql.exchange.reuse", before)
+
+
+def test_dense_rank_of_a_key_that_spans_partitions(spark):
+    rows = [(i, 5 if 10 <= i < 900 else i % 4) for i in range(1000)] + [(1000, None)]
+    df = spark.createDataFrame(rows, "id long, k long")
+    ranked = dense_rank_by(df, ["k"], [F.desc("k")], partitions=7)
+    want = {5: 1, 3: 2, 2: 3, 1: 4, 0: 5, None: 6}
+    found = ranked.collect()
+    assert len(found) == len(rows) and all(r["rank"] == want[r.k] for r in found)
+
+
+def test_fingerprints_tell_rows_apart(spark):
+    nan = float("nan")
+    df = spark.createDataFrame([("a", None, 1.0), (None, "a", 1.0), ("a", None, nan), ("a", None, nan)], "x string, y string, z double")
+    assert df.select(row_fingerprint(df.columns)).distinct().count() == 3
