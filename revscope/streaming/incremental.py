@@ -129,20 +129,22 @@ def combine_partials(parts: DataFrame) -> DataFrame:
 
 
 def profile_state(sink: VersionedSink, before: int | None = None) -> DataFrame:
-    """Current partial profiles: the newest snapshot plus the increments after it."""
-    spark = sink.spark
-    snapshots = {b: t for b, t in sink.committed_parts("snapshot").items() if before is None or b < before}
-    base, after = None, None
-    if snapshots:
-        after = max(snapshots)
-        base = spark.read.schema(PROFILE_STATE).parquet(sink.part_path("snapshot", after, snapshots[after]))
-    incs = sink.read_appended("increments", PROFILE_STATE, before=before, after=after)
-    parts = [p for p in (base, incs) if p is not None]
-    if not parts:
-        return spark.createDataFrame([], PROFILE_STATE)
-    if len(parts) == 1 and incs is None:
-        return base
-    return combine_partials(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]))
+    """Current partial profiles: the newest snapshot plus the increments after it.
+
+    Goes back from the newest batch to the snapshot, so older folders stay closed.
+    """
+    base, increments = [], []
+    last = sink.latest(before)
+    while last is not None and not base:
+        if sink.has_part("snapshot", *last):
+            base.append(sink.part_path("snapshot", *last))
+        else:
+            increments.append(sink.part_path("increments", *last))
+            last = sink.latest(before=last[0])
+    if not base and not increments:
+        return sink.spark.createDataFrame([], PROFILE_STATE)
+    state = sink.spark.read.schema(PROFILE_STATE).parquet(*base, *increments)
+    return combine_partials(state) if increments else state
 
 
 class ProfileUpserter:
@@ -164,7 +166,7 @@ class ProfileUpserter:
             return
         part = profile_partials(batch).select(*PROFILE_STATE.fieldNames())
         token = self.sink.new_token()
-        self.sink.append(part, "increments", batch_id, token, [])
+        self.sink.write(part, "increments", batch_id, token)
         if (batch_id + 1) % self.compact_every == 0:
             state = profile_state(self.sink, before=batch_id)
             merged = combine_partials(state.unionByName(part))
@@ -231,10 +233,10 @@ class DailyUpserter:
             .distinct()
             .withColumn("month", F.date_format("day", "yyyy-MM"))
         )
-        seen = self.sink.read_appended("pairs", PAIRS, before=batch_id)
+        # A few months at most, unless the batch itself spans many.
+        months = [r["month"] for r in pairs.select("month").distinct().collect()]
+        seen = self.sink.read_appended("pairs", PAIRS, "month", months)
         if seen is not None:
-            touched = pairs.select("month").distinct()
-            seen = seen.join(touched, "month", "left_semi")
             pairs = pairs.join(seen, ["day", "reviewerID", "month"], "left_anti")
         new_reviewers = pairs.groupBy("day").agg(F.count(F.lit(1)).alias("b_new"))
         inc = counts.join(new_reviewers, "day", "full_outer")

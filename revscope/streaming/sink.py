@@ -7,7 +7,7 @@ anything:
 * every snapshot goes to a fresh folder ``<root>/<part>/<batch>-<token>``, and
   appended rows to partitions tagged ``batch=<batch>-<token>``;
 * a batch counts as committed once its marker folder
-  ``<root>/_commits/<batch>-<token>`` holds Spark's ``_SUCCESS`` file, written
+  ``<root>/_commits/<batch>/<token>`` holds Spark's ``_SUCCESS`` file, written
   after the data;
 * ``commit`` skips a batch that is already committed, and readers look only at
   committed folders, so a half-written attempt is never read.
@@ -33,8 +33,8 @@ class VersionedSink:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Commit markers never change once complete, so each is checked once.
-        self._complete_markers: set[str] = set()
+        # Commit markers never change once complete, so each is read once.
+        self._tokens: dict[int, str] = {}
 
     # -- file system helpers -------------------------------------------------
     def _fs_path(self, path: str):
@@ -53,22 +53,25 @@ class VersionedSink:
         return bool(fs.exists(p))
 
     # -- commit protocol -----------------------------------------------------
+    def token_of(self, batch_id: int) -> str | None:
+        """The token of a committed batch, else None; opens that batch's marker folder only."""
+        if batch_id not in self._tokens:
+            folder = f"{self.root}/{_COMMITS}/{batch_id:012d}"
+            done = [t for t in sorted(self._children(folder)) if self._complete(f"{folder}/{t}")]
+            if not done:
+                return None
+            self._tokens[batch_id] = done[0]
+        return self._tokens[batch_id]
+
+    def _batches(self) -> list[int]:
+        return sorted(int(name) for name in self._children(f"{self.root}/{_COMMITS}") if name.isdigit())
+
     def committed(self) -> dict[int, str]:
         """Committed batch id -> its token."""
-        out: dict[int, str] = {}
-        for name in self._children(f"{self.root}/{_COMMITS}"):
-            batch, _, token = name.partition("-")
-            if not batch.isdigit():
-                continue
-            if name not in self._complete_markers:
-                if not self._complete(f"{self.root}/{_COMMITS}/{name}"):
-                    continue
-                self._complete_markers.add(name)
-            out.setdefault(int(batch), token)
-        return out
+        return {b: token for b in self._batches() if (token := self.token_of(b))}
 
     def is_committed(self, batch_id: int) -> bool:
-        return batch_id in self.committed()
+        return self.token_of(batch_id) is not None
 
     def new_token(self) -> str:
         return uuid.uuid4().hex[:12]
@@ -90,42 +93,43 @@ class VersionedSink:
         tagged = df.withColumn("batch", F.lit(f"{batch_id:012d}-{token}"))
         tagged.write.mode("append").partitionBy(*partition_by, "batch").parquet(f"{self.root}/{part}")
 
-    def read_appended(
-        self, part: str, schema, before: int | None = None, after: int | None = None
-    ) -> DataFrame | None:
-        """Committed rows of the appended table ``part`` with ``after < batch < before``, or None."""
-        tags = [
-            f"{b:012d}-{t}"
-            for b, t in self.committed().items()
-            if (before is None or b < before) and (after is None or b > after)
-        ]
-        if not tags:
+    def read_appended(self, part: str, schema, column: str, values: list[str]) -> DataFrame | None:
+        """Committed rows of the appended table ``part`` with ``column`` in ``values``, or None.
+
+        ``column`` is the table's partition column; other partitions are not listed.
+        """
+        base = f"{self.root}/{part}"
+        folders = []
+        for value in values:
+            for name in self._children(f"{base}/{column}={value}"):
+                batch, _, token = name.removeprefix("batch=").partition("-")
+                if self.token_of(int(batch)) == token:
+                    folders.append(f"{base}/{column}={value}/{name}")
+        if not folders:
             return None
         full = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
-        rows = self.spark.read.schema(full).parquet(f"{self.root}/{part}")
-        return rows.where(F.col("batch").isin(tags)).drop("batch")
+        return self.spark.read.schema(full).option("basePath", base).parquet(*folders).drop("batch")
 
     def commit(self, batch_id: int, token: str) -> None:
         marker = self.spark.range(1).selectExpr(f"{batch_id} AS batch_id", f"'{token}' AS token")
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{_COMMITS}/{batch_id:012d}-{token}")
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{_COMMITS}/{batch_id:012d}/{token}")
+
+    def has_part(self, part: str, batch_id: int, token: str) -> bool:
+        return self._complete(self.part_path(part, batch_id, token))
 
     def committed_parts(self, part: str) -> dict[int, str]:
         """Committed batches that wrote a snapshot folder of ``part``."""
-        done = self.committed()
-        out = {}
-        for name in self._children(f"{self.root}/{part}"):
-            batch, _, token = name.partition("-")
-            if batch.isdigit() and done.get(int(batch)) == token:
-                out[int(batch)] = token
-        return out
+        return {b: token for b, token in self.committed().items() if self.has_part(part, b, token)}
 
     def latest(self, before: int | None = None) -> tuple[int, str] | None:
         """The newest committed (batch id, token), optionally only those below ``before``."""
-        done = {b: t for b, t in self.committed().items() if before is None or b < before}
-        if not done:
-            return None
-        b = max(done)
-        return b, done[b]
+        # Batches are numbered without gaps, so the one before is the usual answer.
+        if before and (token := self.token_of(before - 1)):
+            return before - 1, token
+        for batch in reversed(self._batches()):
+            if (before is None or batch < before) and (token := self.token_of(batch)):
+                return batch, token
+        return None
 
     def read_latest(self, part: str, schema) -> DataFrame:
         """The ``part`` snapshot of the newest committed batch (empty if none)."""
