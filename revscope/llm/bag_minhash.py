@@ -12,11 +12,13 @@ need not be made, so long texts cost little more than one hash per shingle.
 
 Signatures are cut into bands. The texts that share a band are compared with
 the most central of them, and the exact similarity of their bags decides. What
-is left of the band starts anew with other leaders.
+is left of the band starts anew with other leaders, until they find nothing; an
+exact search by rare shingles then covers what no leader was like.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,8 +41,11 @@ REGISTERS = BANDS * BAND_REGISTERS
 SCREEN = 0.6
 # Texts of a band that the others are compared with at once, after round one.
 LEADERS = 4
-# Bands that still hold so many texts at the end are compared pair by pair.
+# Bands that still hold so many texts at the end are compared pair by pair; the
+# texts of larger ones are compared where they share a rare shingle.
 SMALL_BAND = 16
+# Counters of shingles by which the rare ones are told: 4 MB.
+COUNTERS = 1 << 19
 
 
 def bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -189,14 +194,80 @@ def _small_band_pairs(members: DataFrame) -> DataFrame:
     return small.join(other, "band").where("node < other and label != other_label").select("node", "other").distinct()
 
 
+def _elements(bag: bytes) -> np.ndarray:
+    """The shingles of a sorted bag, each repeat as a value of its own."""
+    hashes = np.frombuffer(bag, np.uint32)
+    at = np.arange(len(hashes))
+    first = np.maximum.accumulate(np.where(np.r_[True, hashes[1:] != hashes[:-1]], at, 0)) if len(at) else at
+    return mix((hashes.astype(np.uint64) << np.uint64(32)) | (at - first).astype(np.uint64))
+
+
+def _counter(elements: np.ndarray) -> np.ndarray:
+    return (elements & np.uint64(COUNTERS - 1)).astype(np.int64)
+
+
+def _count_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for bag in batch["bag"]:
+            np.add.at(counts, _counter(_elements(bag.as_py())), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
+
+
+def _rarest(counts: np.ndarray, similarity: float):
+    """Writes the rarest shingles of each bag, with their place in that order."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, label, bag in zip(batch["node"], batch["label"], batch["bag"], strict=True):
+                elements = _elements(bag.as_py())
+                seen = counts[_counter(elements)]
+                size = len(elements)
+                order = np.lexsort((elements, seen))[: size - math.ceil(similarity * size - 1e-6) + 1]
+                # What was counted once is in no other text, but keeps its place.
+                place = np.flatnonzero(seen[order] > 1)
+                columns = [np.full(len(place), node.as_py()), np.full(len(place), label.as_py()), np.full(len(place), size), place, elements[order][place].view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["node", "label", "size", "place", "element"])
+
+    return write
+
+
+def _large_band_pairs(members: DataFrame, bagged: DataFrame, similarity: float) -> DataFrame:
+    """Pairs not connected yet among the texts of bands of over SMALL_BAND texts,
+    with every pair of at least ``similarity``.
+
+    Two bags of a and b shingles that are so similar share s / (1 + s) * (a + b)
+    of them. In any order that holds for all texts, the first shingle they share
+    must leave room for as many in both, so it is among the first of each. With
+    the rarest shingles first, few other texts share it: pages of one template
+    meet only if they are nearly similar enough.
+    """
+    large = members.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > SMALL_BAND)
+    left = members.join(large, "band", "left_semi").select("node", "label").distinct()
+    bags_left = stored(left.join(bagged.select("node", "bag"), "node"), "bags_left")
+    counts = np.zeros(COUNTERS, np.int64)
+    counted = bags_left.select("bag").mapInArrow(_count_elements, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+    rare = stored(bags_left.mapInArrow(_rarest(counts, similarity), "node long, label long, size long, place long, element long"), "rare_shingles")
+    apart = rare.groupBy("element").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("element")
+    rare = stored(rare.join(apart, "element", "left_semi"), "rare_shingles")
+    other = rare.select("element", *(F.col(c).alias(f"other_{c}") for c in ("node", "label", "size", "place")))
+    needed = (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6
+    room = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    met = rare.join(other, "element").where((F.col("node") < F.col("other_node")) & (F.col("label") != F.col("other_label")) & (room >= needed))
+    return met.select("node", F.col("other_node").alias("other")).distinct()
+
+
 def near_duplicate_links(nodes: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Connect texts of at least ``similarity``: ``node`` and ``label``.
 
     ``nodes`` has a signature for each distinct text, ``texts`` its text. Each
     round compares the leaders of a band with its texts that are not connected
     to them yet. Leaders then leave the band, and the next ones follow until a
-    round connects nothing; small bands are then compared pair by pair, for
-    copies that are like each other but like no leader. The first leader is the text that meets most others
+    round connects nothing. Copies may be left that are like each other but like
+    no leader: small bands are then compared pair by pair, and of larger ones
+    all pairs whose rarest shingles allow the similarity. The first leader is the text that meets most others
     in all bands: among edited copies that is the original, which is nearer to
     each than they are to one another. So a group of any size takes about one
     comparison for each text, not one for each pair. Only texts that share a
@@ -220,7 +291,8 @@ def near_duplicate_links(nodes: DataFrame, texts: DataFrame, similarity: float =
         pairs = members.join(first, "band").where("label != other_label").select("node", "other").distinct()
         found = _links(pairs, bagged, similarity)
         if found.isEmpty():
-            return _components(labels, _links(_small_band_pairs(members), bagged, similarity))
+            left = _small_band_pairs(members).unionByName(_large_band_pairs(members, bagged, similarity)).distinct()
+            return _components(labels, _links(left, bagged, similarity))
         labels = _components(labels, found)
         rest = members.drop("label").join(first.select("band", F.col("other").alias("node")), ["band", "node"], "left_anti").join(labels, "node")
         apart = rest.groupBy("band").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("band")
