@@ -1,6 +1,7 @@
-"""Removal of lines that repeat an earlier line, exactly or but for one word.
+"""Removal of lines that repeat an earlier line, exactly or but for a few words.
 
-Two lines are near if one word was replaced, added or removed. Such lines
+Two lines are near if one word was replaced, added or removed, or in long lines
+one word in ten of the shorter line. Lines that differ by one word
 share a *deletion variant*: the line with that word left out. So each line is
 written once per word, without that word, as a hashed key, and equal keys are
 joined. A variant key holds the position of the missing word, which proves the
@@ -11,6 +12,10 @@ Writing all variants of all lines would multiply the corpus. Near lines have
 their first or their last words in common, so only lines that share one of the
 two with a different line write variants, and only for the part in which the
 edit can be. A Bloom filter of fixed size passes on which lines those are.
+
+For more edits, a long line is cut into one part more than the edits allowed. One
+part then stands unchanged in the other line, at most so many words away. Lines
+that share a part in this way are compared word by word.
 """
 
 from __future__ import annotations
@@ -32,6 +37,11 @@ from revscope.llm.text import LINES, SPACED, column_bytes, mix, pieces, powers,
 # Shorter lines only count as repeated if they are equal: in a few words, one
 # word makes a difference.
 MIN_NEAR_WORDS = 8
+# One edit is allowed for so many words; lines of twice as many may have several.
+WORDS_PER_EDIT = 10
+MIN_LONG_WORDS = 2 * WORDS_PER_EDIT
+# First words of a part that serve as its key; no part is shorter.
+PART_WORDS = 6
 # Blocks of the filter of shared line ends: 2^18 blocks take 8 MB.
 FILTER_BLOCK_BITS = 18
 
@@ -153,6 +163,121 @@ def _variants(shared: BlockedBloom):
     return write
 
 
+def _runs(lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Line and first word of each run of PART_WORDS words in the long lines, and
+    whether a part of the line begins there."""
+    n = lines.last - lines.first
+    length = np.where(n >= MIN_LONG_WORDS, n - PART_WORDS + 1, 0)
+    line = np.repeat(np.arange(len(n)), length)
+    at = np.arange(len(line)) - np.repeat(np.cumsum(length) - length, length)
+    # Part i of p begins at word i * n // p.
+    words, parts = n[line], n[line] // WORDS_PER_EDIT + 1
+    begins = -(-at * parts // words) * words // parts == at
+    return line, at, begins & (-(-at * parts // words) < parts)
+
+
+def _run_keys(lines: Lines, line: np.ndarray, at: np.ndarray) -> np.ndarray:
+    start = lines.first[line] + at
+    return mix(lines.range_hash(start, start + PART_WORDS))
+
+
+def _part_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        lines = _lines(batch["text"])
+        line, at, begins = _runs(lines)
+        yield pa.RecordBatch.from_arrays([_long(_run_keys(lines, line[begins], at[begins]))], names=["run"])
+
+
+def _runs_like(parts: BlockedBloom):
+    """Writes the runs of words that ``parts`` knows."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            lines = _lines(batch["text"])
+            line, at, begins = _runs(lines)
+            key = _run_keys(lines, line, at)
+            known = parts.contains(key)
+            line, at, begins, key = line[known], at[known], begins[known], key[known]
+            whole = mix(lines.range_hash(lines.first, lines.last))
+            n = (lines.last - lines.first)[line]
+            columns = [_long(whole[line]), _long(key), pa.array(at, pa.int32()), pa.array(n, pa.int32()), pa.array(begins)]
+            yield pa.RecordBatch.from_arrays(columns, names=["line_key", "run", "at", "n", "is_part"])
+
+    return write
+
+
+def _words_of(wanted: BlockedBloom):
+    """Writes the hashed words of the long lines whose key ``wanted`` passes."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            lines = _lines(batch["text"])
+            whole = mix(lines.range_hash(lines.first, lines.last))
+            chosen = np.flatnonzero((lines.last - lines.first >= MIN_LONG_WORDS) & wanted.contains(whole))
+            words = [lines.range_hash(w := np.arange(lines.first[i], lines.last[i]), w + 1).tobytes() for i in chosen]
+            yield pa.RecordBatch.from_arrays([_long(whole[chosen]), pa.array(words, pa.binary())], names=["line_key", "words"])
+
+    return write
+
+
+def within_edits(a: list[int], b: list[int], edits: int) -> bool:
+    """Whether at most so many words replaced, added or removed make ``a`` to ``b``."""
+    # For each shift of b against a, how far into a one gets with the edits so far.
+    reached = {0: 0}
+    for used in range(edits + 1):
+        for shift, i in reached.items():
+            while i < len(a) and i + shift < len(b) and a[i] == b[i + shift]:
+                i += 1
+            reached[shift] = i
+        if reached.get(len(b) - len(a), -1) >= len(a):
+            return True
+        further: dict[int, int] = {}
+        for shift, i in reached.items():
+            for to, at in ((shift, i + 1), (shift - 1, i + 1), (shift + 1, i)):
+                if at <= len(a) and at + to <= len(b):
+                    further[to] = max(at, further.get(to, 0))
+        reached = further
+    return False
+
+
+def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs = zip(batch["words"], batch["other_words"], strict=True)
+        both = [[np.frombuffer(x.as_py(), np.uint64).tolist() for x in pair] for pair in pairs]
+        near = [within_edits(a, b, min(len(a), len(b)) // WORDS_PER_EDIT) for a, b in both]
+        yield pa.RecordBatch.from_arrays([batch["line_key"].filter(pa.array(near, pa.bool_()))], names=["line_key"])
+
+
+def _long_repeats(texts: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFrame:
+    """Places of long lines, not in ``gone`` yet, with a near earlier line.
+
+    Equal lines are one here: only the earliest of them can still be there.
+    """
+    parts = build_bloom(texts.mapInArrow(_part_keys, "run long"), "run", FILTER_BLOCK_BITS)
+    runs = stored(texts.mapInArrow(_runs_like(parts), "line_key long, run long, at int, n int, is_part boolean"), "line_runs")
+    shared = runs.groupBy("run").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b"), F.max("is_part").alias("part")).where("a < b and part")
+    runs = stored(runs.join(shared.select("run"), "run", "left_semi").distinct(), "shared_runs")
+    place = F.struct(*PLACE)
+    first = lines.join(runs.select("line_key").distinct(), "line_key", "left_semi").groupBy("line_key").agg(F.min(place).alias("place"))
+    left = first.join(gone.select(place.alias("place"), F.lit(False).alias("left")).distinct(), "place", "left")
+    first = stored(left.select("line_key", "place", F.coalesce("left", F.lit(True)).alias("left")), "long_lines")
+
+    runs = runs.join(first, "line_key")
+    other = runs.select("run", *(F.col(c).alias(f"other_{c}") for c in ("line_key", "at", "n", "is_part", "place")))
+    shorter = F.least("n", "other_n")
+    edits = F.floor(shorter / WORDS_PER_EDIT)
+    of_shorter = (F.col("is_part") & (F.col("n") == shorter)) | (F.col("other_is_part") & (F.col("other_n") == shorter))
+    close = (F.abs(F.col("n") - F.col("other_n")) <= edits) & (F.abs(F.col("at") - F.col("other_at")) <= edits)
+    met = runs.where("left").join(other, "run").where((F.col("place") > F.col("other_place")) & of_shorter & close)
+    pairs = stored(met.select("line_key", F.col("other_line_key").alias("other")).distinct(), "line_pairs")
+
+    wanted = build_bloom(pairs.select(F.explode(F.array("line_key", "other")).alias("key")), "key", FILTER_BLOCK_BITS)
+    words = stored(texts.mapInArrow(_words_of(wanted), "line_key long, words binary").dropDuplicates(["line_key"]), "line_words")
+    compared = pairs.join(words, "line_key").join(words.select(F.col("line_key").alias("other"), F.col("words").alias("other_words")), "other")
+    near = compared.select("line_key", "words", "other_words").mapInArrow(_near, "line_key long").distinct()
+    return first.join(near, "line_key", "left_semi").select("place.*")
+
+
 def _later(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Places of the rows that are not the earliest with their keys.
 
@@ -194,7 +319,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     longer = lacking.join(first_whole, "variant").where(place > F.col("earliest")).select(*PLACE)
     shorter = whole.join(first_lacking, "variant").where(place > F.col("earliest")).select(*PLACE)
     exact = _later(lines, ["line_key", "line_check"])
-    return exact.unionByName(replaced).unionByName(longer).unionByName(shorter)
+    gone = stored(exact.unionByName(replaced).unionByName(longer).unionByName(shorter), "repeated_lines")
+    return gone.unionByName(_long_repeats(texts, lines, gone))
 
 
 @F.pandas_udf(T.StringType())
