@@ -34,8 +34,10 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Every key of the last two kinds lies in such a string.
-UNBROKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+# Every key of the last two kinds lies in such a string. An equals sign is only
+# padding at the end, so that the value in name=value is a string of its own.
+UNBROKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{18,}(?:=+(?![A-Za-z0-9+/_=-]))?")
+MIN_LENGTH = 20
 
 # The narrowest of these that holds all characters is the inferred encoding.
 ALPHABETS = (
@@ -112,7 +114,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             long = list(UNBROKEN.finditer(text))
             spans = known_secrets(text, bool(long))
             known.append([dict(zip(("start", "kind", "end"), s, strict=True)) for s in spans])
-            free = [m for m in long if all(m.end() <= s or e <= m.start() for s, _, e in spans)]
+            free = [m for m in long if len(m[0]) >= MIN_LENGTH and all(m.end() <= s or e <= m.start() for s, _, e in spans)]
             scored = [(m, randomness(m[0])) for m in free]
             strings.append(
                 [{"start": m.start(), "end": m.end(), "length_class": length_class(len(m[0])), "p": p} for m, p in scored if p is not None]
