@@ -53,6 +53,8 @@ def _rule(outside: bytes, fold_case: bool = False) -> Rule:
 SPACED = _rule(b" \t\n\v\f\r")
 # Letters, digits and non-ASCII characters, without regard to ASCII case.
 LETTERS = _rule(bytes(b for b in range(128) if not chr(b).isalnum()), fold_case=True)
+# Letters and non-ASCII characters, without regard to ASCII case.
+WORDS_ONLY = _rule(bytes(b for b in range(128) if not chr(b).isalpha()), fold_case=True)
 # Lines between newlines; an empty line has no bytes and does not appear.
 LINES = _rule(b"\n")
 
@@ -126,6 +128,14 @@ def pieces(column: Column, rule: Rule) -> Pieces:
     return Pieces(hash_ranges(data, starts, ends, rule), starts, ends, row, np.bincount(row, minlength=rows))
 
 
+def cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The byte ranges as texts."""
+    length = ends - starts
+    offsets = np.r_[0, np.cumsum(length)].astype(np.int32)
+    at = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], length)
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[at]))
+
+
 class Shingles(NamedTuple):
     """Hash, row and first word (an index into the words) of each shingle."""
 
