@@ -323,12 +323,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, lexicons: Mapping[str, Se
     id_type = docs.schema["doc_id"].dataType.simpleString()
     lists = list(lexicons.values())
     marked = texts.mapInArrow(_marks(markers, lists), f"doc_id {id_type}, votes long, features array<string>")
-    marked = stored(marked.join(known, "doc_id", "left"), "votes")
+    marked = stored(marked, "votes")
     voters = len(lists) + 2 + MARKER_VOTERS
     learned = marked.where(~is_held_out())
-    model = fit_label_model(learned, voters)
+    model = fit_label_model(learned.select("doc_id", "votes").join(known, "doc_id", "left"), voters)
 
-    sample = _part(learned, learned.count(), TRAINING_SAMPLE).select("votes", "label", "features")
+    sample = _part(learned, learned.count(), TRAINING_SAMPLE).join(known, "doc_id", "left").select("votes", "label", "features")
     sample = sample.mapInArrow(_probabilities(model, voters), "features array<string>, toxic double")
     sides = F.explode(F.array(F.struct(F.lit(1.0).alias("class"), F.col("toxic").alias("weight")), F.struct(F.lit(0.0).alias("class"), (1 - F.col("toxic")).alias("weight"))))
     sample = sample.select("features", sides.alias("side")).select("features", "side.*").where("weight > 0.001")
