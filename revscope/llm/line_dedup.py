@@ -15,7 +15,8 @@ edit can be. A Bloom filter of fixed size passes on which lines those are.
 
 For more edits, a long line is cut into one part more than the edits allowed. One
 part then stands unchanged in the other line, at most so many words away. Lines
-that share a part in this way are compared word by word.
+that share a part in this way are compared word by word, first with the earliest of
+them, then, if they are still there, with the others.
 """
 
 from __future__ import annotations
@@ -163,65 +164,106 @@ def _variants(shared: BlockedBloom):
     return write
 
 
-def _runs(lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Line and first word of each run of PART_WORDS words in the long lines, and
-    whether a part of the line begins there."""
-    n = lines.last - lines.first
-    length = np.where(n >= MIN_LONG_WORDS, n - PART_WORDS + 1, 0)
-    line = np.repeat(np.arange(len(n)), length)
-    at = np.arange(len(line)) - np.repeat(np.cumsum(length) - length, length)
-    # Part i of p begins at word i * n // p.
-    words, parts = n[line], n[line] // WORDS_PER_EDIT + 1
-    begins = -(-at * parts // words) * words // parts == at
-    return line, at, begins & (-(-at * parts // words) < parts)
+def _spread(length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For lists of these lengths, the list and the place in it of every entry."""
+    of = np.repeat(np.arange(len(length)), length)
+    return of, np.arange(len(of)) - np.repeat(np.cumsum(length) - length, length)
+
+
+def _reach(edits: np.ndarray) -> np.ndarray:
+    """The power of two above the edits: how wide places are that may match."""
+    return np.ceil(np.log2(edits + 1)).astype(np.int64)
 
 
-def _run_keys(lines: Lines, line: np.ndarray, at: np.ndarray) -> np.ndarray:
+def _run_keys(lines: Lines, line: np.ndarray, at: np.ndarray, reach: np.ndarray, zone: np.ndarray) -> np.ndarray:
+    """Keys of the PART_WORDS words at ``at`` that lie in a zone of the line."""
     start = lines.first[line] + at
-    return mix(lines.range_hash(start, start + PART_WORDS))
+    return _tagged(lines.range_hash(start, start + PART_WORDS), (zone << 6) + reach)
+
+
+def part_keys(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
+    """Lines and keys under which the parts of long lines look for their like.
+
+    A part may have moved by as many words as there are edits, so it looks in up to
+    three zones.
+    """
+    n = lines.last - lines.first
+    edits = n // WORDS_PER_EDIT
+    line, i = _spread(np.where(n >= MIN_LONG_WORDS, edits + 1, 0))
+    at, edits = i * n[line] // (edits[line] + 1), edits[line]
+    reach = _reach(edits)
+    first, last = np.maximum(at - edits, 0) >> reach, (at + edits) >> reach
+    part, zone = _spread(last - first + 1)
+    line = line[part]
+    return line, _run_keys(lines, line, at[part], reach[part], first[part] + zone)
+
+
+def run_keys(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
+    """Lines and keys of all runs of words of long lines, by the zone they lie in.
+
+    A line can meet shorter ones, of which the shortest may have zones of half the width.
+    """
+    n = lines.last - lines.first
+    line, at = _spread(np.where(n >= MIN_LONG_WORDS, n - PART_WORDS + 1, 0))
+    shortest = np.maximum(n - n // WORDS_PER_EDIT, MIN_LONG_WORDS)
+    reach, less = _reach(n // WORDS_PER_EDIT)[line], _reach(shortest // WORDS_PER_EDIT)[line]
+    also = np.flatnonzero(less != reach)
+    line, at, reach = np.r_[line, line[also]], np.r_[at, at[also]], np.r_[reach, less[also]]
+    return line, _run_keys(lines, line, at, reach, at >> reach)
 
 
 def _part_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        lines = _lines(batch["text"])
-        line, at, begins = _runs(lines)
-        yield pa.RecordBatch.from_arrays([_long(_run_keys(lines, line[begins], at[begins]))], names=["run"])
+        yield pa.RecordBatch.from_arrays([_long(part_keys(_lines(batch["text"]))[1])], names=["run"])
 
 
-def _runs_like(parts: BlockedBloom):
-    """Writes the runs of words that ``parts`` knows."""
+def _keyed_lines(parts: BlockedBloom):
+    """Writes the keys of parts, and of the runs of words that ``parts`` knows."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             lines = _lines(batch["text"])
-            line, at, begins = _runs(lines)
-            key = _run_keys(lines, line, at)
-            known = parts.contains(key)
-            line, at, begins, key = line[known], at[known], begins[known], key[known]
+            line, key = part_keys(lines)
+            other, run = run_keys(lines)
+            known = np.flatnonzero(parts.contains(run))
+            line, key = np.r_[line, other[known]], np.r_[key, run[known]]
+            is_part = np.arange(len(line)) < len(line) - len(known)
+            # A line that goes on repeating some words has the same keys over and over.
+            _, once = np.unique(_tagged(key, line * 2 + is_part), return_index=True)
+            line, key, is_part = line[once], key[once], is_part[once]
             whole = mix(lines.range_hash(lines.first, lines.last))
-            n = (lines.last - lines.first)[line]
-            columns = [_long(whole[line]), _long(key), pa.array(at, pa.int32()), pa.array(n, pa.int32()), pa.array(begins)]
-            yield pa.RecordBatch.from_arrays(columns, names=["line_key", "run", "at", "n", "is_part"])
+            columns = [_long(whole[line]), _long(key), pa.array((lines.last - lines.first)[line], pa.int32()), pa.array(is_part)]
+            yield pa.RecordBatch.from_arrays(columns, names=["line_key", "run", "n", "is_part"])
 
     return write
 
 
-def _words_of(wanted: BlockedBloom):
-    """Writes the hashed words of the long lines whose key ``wanted`` passes."""
+def _words_of(wanted: BlockedBloom, holders: BlockedBloom):
+    """Writes the hashed words of long lines whose key ``wanted`` passes, from the
+    documents that ``holders`` passes."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            lines = _lines(batch["text"])
+            held = batch.filter(pa.array(holders.contains(batch["id_key"].to_numpy())))
+            lines = _lines(held["text"])
             whole = mix(lines.range_hash(lines.first, lines.last))
             chosen = np.flatnonzero((lines.last - lines.first >= MIN_LONG_WORDS) & wanted.contains(whole))
-            words = [lines.range_hash(w := np.arange(lines.first[i], lines.last[i]), w + 1).tobytes() for i in chosen]
+            word = np.arange(len(lines.total) - 1)
+            hashes = (lines.range_hash(word, word + 1) >> np.uint64(32)).astype(np.uint32)
+            words = [hashes[lines.first[i] : lines.last[i]].tobytes() for i in chosen]
             yield pa.RecordBatch.from_arrays([_long(whole[chosen]), pa.array(words, pa.binary())], names=["line_key", "words"])
 
     return write
 
 
-def within_edits(a: list[int], b: list[int], edits: int) -> bool:
+def within_edits(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
     """Whether at most so many words replaced, added or removed make ``a`` to ``b``."""
+    if abs(len(a) - len(b)) > edits:
+        return False
+    # Words of one that the other lacks need an edit each.
+    if max(len(a) - np.isin(a, b).sum(), len(b) - np.isin(b, a).sum()) > edits:
+        return False
+    a, b = a.tolist(), b.tolist()
     # For each shift of b against a, how far into a one gets with the edits so far.
     reached = {0: 0}
     for used in range(edits + 1):
@@ -242,40 +284,59 @@ def within_edits(a: list[int], b: list[int], edits: int) -> bool:
 
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pairs = zip(batch["words"], batch["other_words"], strict=True)
-        both = [[np.frombuffer(x.as_py(), np.uint64).tolist() for x in pair] for pair in pairs]
-        near = [within_edits(a, b, min(len(a), len(b)) // WORDS_PER_EDIT) for a, b in both]
+        near = []
+        for pair in zip(batch["words"], batch["other_words"], strict=True):
+            a, b = (np.frombuffer(words.as_buffer(), np.uint32) for words in pair)
+            near.append(within_edits(a, b, min(len(a), len(b)) // WORDS_PER_EDIT))
         yield pa.RecordBatch.from_arrays([batch["line_key"].filter(pa.array(near, pa.bool_()))], names=["line_key"])
 
 
+def _near_lines(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """The lines of ``pairs`` that are near the other line of a pair."""
+    other = words.select(F.col("line_key").alias("other"), F.col("words").alias("other_words"))
+    compared = pairs.distinct().join(words, "line_key").join(other, "other")
+    return compared.select("line_key", "words", "other_words").mapInArrow(_near, "line_key long").distinct()
+
+
 def _long_repeats(texts: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFrame:
     """Places of long lines, not in ``gone`` yet, with a near earlier line.
 
     Equal lines are one here: only the earliest of them can still be there.
     """
     parts = build_bloom(texts.mapInArrow(_part_keys, "run long"), "run", FILTER_BLOCK_BITS)
-    runs = stored(texts.mapInArrow(_runs_like(parts), "line_key long, run long, at int, n int, is_part boolean"), "line_runs")
-    shared = runs.groupBy("run").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b"), F.max("is_part").alias("part")).where("a < b and part")
-    runs = stored(runs.join(shared.select("run"), "run", "left_semi").distinct(), "shared_runs")
+    keyed = stored(texts.mapInArrow(_keyed_lines(parts), "line_key long, run long, n int, is_part boolean"), "keyed_lines")
+    shared = keyed.groupBy("run").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b"), F.max("is_part").alias("part")).where("a < b and part")
+    keyed = stored(keyed.join(shared.select("run"), "run", "left_semi").distinct(), "shared_runs")
     place = F.struct(*PLACE)
-    first = lines.join(runs.select("line_key").distinct(), "line_key", "left_semi").groupBy("line_key").agg(F.min(place).alias("place"))
+    first = lines.join(keyed.select("line_key").distinct(), "line_key", "left_semi").groupBy("line_key").agg(F.min(place).alias("place"))
     left = first.join(gone.select(place.alias("place"), F.lit(False).alias("left")).distinct(), "place", "left")
     first = stored(left.select("line_key", "place", F.coalesce("left", F.lit(True)).alias("left")), "long_lines")
 
-    runs = runs.join(first, "line_key")
-    other = runs.select("run", *(F.col(c).alias(f"other_{c}") for c in ("line_key", "at", "n", "is_part", "place")))
-    shorter = F.least("n", "other_n")
-    edits = F.floor(shorter / WORDS_PER_EDIT)
-    of_shorter = (F.col("is_part") & (F.col("n") == shorter)) | (F.col("other_is_part") & (F.col("other_n") == shorter))
-    close = (F.abs(F.col("n") - F.col("other_n")) <= edits) & (F.abs(F.col("at") - F.col("other_at")) <= edits)
-    met = runs.where("left").join(other, "run").where((F.col("place") > F.col("other_place")) & of_shorter & close)
-    pairs = stored(met.select("line_key", F.col("other_line_key").alias("other")).distinct(), "line_pairs")
-
-    wanted = build_bloom(pairs.select(F.explode(F.array("line_key", "other")).alias("key")), "key", FILTER_BLOCK_BITS)
-    words = stored(texts.mapInArrow(_words_of(wanted), "line_key long, words binary").dropDuplicates(["line_key"]), "line_words")
-    compared = pairs.join(words, "line_key").join(words.select(F.col("line_key").alias("other"), F.col("words").alias("other_words")), "other")
-    near = compared.select("line_key", "words", "other_words").mapInArrow(_near, "line_key long").distinct()
-    return first.join(near, "line_key", "left_semi").select("place.*")
+    wanted = build_bloom(first, "line_key", FILTER_BLOCK_BITS)
+    holders = build_bloom(first.select(F.xxhash64("place.doc_id").alias("id_key")), "id_key", FILTER_BLOCK_BITS)
+    words = texts.withColumn("id_key", F.xxhash64("doc_id")).mapInArrow(_words_of(wanted, holders), "line_key long, words binary")
+    words = stored(words.dropDuplicates(["line_key"]), "line_words")
+
+    # Copies of one line mostly are near the earliest line with their keys. Only what is
+    # left after that comparison meets all other lines.
+    keyed = stored(keyed.join(first, "line_key"), "placed_runs")
+    earliest = keyed.groupBy("run").agg(F.min(F.struct("place", "line_key")).alias("earliest"))
+    met = keyed.where("left").join(earliest, "run").where(F.col("place") > F.col("earliest.place"))
+    near = stored(_near_lines(met.select("line_key", F.col("earliest.line_key").alias("other")), words), "near_earliest")
+    keyed = keyed.join(near.withColumn("near", F.lit(True)), "line_key", "left").withColumn("left", F.col("left") & F.col("near").isNull())
+    keyed = stored(keyed.drop("near"), "runs_left")
+
+    # One part of the shorter line stands unchanged in the longer one.
+    edits = F.floor(F.col("n") / WORDS_PER_EDIT)
+    shorter = keyed.where("is_part")
+    longer = keyed.where("NOT is_part").select("run", *(F.col(c).alias(f"other_{c}") for c in ("line_key", "n", "place", "left")))
+    close = F.col("other_n").between(F.col("n"), F.col("n") + edits)
+    earlier = F.col("other_place") < F.col("place")
+    later = F.col("other_place") > F.col("place")
+    met = shorter.where("left").join(longer, "run").where(close & earlier).select("line_key", F.col("other_line_key").alias("other"))
+    back = shorter.join(longer.where("other_left"), "run").where(close & later).select(F.col("other_line_key").alias("line_key"), F.col("line_key").alias("other"))
+    rest = _near_lines(met.unionByName(back), words)
+    return first.where("left").join(near.unionByName(rest).distinct(), "line_key", "left_semi").select("place.*")
 
 
 def _later(rows: DataFrame, keys: list[str]) -> DataFrame:
