@@ -13,10 +13,12 @@ their first or their last words in common, so only lines that share one of the
 two with a different line write variants, and only for the part in which the
 edit can be. A Bloom filter of fixed size passes on which lines those are.
 
-For more edits, a long line is cut into one part more than the edits allowed. One
-part then stands unchanged in the other line, at most so many words away. Lines
-that share a part in this way are compared word by word, first with the earliest of
-them, then, if they are still there, with the others.
+In long lines more words may differ, and leaving out every choice of two or more
+would write far too much. They are joined on word pairs instead. In one order of all
+pairs, the first few of a line include one that any near line has among its first,
+so only those few are keys; with rare pairs in front, hardly any other lines share
+them. Lines that do are compared word by word, first with the earliest of them, then,
+if they are still there, with the others.
 """
 
 from __future__ import annotations
@@ -41,8 +43,8 @@ MIN_NEAR_WORDS = 8
 # One edit is allowed for so many words; lines of twice as many may have several.
 WORDS_PER_EDIT = 10
 MIN_LONG_WORDS = 2 * WORDS_PER_EDIT
-# First words of a part that serve as its key; no part is shorter.
-PART_WORDS = 6
+# The table of how common word pairs are has 2^16 places.
+PAIR_TABLE_BITS = 16
 # Blocks of the filter of shared line ends: 2^18 blocks take 8 MB.
 FILTER_BLOCK_BITS = 18
 
@@ -104,6 +106,12 @@ def _cuts(lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return n, cut, np.where((n % 8 == 0) & (n > MIN_NEAR_WORDS), cut - 4, cut)
 
 
+def _varied(n: np.ndarray) -> np.ndarray:
+    """Which lines write variants: all but the long ones, and the shortest of those,
+    which one word less makes equal to another."""
+    return (n >= MIN_NEAR_WORDS) & (n <= MIN_LONG_WORDS)
+
+
 def _long(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
@@ -117,7 +125,7 @@ def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         lines = _lines(batch["text"])
         n, cut, second = _cuts(lines)
-        near = n >= MIN_NEAR_WORDS
+        near = _varied(n)
         ends = [*_ends(lines, cut), *_ends(lines, second)]
         kept = [near, near, near & (second != cut), near & (second != cut)]
         flat = np.stack(ends, axis=1)[np.stack(kept, axis=1)]
@@ -138,7 +146,7 @@ def _variants(shared: BlockedBloom):
         for batch in slices(batches):
             lines = _lines(batch["text"])
             n, cut, second = _cuts(lines)
-            near = n >= MIN_NEAR_WORDS
+            near = _varied(n)
             heads, tails = np.zeros(len(n), bool), np.zeros(len(n), bool)
             for c in (cut, second):
                 head, tail = _ends(lines, c)
@@ -170,70 +178,71 @@ def _spread(length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return of, np.arange(len(of)) - np.repeat(np.cumsum(length) - length, length)
 
 
-def _reach(edits: np.ndarray) -> np.ndarray:
-    """The power of two above the edits: how wide places are that may match."""
-    return np.ceil(np.log2(edits + 1)).astype(np.int64)
-
-
-def _run_keys(lines: Lines, line: np.ndarray, at: np.ndarray, reach: np.ndarray, zone: np.ndarray) -> np.ndarray:
-    """Keys of the PART_WORDS words at ``at`` that lie in a zone of the line."""
+def _long_pairs(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
+    """Line and hash of every two neighbouring words of the long lines."""
+    n = lines.last - lines.first
+    line, at = _spread(np.where(n >= MIN_LONG_WORDS, n - 1, 0))
     start = lines.first[line] + at
-    return _tagged(lines.range_hash(start, start + PART_WORDS), (zone << 6) + reach)
+    return line, mix(lines.range_hash(start, start + 2))
 
 
-def part_keys(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
-    """Lines and keys under which the parts of long lines look for their like.
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(1 << PAIR_TABLE_BITS, np.int64)
+    for batch in slices(batches):
+        _, pairs = _long_pairs(_lines(batch["text"]))
+        total += np.bincount((pairs >> np.uint64(64 - PAIR_TABLE_BITS)).astype(np.int64), minlength=len(total))
+    found = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["place", "n"])
 
-    A part may have moved by as many words as there are edits, so it looks in up to
-    three zones.
-    """
-    n = lines.last - lines.first
-    edits = n // WORDS_PER_EDIT
-    line, i = _spread(np.where(n >= MIN_LONG_WORDS, edits + 1, 0))
-    at, edits = i * n[line] // (edits[line] + 1), edits[line]
-    reach = _reach(edits)
-    first, last = np.maximum(at - edits, 0) >> reach, (at + edits) >> reach
-    part, zone = _spread(last - first + 1)
-    line = line[part]
-    return line, _run_keys(lines, line, at[part], reach[part], first[part] + zone)
 
+def pair_levels(texts: DataFrame) -> np.ndarray:
+    """About how common word pairs are: a table of fixed size, by the first bits of their hashes."""
+    counts = texts.mapInArrow(_pair_counts, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    levels = np.zeros(1 << PAIR_TABLE_BITS, np.uint64)
+    levels[counts["place"].to_numpy()] = np.log2(counts["n"].to_numpy() + 1).astype(np.uint64)
+    return levels
 
-def run_keys(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
-    """Lines and keys of all runs of words of long lines, by the zone they lie in.
 
-    A line can meet shorter ones, of which the shortest may have zones of half the width.
-    """
-    n = lines.last - lines.first
-    line, at = _spread(np.where(n >= MIN_LONG_WORDS, n - PART_WORDS + 1, 0))
-    shortest = np.maximum(n - n // WORDS_PER_EDIT, MIN_LONG_WORDS)
-    reach, less = _reach(n // WORDS_PER_EDIT)[line], _reach(shortest // WORDS_PER_EDIT)[line]
-    also = np.flatnonzero(less != reach)
-    line, at, reach = np.r_[line, line[also]], np.r_[at, at[also]], np.r_[reach, less[also]]
-    return line, _run_keys(lines, line, at, reach, at >> reach)
+def rare_pairs(lines: Lines, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Line and hash of the word pairs that a long line shares with any near one.
 
+    An edit breaks two pairs at most. Of all pairs in one order, rare ones first, near
+    lines so have one in common among the first 2 * edits + 1 of either.
+    """
+    line, pairs = _long_pairs(lines)
+    order = (levels[(pairs >> np.uint64(64 - PAIR_TABLE_BITS)).astype(np.int64)] << np.uint64(58)) | (pairs >> np.uint64(6))
+    by_order = np.argsort(order)
+    by_line = by_order[np.argsort(line[by_order], kind="stable")]
+    line, pairs = line[by_line], pairs[by_line]
+    new = np.r_[True, (np.diff(line) != 0) | (np.diff(pairs) != 0)] if len(line) else np.zeros(0, bool)
+    line, pairs = line[new], pairs[new]
+    n = np.bincount(line, minlength=len(lines.first))
+    place = np.arange(len(line)) - np.repeat(np.cumsum(n) - n, n)
+    kept = place <= 2 * ((lines.last - lines.first)[line] // WORDS_PER_EDIT)
+    return line[kept], pairs[kept]
+
+
+def _key_counts(levels: np.ndarray):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            keys, n = np.unique(rare_pairs(_lines(batch["text"]), levels)[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([_long(keys), pa.array(n)], names=["key", "n"])
 
-def _part_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        yield pa.RecordBatch.from_arrays([_long(part_keys(_lines(batch["text"]))[1])], names=["run"])
+    return count
 
 
-def _keyed_lines(parts: BlockedBloom):
-    """Writes the keys of parts, and of the runs of words that ``parts`` knows."""
+def _keyed_lines(levels: np.ndarray, shared: BlockedBloom):
+    """Writes the keys of long lines that ``shared`` knows."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             lines = _lines(batch["text"])
-            line, key = part_keys(lines)
-            other, run = run_keys(lines)
-            known = np.flatnonzero(parts.contains(run))
-            line, key = np.r_[line, other[known]], np.r_[key, run[known]]
-            is_part = np.arange(len(line)) < len(line) - len(known)
-            # A line that goes on repeating some words has the same keys over and over.
-            _, once = np.unique(_tagged(key, line * 2 + is_part), return_index=True)
-            line, key, is_part = line[once], key[once], is_part[once]
+            line, key = rare_pairs(lines, levels)
+            known = shared.contains(key)
+            line, key = line[known], key[known]
             whole = mix(lines.range_hash(lines.first, lines.last))
-            columns = [_long(whole[line]), _long(key), pa.array((lines.last - lines.first)[line], pa.int32()), pa.array(is_part)]
-            yield pa.RecordBatch.from_arrays(columns, names=["line_key", "run", "n", "is_part"])
+            columns = [_long(whole[line]), _long(key), pa.array((lines.last - lines.first)[line], pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, names=["line_key", "key", "n"])
 
     return write
 
@@ -303,10 +312,13 @@ def _long_repeats(texts: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFr
 
     Equal lines are one here: only the earliest of them can still be there.
     """
-    parts = build_bloom(texts.mapInArrow(_part_keys, "run long"), "run", FILTER_BLOCK_BITS)
-    keyed = stored(texts.mapInArrow(_keyed_lines(parts), "line_key long, run long, n int, is_part boolean"), "keyed_lines")
-    shared = keyed.groupBy("run").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b"), F.max("is_part").alias("part")).where("a < b and part")
-    keyed = stored(keyed.join(shared.select("run"), "run", "left_semi").distinct(), "shared_runs")
+    levels = pair_levels(texts)
+    counts = texts.mapInArrow(_key_counts(levels), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    shared = build_bloom(counts.where("n > 1"), "key", FILTER_BLOCK_BITS)
+    keyed = texts.mapInArrow(_keyed_lines(levels, shared), "line_key long, key long, n int").distinct()
+    keyed = stored(keyed, "keyed_lines")
+    alone = keyed.groupBy("key").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b")).where("a = b")
+    keyed = stored(keyed.join(alone.select("key"), "key", "left_anti"), "shared_keys")
     place = F.struct(*PLACE)
     first = lines.join(keyed.select("line_key").distinct(), "line_key", "left_semi").groupBy("line_key").agg(F.min(place).alias("place"))
     left = first.join(gone.select(place.alias("place"), F.lit(False).alias("left")).distinct(), "place", "left")
@@ -319,23 +331,16 @@ def _long_repeats(texts: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFr
 
     # Copies of one line mostly are near the earliest line with their keys. Only what is
     # left after that comparison meets all other lines.
-    keyed = stored(keyed.join(first, "line_key"), "placed_runs")
-    earliest = keyed.groupBy("run").agg(F.min(F.struct("place", "line_key")).alias("earliest"))
-    met = keyed.where("left").join(earliest, "run").where(F.col("place") > F.col("earliest.place"))
+    keyed = stored(keyed.join(first, "line_key"), "placed_keys")
+    earliest = keyed.groupBy("key").agg(F.min(F.struct("place", "line_key")).alias("earliest"))
+    met = keyed.where("left").join(earliest, "key").where(F.col("place") > F.col("earliest.place"))
     near = stored(_near_lines(met.select("line_key", F.col("earliest.line_key").alias("other")), words), "near_earliest")
-    keyed = keyed.join(near.withColumn("near", F.lit(True)), "line_key", "left").withColumn("left", F.col("left") & F.col("near").isNull())
-    keyed = stored(keyed.drop("near"), "runs_left")
-
-    # One part of the shorter line stands unchanged in the longer one.
-    edits = F.floor(F.col("n") / WORDS_PER_EDIT)
-    shorter = keyed.where("is_part")
-    longer = keyed.where("NOT is_part").select("run", *(F.col(c).alias(f"other_{c}") for c in ("line_key", "n", "place", "left")))
-    close = F.col("other_n").between(F.col("n"), F.col("n") + edits)
-    earlier = F.col("other_place") < F.col("place")
-    later = F.col("other_place") > F.col("place")
-    met = shorter.where("left").join(longer, "run").where(close & earlier).select("line_key", F.col("other_line_key").alias("other"))
-    back = shorter.join(longer.where("other_left"), "run").where(close & later).select(F.col("other_line_key").alias("line_key"), F.col("line_key").alias("other"))
-    rest = _near_lines(met.unionByName(back), words)
+    rest = keyed.where("left").join(near, "line_key", "left_anti")
+
+    other = keyed.select("key", *(F.col(c).alias(f"other_{c}") for c in ("line_key", "n", "place")))
+    close = F.abs(F.col("n") - F.col("other_n")) <= F.floor(F.least("n", "other_n") / WORDS_PER_EDIT)
+    met = rest.join(other, "key").where(close & (F.col("other_place") < F.col("place")))
+    rest = _near_lines(met.select("line_key", F.col("other_line_key").alias("other")), words)
     return first.where("left").join(near.unionByName(rest).distinct(), "line_key", "left_semi").select("place.*")
 
 
