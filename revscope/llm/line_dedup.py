@@ -222,13 +222,20 @@ def rare_pairs(lines: Lines, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return line[kept], pairs[kept]
 
 
-def _key_counts(levels: np.ndarray):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _key_lines(levels: np.ndarray):
+    """Writes each key of long lines with the least and the greatest hash of its lines."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            keys, n = np.unique(rare_pairs(_lines(batch["text"]), levels)[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([_long(keys), pa.array(n)], names=["key", "n"])
+            lines = _lines(batch["text"])
+            line, key = rare_pairs(lines, levels)
+            order = np.argsort(key)
+            key, whole = key[order], mix(lines.range_hash(lines.first, lines.last)).view(np.int64)[line[order]]
+            new = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, np.int64)
+            least, greatest = (f.reduceat(whole, new) if len(new) else whole for f in (np.minimum, np.maximum))
+            yield pa.RecordBatch.from_arrays([_long(key[new]), pa.array(least), pa.array(greatest)], names=["key", "a", "b"])
 
-    return count
+    return write
 
 
 def _keyed_lines(levels: np.ndarray, shared: BlockedBloom):
@@ -313,12 +320,9 @@ def _long_repeats(texts: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFr
     Equal lines are one here: only the earliest of them can still be there.
     """
     levels = pair_levels(texts)
-    counts = texts.mapInArrow(_key_counts(levels), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    shared = build_bloom(counts.where("n > 1"), "key", FILTER_BLOCK_BITS)
-    keyed = texts.mapInArrow(_keyed_lines(levels, shared), "line_key long, key long, n int").distinct()
-    keyed = stored(keyed, "keyed_lines")
-    alone = keyed.groupBy("key").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b")).where("a = b")
-    keyed = stored(keyed.join(alone.select("key"), "key", "left_anti"), "shared_keys")
+    keys = texts.mapInArrow(_key_lines(levels), "key long, a long, b long").groupBy("key").agg(F.min("a").alias("a"), F.max("b").alias("b"))
+    shared = build_bloom(keys.where("a < b"), "key", FILTER_BLOCK_BITS)
+    keyed = stored(texts.mapInArrow(_keyed_lines(levels, shared), "line_key long, key long, n int").distinct(), "keyed_lines")
     place = F.struct(*PLACE)
     first = lines.join(keyed.select("line_key").distinct(), "line_key", "left_semi").groupBy("line_key").agg(F.min(place).alias("place"))
     left = first.join(gone.select(place.alias("place"), F.lit(False).alias("left")).distinct(), "place", "left")
