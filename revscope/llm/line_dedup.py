@@ -43,8 +43,8 @@ MIN_NEAR_WORDS = 8
 # One edit is allowed for so many words; lines of twice as many may have several.
 WORDS_PER_EDIT = 10
 MIN_LONG_WORDS = 2 * WORDS_PER_EDIT
-# The table of how common word pairs are has 2^16 places.
-PAIR_TABLE_BITS = 16
+# The table of how common words are has 2^16 places.
+WORD_TABLE_BITS = 16
 # Blocks of the filter of shared line ends: 2^18 blocks take 8 MB.
 FILTER_BLOCK_BITS = 18
 
@@ -178,28 +178,24 @@ def _spread(length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return of, np.arange(len(of)) - np.repeat(np.cumsum(length) - length, length)
 
 
-def _long_pairs(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
-    """Line and hash of every two neighbouring words of the long lines."""
-    n = lines.last - lines.first
-    line, at = _spread(np.where(n >= MIN_LONG_WORDS, n - 1, 0))
-    start = lines.first[line] + at
-    return line, mix(lines.range_hash(start, start + 2))
+def _table_place(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - WORD_TABLE_BITS)).astype(np.int64)
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << PAIR_TABLE_BITS, np.int64)
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(1 << WORD_TABLE_BITS, np.int64)
     for batch in slices(batches):
-        _, pairs = _long_pairs(_lines(batch["text"]))
-        total += np.bincount((pairs >> np.uint64(64 - PAIR_TABLE_BITS)).astype(np.int64), minlength=len(total))
+        words = pieces(column_bytes(batch["text"]), SPACED).hashes
+        total += np.bincount(_table_place(words), minlength=len(total))
     found = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["place", "n"])
 
 
-def pair_levels(texts: DataFrame) -> np.ndarray:
-    """About how common word pairs are: a table of fixed size, by the first bits of their hashes."""
-    counts = texts.mapInArrow(_pair_counts, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    levels = np.zeros(1 << PAIR_TABLE_BITS, np.uint64)
-    levels[counts["place"].to_numpy()] = np.log2(counts["n"].to_numpy() + 1).astype(np.uint64)
+def word_levels(texts: DataFrame) -> np.ndarray:
+    """About how common words are, as logarithms: a table of fixed size, by the first bits of their hashes."""
+    counts = texts.mapInArrow(_word_counts, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    levels = np.zeros(1 << WORD_TABLE_BITS, np.uint64)
+    levels[counts["place"].to_numpy()] = (2 * np.log2(counts["n"].to_numpy() + 1)).astype(np.uint64)
     return levels
 
 
@@ -209,8 +205,13 @@ def rare_pairs(lines: Lines, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray
     An edit breaks two pairs at most. Of all pairs in one order, rare ones first, near
     lines so have one in common among the first 2 * edits + 1 of either.
     """
-    line, pairs = _long_pairs(lines)
-    order = (levels[(pairs >> np.uint64(64 - PAIR_TABLE_BITS)).astype(np.int64)] << np.uint64(58)) | (pairs >> np.uint64(6))
+    n = lines.last - lines.first
+    line, at = _spread(np.where(n >= MIN_LONG_WORDS, n - 1, 0))
+    start = lines.first[line] + at
+    pairs = mix(lines.range_hash(start, start + 2))
+    word = np.arange(len(lines.total) - 1)
+    level = levels[_table_place(lines.range_hash(word, word + 1))]
+    order = ((level[start] + level[start + 1]) << np.uint64(56)) | (pairs >> np.uint64(8))
     by_order = np.argsort(order)
     by_line = by_order[np.argsort(line[by_order], kind="stable")]
     line, pairs = line[by_line], pairs[by_line]
@@ -276,10 +277,10 @@ def within_edits(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
     """Whether at most so many words replaced, added or removed make ``a`` to ``b``."""
     if abs(len(a) - len(b)) > edits:
         return False
+    a, b = a.tolist(), b.tolist()
     # Words of one that the other lacks need an edit each.
-    if max(len(a) - np.isin(a, b).sum(), len(b) - np.isin(b, a).sum()) > edits:
+    if len(set(a).difference(b)) > edits or len(set(b).difference(a)) > edits:
         return False
-    a, b = a.tolist(), b.tolist()
     # For each shift of b against a, how far into a one gets with the edits so far.
     reached = {0: 0}
     for used in range(edits + 1):
@@ -319,7 +320,7 @@ def _long_repeats(texts: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFr
 
     Equal lines are one here: only the earliest of them can still be there.
     """
-    levels = pair_levels(texts)
+    levels = word_levels(texts)
     keys = texts.mapInArrow(_key_lines(levels), "key long, a long, b long").groupBy("key").agg(F.min("a").alias("a"), F.max("b").alias("b"))
     shared = build_bloom(keys.where("a < b"), "key", FILTER_BLOCK_BITS)
     keyed = stored(texts.mapInArrow(_keyed_lines(levels, shared), "line_key long, key long, n int").distinct(), "keyed_lines")
