@@ -29,7 +29,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -211,10 +211,9 @@ def rare_pairs(lines: Lines, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray
     pairs = mix(lines.range_hash(start, start + 2))
     word = np.arange(len(lines.total) - 1)
     level = levels[_table_place(lines.range_hash(word, word + 1))]
-    order = ((level[start] + level[start + 1]) << np.uint64(56)) | (pairs >> np.uint64(8))
-    by_order = np.argsort(order)
-    by_line = by_order[np.argsort(line[by_order], kind="stable")]
-    line, pairs = line[by_line], pairs[by_line]
+    order = (line.astype(np.uint64) << np.uint64(40)) | ((level[start] + level[start + 1]) << np.uint64(32)) | (pairs >> np.uint64(32))
+    in_order = np.argsort(order)
+    line, pairs = line[in_order], pairs[in_order]
     new = np.r_[True, (np.diff(line) != 0) | (np.diff(pairs) != 0)] if len(line) else np.zeros(0, bool)
     line, pairs = line[new], pairs[new]
     n = np.bincount(line, minlength=len(lines.first))
@@ -239,6 +238,15 @@ def _key_lines(levels: np.ndarray):
     return write
 
 
+def _word_bits(lines: Lines) -> np.ndarray:
+    """128 bits per line, of which each word sets one."""
+    word = np.arange(len(lines.total) - 1)
+    place = (lines.range_hash(word, word + 1) >> np.uint64(20)) & np.uint64(127)
+    bits = np.zeros((2, len(word)), np.uint64)
+    bits[(place >> np.uint64(6)).astype(np.int64), word] = np.uint64(1) << (place & np.uint64(63))
+    return np.bitwise_or.reduceat(bits, lines.first, axis=1) if len(word) else np.zeros((2, 0), np.uint64)
+
+
 def _keyed_lines(levels: np.ndarray, shared: BlockedBloom):
     """Writes the keys of long lines that ``shared`` knows."""
 
@@ -249,8 +257,9 @@ def _keyed_lines(levels: np.ndarray, shared: BlockedBloom):
             known = shared.contains(key)
             line, key = line[known], key[known]
             whole = mix(lines.range_hash(lines.first, lines.last))
-            columns = [_long(whole[line]), _long(key), pa.array((lines.last - lines.first)[line], pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, names=["line_key", "key", "n"])
+            n = pa.array((lines.last - lines.first)[line], pa.int32())
+            columns = [_long(whole[line]), _long(key), n, *(_long(bits[line]) for bits in _word_bits(lines))]
+            yield pa.RecordBatch.from_arrays(columns, names=["line_key", "key", "n", "bits", "more_bits"])
 
     return write
 
@@ -308,10 +317,20 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["line_key"].filter(pa.array(near, pa.bool_()))], names=["line_key"])
 
 
+def _may_be_near() -> Column:
+    """What can be told without the words: lengths, and words that only one line has."""
+    edits = F.floor(F.least("n", "other_n") / WORDS_PER_EDIT)
+    own, others = (
+        F.bit_count(F.expr(f"{a}bits & ~{b}bits")) + F.bit_count(F.expr(f"{a}more_bits & ~{b}more_bits")) for a, b in (("", "other_"), ("other_", ""))
+    )
+    return (F.abs(F.col("n") - F.col("other_n")) <= edits) & (own <= edits) & (others <= edits)
+
+
 def _near_lines(pairs: DataFrame, words: DataFrame) -> DataFrame:
     """The lines of ``pairs`` that are near the other line of a pair."""
-    other = words.select(F.col("line_key").alias("other"), F.col("words").alias("other_words"))
-    compared = pairs.distinct().join(words, "line_key").join(other, "other")
+    pairs = stored(pairs.where(_may_be_near()).select("line_key", "other_line_key").distinct(), "line_pairs")
+    other = words.select(F.col("line_key").alias("other_line_key"), F.col("words").alias("other_words"))
+    compared = pairs.join(words, "line_key").join(other, "other_line_key")
     return compared.select("line_key", "words", "other_words").mapInArrow(_near, "line_key long").distinct()
 
 
@@ -323,7 +342,7 @@ def _long_repeats(texts: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFr
     levels = word_levels(texts)
     keys = texts.mapInArrow(_key_lines(levels), "key long, a long, b long").groupBy("key").agg(F.min("a").alias("a"), F.max("b").alias("b"))
     shared = build_bloom(keys.where("a < b"), "key", FILTER_BLOCK_BITS)
-    keyed = stored(texts.mapInArrow(_keyed_lines(levels, shared), "line_key long, key long, n int").distinct(), "keyed_lines")
+    keyed = stored(texts.mapInArrow(_keyed_lines(levels, shared), "line_key long, key long, n int, bits long, more_bits long").distinct(), "keyed_lines")
     place = F.struct(*PLACE)
     first = lines.join(keyed.select("line_key").distinct(), "line_key", "left_semi").groupBy("line_key").agg(F.min(place).alias("place"))
     left = first.join(gone.select(place.alias("place"), F.lit(False).alias("left")).distinct(), "place", "left")
@@ -337,15 +356,14 @@ def _long_repeats(texts: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFr
     # Copies of one line mostly are near the earliest line with their keys. Only what is
     # left after that comparison meets all other lines.
     keyed = stored(keyed.join(first, "line_key"), "placed_keys")
-    earliest = keyed.groupBy("key").agg(F.min(F.struct("place", "line_key")).alias("earliest"))
-    met = keyed.where("left").join(earliest, "key").where(F.col("place") > F.col("earliest.place"))
-    near = stored(_near_lines(met.select("line_key", F.col("earliest.line_key").alias("other")), words), "near_earliest")
+    others = ("place", "line_key", "n", "bits", "more_bits")
+    earliest = keyed.groupBy("key").agg(F.min(F.struct(*others)).alias("earliest"))
+    earliest = earliest.select("key", *(F.col(f"earliest.{c}").alias(f"other_{c}") for c in others))
+    earlier = F.col("other_place") < F.col("place")
+    near = stored(_near_lines(keyed.where("left").join(earliest, "key").where(earlier), words), "near_earliest")
     rest = keyed.where("left").join(near, "line_key", "left_anti")
-
-    other = keyed.select("key", *(F.col(c).alias(f"other_{c}") for c in ("line_key", "n", "place")))
-    close = F.abs(F.col("n") - F.col("other_n")) <= F.floor(F.least("n", "other_n") / WORDS_PER_EDIT)
-    met = rest.join(other, "key").where(close & (F.col("other_place") < F.col("place")))
-    rest = _near_lines(met.select("line_key", F.col("other_line_key").alias("other")), words)
+    other = keyed.select("key", *(F.col(c).alias(f"other_{c}") for c in others))
+    rest = _near_lines(rest.join(other, "key").where(earlier & _may_be_near()), words)
     return first.where("left").join(near.unionByName(rest).distinct(), "line_key", "left_semi").select("place.*")
 
 
