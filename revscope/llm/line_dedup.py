@@ -437,19 +437,27 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         .groupBy(F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_key"))
         .agg(F.collect_set("line_no").alias("dropped_lines"))
     )
-    joined = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", key.alias("joined_key")).join(
+    gone = stored(gone, "dropped_lines")
+    # Only documents that may lose a line are shuffled.
+    losing = build_bloom(gone.select(F.xxhash64("dropped_id", "dropped_key").alias("key")), "key")
+    may_lose = F.pandas_udf(lambda keys: pd.Series(losing.contains(keys.to_numpy())), T.BooleanType())
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", key.alias("joined_key"))
+    rows = rows.withColumn("may_lose", may_lose(F.xxhash64("doc_id", "joined_key")))
+    joined = rows.where("may_lose").join(
         gone, F.col("doc_id").eqNullSafe(F.col("dropped_id")) & (F.col("joined_key") == F.col("dropped_key")), "left"
     )
     lost = F.col("dropped_lines").isNotNull()
     cut = F.when(lost, _without_lines(F.when(lost, F.col("row.text")), F.col("dropped_lines"))).otherwise(F.col("row.text"))
     kept = [cut.alias("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
-    return joined.select(*kept, F.coalesce(F.size("dropped_lines"), F.lit(0)).cast("long").alias("n_dropped_lines"))
+    changed = joined.select(*kept, F.coalesce(F.size("dropped_lines"), F.lit(0)).cast("long").alias("n_dropped_lines"))
+    return changed.unionByName(rows.where("NOT may_lose").select("row.*", F.lit(0).cast("long").alias("n_dropped_lines")))
 
 
 def documents_without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines and without documents that had no other."""
-    cut = drop_repeated_lines(docs)
-    return cut.where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(r"[^ \t-\r]")).select(*docs.columns)
+    packed = docs.select("doc_id", "text", F.struct("doc_id", *(c for c in docs.columns if c not in ("doc_id", "text"))).alias("row"))
+    cut = drop_repeated_lines(packed).where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
+    return cut.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns))
 
 
 def line_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
