@@ -3,6 +3,8 @@
     python -m revscope list
     python -m revscope run reviewer_summary /data/shop /out/reviewer_summary
     python -m revscope run quality_report /data/shop /out/report --format json
+    python -m revscope quality-report-csv /data/reviews.csv /data/products.csv /out/report
+    python -m revscope reviewer-summary-csv /data/reviews.csv /out/summary
 
 Results are written with Spark (Parquet by default, or JSON lines or CSV);
 the session comes from ``SparkSession.builder``, so cluster settings are taken
@@ -54,6 +56,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "clean_review_table": curated.clean_review_table_job,
     "catalogue_refresh": curated.catalogue_refresh_job,
     "csv_header_problems": exports.csv_header_problems_job,
+    "csv_column_types": exports.csv_column_types_job,
+    "linked_subset": extracts.linked_subset_job,
+    "dangling_key_estimates": approximate.dangling_key_estimates_job,
     "adjusted_product_ratings": opinions.adjusted_product_ratings_job,
     "low_rating_words": opinions.low_rating_words_job,
     "review_subset_by_reviewer": extracts.review_subset_by_reviewer_job,
@@ -78,11 +83,24 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("out")
     run.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
+    files = sub.add_parser("quality-report-csv", help="write the quality report of CSV files as JSON")
+    files.add_argument("reviews")
+    files.add_argument("products")
+    files.add_argument("out")
+    files = sub.add_parser("reviewer-summary-csv", help="write the reviewer summary of CSV files as JSON")
+    files.add_argument("reviews")
+    files.add_argument("out")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
-    spark = SparkSession.builder.appName(f"revscope-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"revscope-{getattr(args, 'job', args.command)}").getOrCreate()
+    if args.command == "quality-report-csv":
+        report.run_quality_report_csv(spark, args.reviews, args.products, args.out)
+        return 0
+    if args.command == "reviewer-summary-csv":
+        report.run_reviewer_summary_csv(spark, args.reviews, args.out)
+        return 0
     result = JOBS[args.job](spark, args.tables_dir)
     if args.format == "csv":
         write_csv(result, args.out)

@@ -46,15 +46,35 @@ def vote_pair(c: str | Column = "helpful") -> tuple[Column, Column]:
     return F.get(votes, 0), F.get(votes, 1)
 
 
-def _json_text(c: Column, closing: str) -> Column:
-    """Literal text for the JSON reader; null unless it ends with ``closing``.
+def _listed(item: str) -> str:
+    return rf"\[\s*+(?:{item}\s*+(?:,\s*+{item}\s*+)*+)?+\]"
 
-    The reader ignores what follows the value, and spells ``\\xe9`` as ``\\u00e9``.
+
+# One whole list or dict: strings, plain values, and lists of them up to two deep.
+_STRING = r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
+_ITEM = rf"(?:{_STRING}|[-+.\w]++)"
+_VALUE = rf"(?:{_ITEM}|{_listed(rf'(?:{_ITEM}|{_listed(_ITEM)})')})"
+_PAIR_OF = rf"{_STRING}\s*+:\s*+{_VALUE}\s*+"
+_LIST = rf"(?s)^\s*+{_listed(_VALUE)}\s*+\z"
+_DICT = rf"(?s)^\s*+\{{\s*+(?:{_PAIR_OF}(?:,\s*+{_PAIR_OF})*+)?+\}}\s*+\z"
+
+
+def _json_text(c: Column, whole: str) -> Column:
+    """Literal text for the JSON reader; null unless all of it matches ``whole``.
+
+    The reader itself ignores what follows the value. It spells ``\\xe9`` as ``\\u00e9``.
     """
     spelled = F.when(
         F.contains(c, F.lit("\\x")), F.regexp_replace(c, r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
     ).otherwise(c)
-    return F.when(F.rtrim(c, F.lit(" \t\r\n")).endswith(closing), spelled)
+    return F.when(F.regexp_like(c, F.lit(whole)), spelled)
+
+
+def _last_of_equal_keys(m: Column) -> Column:
+    """The map with one entry per key: the last, as in a Python dict."""
+    keys = F.map_keys(m)
+    last = F.filter(F.map_entries(m), lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), m).when(m.isNotNull(), F.map_from_entries(last))
 
 
 def super_category(c: str | Column = "categories") -> Column:
@@ -64,7 +84,7 @@ def super_category(c: str | Column = "categories") -> Column:
     undecodable text, ``[]``, ``[[]]`` and the empty name give null. Names are
     kept exactly as written.
     """
-    c = _json_text(col(c), "]")
+    c = _json_text(col(c), _LIST)
     nested = F.from_json(c, "array<array<string>>")
     flat = F.from_json(c, "array<string>")
     name = F.when(F.regexp_like(c, F.lit(r"^\s*\[\s*\[")), F.get(F.get(nested, 0), 0)).when(
@@ -75,9 +95,9 @@ def super_category(c: str | Column = "categories") -> Column:
 
 def related_map(c: str | Column = "related") -> Column:
     """``related`` decoded to ``map<string, array<string>>``; null if malformed."""
-    return F.from_json(_json_text(col(c), "}"), "map<string,array<string>>")
+    return _last_of_equal_keys(F.from_json(_json_text(col(c), _DICT), "map<string,array<string>>"))
 
 
 def sales_rank_map(c: str | Column = "salesRank") -> Column:
     """``salesRank`` decoded to ``map<string, bigint>``; null if malformed."""
-    return F.from_json(_json_text(col(c), "}"), "map<string,bigint>")
+    return _last_of_equal_keys(F.from_json(_json_text(col(c), _DICT), "map<string,bigint>"))

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from revscope.session import cut_lineage
@@ -193,6 +195,28 @@ def missing_counts(
     )
 
 
+def refresh_missing_profile(spark: SparkSession, table_path: str, schema: T.StructType, profile_path: str) -> DataFrame:
+    """Missing cells per column and file of a Parquet table, kept from run to run.
+
+    The profile at ``profile_path`` has a row per file and column (source_file,
+    column_name, position, rows, missing). Only files that it lacks are read and
+    added; files are taken as never rewritten. Sums over the files are the table's
+    own counts.
+    """
+    files = spark.read.schema(schema).parquet(table_path).inputFiles()
+    try:
+        done = {r.source_file for r in spark.read.parquet(profile_path).select("source_file").distinct().collect()}
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        done = set()
+    if not done or set(files) - done:
+        fresh = spark.read.schema(schema).parquet(*sorted(set(files) - done)) if files else spark.createDataFrame([], schema)
+        counts = missing_counts(fresh.withColumn("source_file", F.input_file_name()), schema.names, by=["source_file"])
+        counts.write.mode("append").parquet(profile_path)
+    return spark.read.parquet(profile_path)
+
+
 def missing_percent(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Percentage of missing cells per column: 100 * missing / rows.
 

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from revscope.functions.columns import epoch_day, nan_to_null, row_fingerprint
 from revscope.functions.literals import related_map, sales_rank_map, super_category
 from revscope.operators.integrity import dangling_keys
-from revscope.operators.profiling import column_statistics, missing_counts, missing_percent, pearson_from_moments
+from revscope.operators.profiling import column_statistics, missing_percent, pearson_from_moments, refresh_missing_profile
 from revscope.operators.ranking import row_positions
 from revscope.plans import duckdb_sql as S
-from revscope.sources.schemas import PRODUCT_COLUMNS, REVIEW_COLUMNS
-from revscope.sources.tables import read_products, read_reviews
+from revscope.session import scratch_path
+from revscope.sources.schemas import PRODUCT_COLUMNS, REVIEW_COLUMNS, REVIEWS_SCHEMA
+from revscope.sources.tables import read_products, read_reviews, table_path
 
 
 # --------------------------------------------------------------------------
@@ -578,11 +579,10 @@ def product_super_categories_job(spark: SparkSession, tables_dir: str) -> DataFr
     return product_super_categories(read_products(spark, tables_dir))
 
 
-def missing_counts_by_partition_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Missing cells per review column in each input partition (a per-task view)."""
-    reviews = read_reviews(spark, tables_dir)
-    counts = missing_counts(reviews, REVIEW_COLUMNS, by=[F.spark_partition_id().alias("partition")])
-    return counts.select("partition", "column_name", "rows", "missing")
+def missing_counts_by_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing cells per review column in each file of the reviews table."""
+    profile = refresh_missing_profile(spark, table_path(tables_dir, "user_reviews"), REVIEWS_SCHEMA, scratch_path(spark, "missing-profile"))
+    return profile.select("source_file", "column_name", "rows", "missing")
 
 
 # --------------------------------------------------------------------------

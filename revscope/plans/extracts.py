@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revscope.operators.subsets import hash_subset, head_rows
+from revscope.operators.subsets import hash_subset, head_rows, md5_bucket
 from revscope.plans import duckdb_sql as S
-from revscope.session import cut_lineage, scratch_path
+from revscope.plans.catalogue import related_edges
+from revscope.session import cut_lineage, scratch_path, written
 from revscope.sources.csv_io import read_csv, write_csv
-from revscope.sources.schemas import REVIEWS_SCHEMA
-from revscope.sources.tables import read_reviews
+from revscope.sources.schemas import PRODUCT_COLUMNS, REVIEW_COLUMNS, REVIEWS_SCHEMA
+from revscope.sources.tables import read_products, read_reviews
 
 
 def review_subset(reviews: DataFrame, buckets: int = 5000, index: int = 0) -> DataFrame:
@@ -28,6 +29,26 @@ def review_head(reviews: DataFrame, n: int = 100) -> DataFrame:
     return head_rows(ids, [F.col("reviewerID").asc_nulls_last()], n)
 
 
+def linked_subset(reviews: DataFrame, products: DataFrame, buckets: int = 5000) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A small part of both tables in which no reference is cut off.
+
+    Chosen are the reviewers of the lowest MD5 bucket that has any. Returned are all
+    their reviews, the catalogue rows of the products reviewed and of those that these
+    refer to, and the ids of both kinds with their numbers of reviews and of
+    catalogue rows. An id without catalogue rows is missing from the whole catalogue.
+    """
+    known = reviews.where("reviewerID IS NOT NULL").withColumn("bucket", md5_bucket("reviewerID", buckets))
+    lowest = known.agg(F.min("bucket").alias("bucket"))
+    kept = written(known.join(F.broadcast(lowest), "bucket").drop("bucket"), "linked-reviews")
+    reviewed = kept.where("asin IS NOT NULL").groupBy("asin").agg(F.count("*").alias("reviews"))
+    referred = related_edges(products.join(reviewed, "asin", "left_semi")).select(F.col("related_asin").alias("asin"))
+    ids = reviewed.unionByName(referred.where("asin IS NOT NULL").distinct().withColumn("reviews", F.lit(0)))
+    ids = ids.groupBy("asin").agg(F.sum("reviews").alias("reviews"))
+    rows = written(products.join(ids, "asin", "left_semi"), "linked-products")
+    found = rows.groupBy("asin").agg(F.count("*").alias("catalogue_rows"))
+    return kept, rows, ids.join(found, "asin", "left").fillna(0, ["catalogue_rows"])
+
+
 def write_review_subset(spark: SparkSession, tables_dir: str, out_path: str,
                         buckets: int = 5000, index: int = 0) -> None:
     """Write the reviewer subset as one CSV file with a header."""
@@ -57,6 +78,14 @@ def review_subset_by_reviewer_job(spark: SparkSession, tables_dir: str) -> DataF
     return subset
 
 
+def linked_subset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ids of the linked subset; its reviews and products are written with all their columns."""
+    reviews, products, ids = linked_subset(read_reviews(spark, tables_dir), read_products(spark, tables_dir))
+    reviews.select(*REVIEW_COLUMNS).write.parquet(scratch_path(spark, "trial-reviews"))
+    products.select(*PRODUCT_COLUMNS).write.parquet(scratch_path(spark, "trial-products"))
+    return ids
+
+
 def review_head_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 100 reviewer ids in code point order, nulls last, also written as CSV."""
     head = cut_lineage(review_head(read_reviews(spark, tables_dir)))

@@ -25,8 +25,9 @@ from revscope.operators.integrity import any_rows_flag
 from revscope.operators.profiling import missing_percent
 from revscope.plans import catalogue
 from revscope.plans.reviewers import MEASURES, reviewer_summary
-from revscope.session import cut_lineage, ensure_checkpoint_dir, scratch_path
-from revscope.sources.schemas import PRODUCT_COLUMNS, REVIEW_COLUMNS
+from revscope.session import cut_lineage, ensure_checkpoint_dir, scratch_path, written
+from revscope.sources.csv_files import read_csv_records
+from revscope.sources.schemas import PRODUCT_COLUMNS, PRODUCTS_SCHEMA, REVIEW_COLUMNS, REVIEWS_SCHEMA
 from revscope.sources.tables import read_products, read_reviews
 
 PRICE_STATISTICS = ["mean", "std", "min", "max", "median"]
@@ -186,9 +187,13 @@ def write_document(document: DataFrame, path: str) -> None:
 
 def _timed_report(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The seven answers, stored, and their document; runtime times the answers."""
-    ensure_checkpoint_dir(spark)
     start = time.perf_counter()
-    report = cut_lineage(quality_report(read_reviews(spark, tables_dir), read_products(spark, tables_dir)))
+    return _reported(read_reviews(spark, tables_dir), read_products(spark, tables_dir), start)
+
+
+def _reported(reviews: DataFrame, products: DataFrame, start: float) -> tuple[DataFrame, DataFrame]:
+    ensure_checkpoint_dir(reviews.sparkSession)
+    report = cut_lineage(quality_report(reviews, products))
     return report, report_document(report, time.perf_counter() - start)
 
 
@@ -233,6 +238,26 @@ def run_reviewer_summary(spark: SparkSession, tables_dir: str, out_path: str) ->
     write_document(summary_document(reviewer_summary(read_reviews(spark, tables_dir))), out_path)
 
 
+def run_quality_report_csv(spark: SparkSession, reviews_path: str, products_path: str, out_path: str) -> DataFrame:
+    """The quality report straight from CSV files, written as one JSON file; returns the answers.
+
+    Paths are files, folders or patterns. Each file is parsed once, by many tasks.
+    """
+    start = time.perf_counter()
+    reviews = written(read_csv_records(spark, reviews_path, REVIEWS_SCHEMA), "csv-reviews")
+    products = written(read_csv_records(spark, products_path, PRODUCTS_SCHEMA), "csv-products")
+    report, document = _reported(reviews, products, start)
+    write_document(document, out_path)
+    return report
+
+
+def run_reviewer_summary_csv(spark: SparkSession, reviews_path: str, out_path: str) -> DataFrame:
+    """The reviewer summary straight from CSV files, written as one JSON file; returns its rows."""
+    summary = cut_lineage(reviewer_summary(read_csv_records(spark, reviews_path, REVIEWS_SCHEMA)))
+    write_document(summary_document(summary), out_path)
+    return summary
+
+
 # --------------------------------------------------------------------------
 # Reference SQL for DuckDB over the same tables
 # --------------------------------------------------------------------------

@@ -72,7 +72,7 @@ def reviewer_profiles(reviews: DataFrame, year_rule: str = "epoch_365") -> DataF
 def reviewer_measures_aligned(reviews: DataFrame) -> DataFrame:
     """Each measure computed on its own, then lined up by reviewer id.
 
-    The five results are joined with full outer joins, so a reviewer present
+    The five results are put together by one grouping, so a reviewer present
     in any of them appears once and a measure missing for it is null. This is
     the slower, five-aggregation form of :func:`reviewer_profiles` and returns
     the same rows; it exists to combine measures computed by separate jobs.
@@ -94,8 +94,14 @@ def reviewer_measures_aligned(reviews: DataFrame) -> DataFrame:
 
 
 def align_by_key(frames: list[DataFrame], key: str) -> DataFrame:
-    """Put separately computed per-key results side by side (full outer joins)."""
-    return reduce(lambda a, b: a.join(b, key, "full_outer"), frames)
+    """Put separately computed per-key results side by side.
+
+    Each frame has at most one row per key and columns of its own. Their rows are
+    stacked and grouped once, however many frames there are; a key that
+    a frame lacks has nulls in that frame's columns.
+    """
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return stacked.groupBy(key).agg(*(F.first(c, ignorenulls=True).alias(c) for c in stacked.columns if c != key))
 
 
 def reviewer_summary(reviews: DataFrame, exact: bool = True) -> DataFrame:
