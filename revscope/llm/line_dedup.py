@@ -239,12 +239,10 @@ def _key_lines(levels: np.ndarray):
 
 
 def _word_bits(lines: Lines) -> np.ndarray:
-    """128 bits per line, of which each word sets one."""
+    """64 bits per line, of which each word sets one."""
     word = np.arange(len(lines.total) - 1)
-    place = (lines.range_hash(word, word + 1) >> np.uint64(20)) & np.uint64(127)
-    bits = np.zeros((2, len(word)), np.uint64)
-    bits[(place >> np.uint64(6)).astype(np.int64), word] = np.uint64(1) << (place & np.uint64(63))
-    return np.bitwise_or.reduceat(bits, lines.first, axis=1) if len(word) else np.zeros((2, 0), np.uint64)
+    bits = np.uint64(1) << ((lines.range_hash(word, word + 1) >> np.uint64(20)) & np.uint64(63))
+    return np.bitwise_or.reduceat(bits, lines.first) if len(word) else np.zeros(0, np.uint64)
 
 
 def _keyed_lines(levels: np.ndarray, shared: BlockedBloom):
@@ -258,8 +256,8 @@ def _keyed_lines(levels: np.ndarray, shared: BlockedBloom):
             line, key = line[known], key[known]
             whole = mix(lines.range_hash(lines.first, lines.last))
             n = pa.array((lines.last - lines.first)[line], pa.int32())
-            columns = [_long(whole[line]), _long(key), n, *(_long(bits[line]) for bits in _word_bits(lines))]
-            yield pa.RecordBatch.from_arrays(columns, names=["line_key", "key", "n", "bits", "more_bits"])
+            columns = [_long(whole[line]), _long(key), n, _long(_word_bits(lines)[line])]
+            yield pa.RecordBatch.from_arrays(columns, names=["line_key", "key", "n", "bits"])
 
     return write
 
@@ -320,9 +318,7 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _may_be_near() -> Column:
     """What can be told without the words: lengths, and words that only one line has."""
     edits = F.floor(F.least("n", "other_n") / WORDS_PER_EDIT)
-    own, others = (
-        F.bit_count(F.expr(f"{a}bits & ~{b}bits")) + F.bit_count(F.expr(f"{a}more_bits & ~{b}more_bits")) for a, b in (("", "other_"), ("other_", ""))
-    )
+    own, others = (F.bit_count(F.expr(bits)) for bits in ("bits & ~other_bits", "other_bits & ~bits"))
     return (F.abs(F.col("n") - F.col("other_n")) <= edits) & (own <= edits) & (others <= edits)
 
 
@@ -342,7 +338,7 @@ def _long_repeats(texts: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFr
     levels = word_levels(texts)
     keys = texts.mapInArrow(_key_lines(levels), "key long, a long, b long").groupBy("key").agg(F.min("a").alias("a"), F.max("b").alias("b"))
     shared = build_bloom(keys.where("a < b"), "key", FILTER_BLOCK_BITS)
-    keyed = stored(texts.mapInArrow(_keyed_lines(levels, shared), "line_key long, key long, n int, bits long, more_bits long").distinct(), "keyed_lines")
+    keyed = stored(texts.mapInArrow(_keyed_lines(levels, shared), "line_key long, key long, n int, bits long").distinct(), "keyed_lines")
     place = F.struct(*PLACE)
     first = lines.join(keyed.select("line_key").distinct(), "line_key", "left_semi").groupBy("line_key").agg(F.min(place).alias("place"))
     left = first.join(gone.select(place.alias("place"), F.lit(False).alias("left")).distinct(), "place", "left")
@@ -356,7 +352,7 @@ def _long_repeats(texts: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFr
     # Copies of one line mostly are near the earliest line with their keys. Only what is
     # left after that comparison meets all other lines.
     keyed = stored(keyed.join(first, "line_key"), "placed_keys")
-    others = ("place", "line_key", "n", "bits", "more_bits")
+    others = ("place", "line_key", "n", "bits")
     earliest = keyed.groupBy("key").agg(F.min(F.struct(*others)).alias("earliest"))
     earliest = earliest.select("key", *(F.col(f"earliest.{c}").alias(f"other_{c}") for c in others))
     earlier = F.col("other_place") < F.col("place")
