@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revscope.llm.storage import shuffles_removed
+
 # 2^16 blocks of 32 bytes: 2 MB, under 1 % false hits up to 1.4 million keys.
 BLOCK_BITS = 16
 
@@ -41,7 +43,8 @@ def build_bloom(keys: DataFrame, column: str, block_bits: int = BLOCK_BITS) -> B
     """
     block = F.expr(f"shiftrightunsigned(`{column}`, 24) & {(1 << block_bits) - 1}L")
     bits = [F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(`{column}`, {6 * i}) & 63 as int))")) for i in range(4)]
-    rows = keys.where(F.col(column).isNotNull()).groupBy(block.alias("block")).agg(*bits).toArrow()
+    with shuffles_removed(keys.sparkSession):
+        rows = keys.where(F.col(column).isNotNull()).groupBy(block.alias("block")).agg(*bits).toArrow()
     words = np.zeros((1 << block_bits, 4), np.int64)
     at = rows.column(0).to_numpy()
     for i in range(4):

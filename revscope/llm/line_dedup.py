@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revscope.llm.bloom import BlockedBloom, build_bloom
-from revscope.llm.storage import stored, table
+from revscope.llm.storage import shuffles_removed, stored, table
 from revscope.llm.text import LINES, SPACED, column_bytes, mix, pieces, powers, slices
 
 # Shorter lines only count as repeated if they are equal: in a few words, one
@@ -193,7 +193,8 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def word_levels(texts: DataFrame) -> np.ndarray:
     """About how common words are, as logarithms: a table of fixed size, by the first bits of their hashes."""
-    counts = texts.mapInArrow(_word_counts, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    with shuffles_removed(texts.sparkSession):
+        counts = texts.mapInArrow(_word_counts, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     levels = np.zeros(1 << WORD_TABLE_BITS, np.uint64)
     levels[counts["place"].to_numpy()] = (2 * np.log2(counts["n"].to_numpy() + 1)).astype(np.uint64)
     return levels
