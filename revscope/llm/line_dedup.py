@@ -286,9 +286,6 @@ def within_edits(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
     if abs(len(a) - len(b)) > edits:
         return False
     a, b = a.tolist(), b.tolist()
-    # Words of one that the other lacks need an edit each.
-    if len(set(a).difference(b)) > edits or len(set(b).difference(a)) > edits:
-        return False
     # For each shift of b against a, how far into a one gets with the edits so far.
     reached = {0: 0}
     for used in range(edits + 1):
@@ -307,13 +304,35 @@ def within_edits(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
     return False
 
 
+def words_apart(words: pa.Array, others: pa.Array) -> np.ndarray:
+    """For each pair of lines, how many different words one has and the other lacks.
+
+    Of the two numbers, the greater. Each such word needs an edit of its own.
+    """
+    sides = []
+    for side, column in enumerate((words, others)):
+        n = pa.compute.binary_length(column).to_numpy() // 4
+        hashes = np.frombuffer(b"".join(column.to_pylist()), np.uint32).astype(np.uint64)
+        pair = np.repeat(np.arange(len(column), dtype=np.uint64), n)
+        sides.append((pair << np.uint64(33)) | (hashes << np.uint64(1)) | np.uint64(side))
+    found = np.sort(np.concatenate(sides))
+    found = found[np.flatnonzero(np.diff(found, prepend=~found[:1]))]
+    same = found[1:] >> np.uint64(1) == found[:-1] >> np.uint64(1)
+    alone = found[~(np.r_[same, False] | np.r_[False, same])[: len(found)]]
+    pair_side = 2 * (alone >> np.uint64(33)) + (alone & np.uint64(1))
+    return np.bincount(pair_side.astype(np.int64), minlength=2 * len(words)).reshape(-1, 2).max(axis=1)
+
+
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        near = []
-        for pair in zip(batch["words"], batch["other_words"], strict=True):
-            a, b = (np.frombuffer(words.as_buffer(), np.uint32) for words in pair)
-            near.append(within_edits(a, b, min(len(a), len(b)) // WORDS_PER_EDIT))
-        yield pa.RecordBatch.from_arrays([batch["line_key"].filter(pa.array(near, pa.bool_()))], names=["line_key"])
+    for batch in slices(batches, "words"):
+        words, others = batch["words"], batch["other_words"]
+        shorter = pa.compute.min_element_wise(pa.compute.binary_length(words), pa.compute.binary_length(others)).to_numpy() // 4
+        edits = shorter // WORDS_PER_EDIT
+        near = words_apart(words, others) <= edits
+        for i in np.flatnonzero(near):
+            a, b = (np.frombuffer(column[i].as_buffer(), np.uint32) for column in (words, others))
+            near[i] = within_edits(a, b, edits[i])
+        yield pa.RecordBatch.from_arrays([batch["line_key"].filter(pa.array(near))], names=["line_key"])
 
 
 def _may_be_near() -> Column:
