@@ -1,5 +1,4 @@
 """Incremental jobs over review files as they arrive.
 
 * ``incremental`` -- reviewer profiles and daily counts from a review stream.
-* ``sink``        -- an idempotent, versioned Parquet sink for ``foreachBatch``.
 """

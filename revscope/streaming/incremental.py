@@ -1,65 +1,27 @@
-"""Incremental reviewer profiles and daily review counts over a review stream.
-
-Reviews are read as a stream of appended files with the declared schema. Each
-micro-batch is folded into committed snapshot tables through
-:class:`~revscope.streaming.sink.VersionedSink`, so a restart resumes from
-Spark's checkpoint and a replayed batch is never counted twice. Late rows --
-old review days arriving after newer ones -- need no watermark: every row
-updates its own reviewer or day, whenever it comes.
-
-Profiles keep additive partial aggregates per reviewer (rows with a product,
-rating sum, rated rows, first year, vote sums). A batch appends only the
-partials of the reviewers it touched; snapshots compact the log every few
-batches, and reading merges the newest snapshot with the increments after it.
-
-Daily counts are additive too, except distinct reviewers per day. For those,
-the (day, reviewer) pairs seen so far are kept as an append-only table
-partitioned by month; a batch anti-joins its pairs against the months it
-touches only, and adds the genuinely new pairs to each day's count.
+"""Reviewer profiles and daily review counts that follow a stream of reviews.
+
+Both are streaming aggregations whose running values Spark keeps in the state of the
+query. Each micro-batch appends the rows that it changed to a Parquet table, with the
+number of the batch; the newest row of a key is its present value. After a failure Spark
+repeats the last batch from the state before it, which writes the same rows again, so
+nothing counts twice. Late reviews need no watermark: each updates its own reviewer
+or day, whenever it comes.
+
+The state has a row per reviewer, and per day and reviewer. Where that outgrows the
+executors' memory, set ``spark.sql.streaming.stateStore.providerClass`` to Spark's
+RocksDB provider before the first run.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from revscope.functions.columns import epoch_day, nan_to_null
-from revscope.plans.reviewers import prepare_reviews
+from revscope.plans.reviewers import reviewer_profiles
 from revscope.session import scratch_path
 from revscope.sources.schemas import REVIEWS_SCHEMA
 from revscope.sources.tables import table_path
-from revscope.streaming.sink import VersionedSink
-
-PROFILE_STATE = T.StructType(
-    [
-        T.StructField("reviewerID", T.StringType()),
-        T.StructField("rows_with_asin", T.LongType()),
-        T.StructField("rating_sum", T.DoubleType()),
-        T.StructField("rated", T.LongType()),
-        T.StructField("first_year", T.LongType()),
-        T.StructField("helpful_sum", T.LongType()),
-        T.StructField("total_sum", T.LongType()),
-    ]
-)
-
-DAILY_STATE = T.StructType(
-    [
-        T.StructField("day", T.DateType()),
-        T.StructField("reviews", T.LongType()),
-        T.StructField("rated", T.LongType()),
-        T.StructField("rating_sum", T.DoubleType()),
-        T.StructField("reviewers", T.LongType()),
-    ]
-)
-
-PAIRS = T.StructType(
-    [
-        T.StructField("day", T.DateType()),
-        T.StructField("reviewerID", T.StringType()),
-        T.StructField("month", T.StringType()),
-    ]
-)
 
 
 def review_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -80,113 +42,15 @@ def review_stream(spark: SparkSession, source: str, files_per_batch: int | None
     return reader.parquet(source)
 
 
-def _add(a: str, b: str) -> F.Column:
-    """Sum of two nullable partial sums; null only when both are null."""
-    return F.when(F.col(a).isNull() & F.col(b).isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0))
-    )
-
-
-# --------------------------------------------------------------------------
-# Reviewer profiles
-# --------------------------------------------------------------------------
-
-
-def profile_partials(reviews: DataFrame) -> DataFrame:
-    """Additive per-reviewer partial profiles of a set of review rows."""
-    return prepare_reviews(reviews).where("reviewerID IS NOT NULL").groupBy("reviewerID").agg(
-        F.count("asin").alias("rows_with_asin"),
-        F.sum("overall").alias("rating_sum"),
-        F.count("overall").alias("rated"),
-        F.min("year").alias("first_year"),
-        F.sum("helpful_votes").cast("bigint").alias("helpful_sum"),
-        F.sum("total_votes").cast("bigint").alias("total_sum"),
-    )
-
-
-def profiles_view(state: DataFrame) -> DataFrame:
-    """Reviewer profiles from partial state."""
-    return state.select(
-        "reviewerID",
-        F.col("rows_with_asin").alias("number_products_rated"),
-        F.try_divide(F.col("rating_sum"), F.col("rated")).alias("avg_ratings"),
-        F.col("first_year").alias("reviewing_since"),
-        F.coalesce(F.col("helpful_sum"), F.lit(0)).cast("bigint").alias("helpful_votes"),
-        F.coalesce(F.col("total_sum"), F.lit(0)).cast("bigint").alias("total_votes"),
-    )
-
-
-def combine_partials(parts: DataFrame) -> DataFrame:
-    """Merge any number of partial profile rows per reviewer into one."""
-    return parts.groupBy("reviewerID").agg(
-        F.sum("rows_with_asin").cast("bigint").alias("rows_with_asin"),
-        F.sum("rating_sum").alias("rating_sum"),
-        F.sum("rated").cast("bigint").alias("rated"),
-        F.min("first_year").alias("first_year"),
-        F.sum("helpful_sum").cast("bigint").alias("helpful_sum"),
-        F.sum("total_sum").cast("bigint").alias("total_sum"),
-    )
-
-
-def profile_state(sink: VersionedSink, before: int | None = None) -> DataFrame:
-    """Current partial profiles: the newest snapshot plus the increments after it.
-
-    Goes back from the newest batch to the snapshot, so older folders stay closed.
-    """
-    base, increments = [], []
-    last = sink.latest(before)
-    while last is not None and not base:
-        if sink.has_part("snapshot", *last):
-            base.append(sink.part_path("snapshot", *last))
-        else:
-            increments.append(sink.part_path("increments", *last))
-            last = sink.latest(before=last[0])
-    if not base and not increments:
-        return sink.spark.createDataFrame([], PROFILE_STATE)
-    state = sink.spark.read.schema(PROFILE_STATE).parquet(*base, *increments)
-    return combine_partials(state) if increments else state
-
-
-class ProfileUpserter:
-    """``foreachBatch`` function: add a batch's partial profiles to the profile table.
-
-    The table is log-structured: each batch appends only the partial profiles
-    of the reviewers it touched (work proportional to the batch), and every
-    ``compact_every`` batches the snapshot plus the increments since are merged
-    into a new snapshot. Partial profiles are additive (counts and sums add,
-    first years take the minimum), so the order of merging does not matter.
-    """
-
-    def __init__(self, sink: VersionedSink, compact_every: int = 16):
-        self.sink = sink
-        self.compact_every = compact_every
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.sink.is_committed(batch_id):
-            return
-        part = profile_partials(batch).select(*PROFILE_STATE.fieldNames())
-        token = self.sink.new_token()
-        self.sink.write(part, "increments", batch_id, token)
-        if (batch_id + 1) % self.compact_every == 0:
-            state = profile_state(self.sink, before=batch_id)
-            merged = combine_partials(state.unionByName(part))
-            self.sink.write(merged, "snapshot", batch_id, token)
-        self.sink.commit(batch_id, token)
+def follow(changes: DataFrame, table: str, checkpoint: str) -> None:
+    """Append the changed rows of a streaming aggregation to ``table`` until no input is left."""
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
 
-def run_profiles_stream(
-    spark: SparkSession,
-    source: str,
-    table_root: str,
-    checkpoint: str,
-    files_per_batch: int | None = None,
-    compact_every: int = 16,
-) -> None:
-    """Fold all reviews available under ``source`` into the profile table, then stop."""
-    sink = VersionedSink(spark, table_root)
     query = (
-        review_stream(spark, source, files_per_batch)
-        .writeStream.foreachBatch(ProfileUpserter(sink, compact_every))
+        changes.writeStream.outputMode("update")
+        .foreachBatch(append)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -194,104 +58,50 @@ def run_profiles_stream(
     query.awaitTermination()
 
 
-def read_profiles(spark: SparkSession, table_root: str) -> DataFrame:
-    """The profile table as of the newest committed batch."""
-    return profiles_view(profile_state(VersionedSink(spark, table_root)))
-
+def newest(rows: DataFrame, *keys: str) -> DataFrame:
+    """The present row of each key in a table written by :func:`follow`."""
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("newest")).select(*keys, "newest.*")
 
-# --------------------------------------------------------------------------
-# Daily review counts
-# --------------------------------------------------------------------------
 
+def run_profiles_stream(
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
+) -> None:
+    """Bring the profile table up to date with all reviews under ``source``, then stop."""
+    follow(reviewer_profiles(review_stream(spark, source, files_per_batch)), table, checkpoint)
 
-class DailyUpserter:
-    """``foreachBatch`` function: add a batch to the daily table and the seen pairs."""
 
-    def __init__(self, sink: VersionedSink):
-        self.sink = sink
+def read_profiles(spark: SparkSession, table: str) -> DataFrame:
+    """One row per reviewer, over all reviews read so far."""
+    return newest(spark.read.parquet(table), "reviewerID")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.sink.is_committed(batch_id):
-            return
-        spark = batch.sparkSession
-        rows = batch.where(F.col("unixReviewTime").isNotNull()).select(
-            epoch_day("unixReviewTime").alias("day"), "reviewerID", nan_to_null("overall").alias("y")
-        )
-        rows = rows.persist()
-        try:
-            self._fold(spark, rows, batch_id)
-        finally:
-            rows.unpersist()
 
-    def _fold(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
-        counts = rows.groupBy("day").agg(
-            F.count(F.lit(1)).alias("b_reviews"), F.count("y").alias("b_rated"), F.sum("y").alias("b_sum")
-        )
-        pairs = (
-            rows.where(F.col("reviewerID").isNotNull())
-            .select("day", "reviewerID")
-            .distinct()
-            .withColumn("month", F.date_format("day", "yyyy-MM"))
-        )
-        # A few months at most, unless the batch itself spans many.
-        months = [r["month"] for r in pairs.select("month").distinct().collect()]
-        seen = self.sink.read_appended("pairs", PAIRS, "month", months)
-        if seen is not None:
-            pairs = pairs.join(seen, ["day", "reviewerID", "month"], "left_anti")
-        new_reviewers = pairs.groupBy("day").agg(F.count(F.lit(1)).alias("b_new"))
-        inc = counts.join(new_reviewers, "day", "full_outer")
-        last = self.sink.latest(before=batch_id)
-        if last is not None:
-            prev = spark.read.schema(DAILY_STATE).parquet(self.sink.part_path("daily", *last))
-        else:
-            prev = spark.createDataFrame([], DAILY_STATE)
-        merged = prev.join(inc, "day", "full_outer").select(
-            "day",
-            (F.coalesce(F.col("reviews"), F.lit(0)) + F.coalesce(F.col("b_reviews"), F.lit(0))).alias("reviews"),
-            (F.coalesce(F.col("rated"), F.lit(0)) + F.coalesce(F.col("b_rated"), F.lit(0))).alias("rated"),
-            _add("rating_sum", "b_sum").alias("rating_sum"),
-            (F.coalesce(F.col("reviewers"), F.lit(0)) + F.coalesce(F.col("b_new"), F.lit(0))).alias("reviewers"),
-        )
-        token = self.sink.new_token()
-        self.sink.append(pairs.select("day", "reviewerID", "month"), "pairs", batch_id, token, ["month"])
-        self.sink.write(merged, "daily", batch_id, token)
-        self.sink.commit(batch_id, token)
+def reviewer_days(reviews: DataFrame) -> DataFrame:
+    """Reviews and ratings of each reviewer on each day; unnamed reviewers of a day are one row."""
+    dated = reviews.where("unixReviewTime IS NOT NULL")
+    rows = dated.select(epoch_day("unixReviewTime").alias("day"), "reviewerID", nan_to_null("overall").alias("rating"))
+    return rows.groupBy("day", "reviewerID").agg(
+        F.count("*").alias("reviews"), F.count("rating").alias("rated"), F.sum("rating").alias("rating_sum")
+    )
 
 
 def run_daily_stream(
-    spark: SparkSession, source: str, table_root: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
-    """Fold all reviews available under ``source`` into the daily table, then stop."""
-    sink = VersionedSink(spark, table_root)
-    query = (
-        review_stream(spark, source, files_per_batch)
-        .writeStream.foreachBatch(DailyUpserter(sink))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Bring the daily table up to date with all reviews under ``source``, then stop."""
+    follow(reviewer_days(review_stream(spark, source, files_per_batch)), table, checkpoint)
 
 
-def daily_view(state: DataFrame) -> DataFrame:
-    return state.select(
-        "day",
-        "reviews",
-        "rated",
-        F.try_divide(F.col("rating_sum"), F.col("rated")).alias("avg_rating"),
-        "reviewers",
+def read_daily(spark: SparkSession, table: str) -> DataFrame:
+    """One row per review day, over all reviews read so far."""
+    return newest(spark.read.parquet(table), "day", "reviewerID").groupBy("day").agg(
+        F.sum("reviews").alias("reviews"),
+        F.sum("rated").alias("rated"),
+        F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("avg_rating"),
+        F.count("reviewerID").alias("reviewers"),
     )
 
 
-def read_daily(spark: SparkSession, table_root: str) -> DataFrame:
-    return daily_view(VersionedSink(spark, table_root).read_latest("daily", DAILY_STATE))
-
-
-# --------------------------------------------------------------------------
-# Jobs: (spark, tables_dir) -> DataFrame
-# --------------------------------------------------------------------------
-
-
 def reviewer_profiles_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the reviews table into a fresh profile table and return the profiles."""
     root = scratch_path(spark, "reviewer-profiles-stream")

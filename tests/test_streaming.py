@@ -1,84 +1,51 @@
-"""Incremental jobs: several files, a restart, and a replayed batch."""
+"""Streams: several files, a restart, and a repeated batch."""
 
 from __future__ import annotations
 
 import os
-import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from revscope.plans.reviewers import reviewer_profiles
 from revscope.sources.schemas import REVIEWS_SCHEMA
-from revscope.streaming import incremental as I
-from revscope.streaming.sink import VersionedSink
+from revscope.streaming import incremental
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    rounded = [F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes]
+    return sorted((tuple(r) for r in df.select(*rounded).collect()), key=repr)
 
 
-def _split(spark, reviews, folder, parts):
-    """Write the reviews as ``parts`` files, oldest review days last for a late tail."""
-    keyed = reviews.withColumn("_k", F.pmod(F.xxhash64(*reviews.columns), F.lit(parts)))
-    for k in range(parts):
-        keyed.where(F.col("_k") == k).drop("_k").coalesce(1).write.parquet(os.path.join(folder, f"part{k}"))
-
-
-def test_profiles_and_days_survive_restart(spark, sf001):
-    reviews = spark.read.schema(REVIEWS_SCHEMA).parquet(os.path.join(sf001, "user_reviews.parquet"))
-    work = tempfile.mkdtemp(prefix="revscope-stream-test-")
-    staged = os.path.join(work, "staged")
-    _split(spark, reviews, staged, 4)
-    files = sorted(
-        os.path.join(staged, d, f)
-        for d in os.listdir(staged)
-        for f in os.listdir(os.path.join(staged, d))
-        if f.endswith(".parquet")
+def _days(reviews):
+    rating = F.when(~F.isnan("overall"), F.col("overall"))
+    day = F.date_from_unix_date(F.floor(F.col("unixReviewTime") / 86400).cast("int")).alias("day")
+    return reviews.where("unixReviewTime IS NOT NULL").groupBy(day).agg(
+        F.count("*").alias("reviews"), F.count(rating).alias("rated"), F.avg(rating).alias("avg_rating"), F.count_distinct("reviewerID").alias("reviewers")
     )
-    inbox = os.path.join(work, "inbox")
-    os.makedirs(inbox)
-    for i, f in enumerate(files[:2]):
-        os.link(f, os.path.join(inbox, f"r{i}.parquet"))
-    I.run_profiles_stream(spark, inbox, f"{work}/profiles", f"{work}/profiles_ckpt", files_per_batch=1, compact_every=3)
-    I.run_daily_stream(spark, inbox, f"{work}/daily", f"{work}/daily_ckpt", files_per_batch=1)
-    for i, f in enumerate(files[2:], start=2):
-        os.link(f, os.path.join(inbox, f"r{i}.parquet"))
-    # Restart: both queries resume from their checkpoints.
-    I.run_profiles_stream(spark, inbox, f"{work}/profiles", f"{work}/profiles_ckpt", files_per_batch=1, compact_every=3)
-    I.run_daily_stream(spark, inbox, f"{work}/daily", f"{work}/daily_ckpt", files_per_batch=1)
 
-    sink = VersionedSink(spark, f"{work}/profiles")
-    assert len(sink.committed()) == 4
-    assert list(sink.committed_parts("snapshot")) == [2]
-    assert _rows(I.read_profiles(spark, f"{work}/profiles")) == _rows(reviewer_profiles(reviews))
-
-    y = F.when(~F.isnan("overall"), F.col("overall"))
-    want = (
-        reviews.where(F.col("unixReviewTime").isNotNull())
-        .groupBy(F.date_from_unix_date(F.floor(F.col("unixReviewTime") / 86400).cast("int")).alias("day"))
-        .agg(
-            F.count(F.lit(1)).alias("reviews"),
-            F.count(y).alias("rated"),
-            F.avg(y).alias("avg_rating"),
-            F.count_distinct("reviewerID").alias("reviewers"),
-        )
-    )
-    got = I.read_daily(spark, f"{work}/daily")
 
-    def norm(rows):
-        return sorted((d, n, r, None if a is None else round(a, 9), u) for d, n, r, a, u in rows)
-
-    assert norm(_rows(got)) == norm(_rows(want))
-
-
-def test_replayed_batch_is_not_counted_twice(spark):
-    rows = [("A1", "P1", None, "[1, 2]", "t", 4.0, "s", 86400 * 10, "01 11, 1970")]
-    batch = spark.createDataFrame(rows, REVIEWS_SCHEMA)
-    root = tempfile.mkdtemp(prefix="revscope-replay-test-")
-    upsert = I.ProfileUpserter(VersionedSink(spark, root), compact_every=2)
-    upsert(batch, 0)
-    upsert(batch, 0)  # a replay of batch 0 after a failure
-    upsert(batch, 1)  # compacts batches 0 and 1 into a snapshot
-    upsert(batch, 1)
-    got = I.read_profiles(spark, root).collect()
-    assert [tuple(r) for r in got] == [("A1", 2, 4.0, 1970, 2, 4)]
+@pytest.mark.parametrize(
+    ("run", "read", "expected"),
+    [
+        (incremental.run_profiles_stream, incremental.read_profiles, reviewer_profiles),
+        (incremental.run_daily_stream, incremental.read_daily, _days),
+    ],
+)
+def test_stream_equals_one_pass_after_restart_and_repeated_batch(spark, sf001, tmp_path, run, read, expected):
+    reviews = spark.read.schema(REVIEWS_SCHEMA).parquet(os.path.join(sf001, "user_reviews.parquet"))
+    part = F.pmod(F.xxhash64(*reviews.columns), F.lit(3))
+    inbox, table, checkpoint = (str(tmp_path / name) for name in ("inbox", "table", "checkpoint"))
+    for k in range(3):
+        reviews.where(part == k).coalesce(1).write.mode("append").parquet(inbox)
+        if k:  # the first two files arrive together
+            run(spark, inbox, table, checkpoint, files_per_batch=1)
+    assert _rows(read(spark, table)) == _rows(expected(reviews))
+
+    # As after a failure before the last batch was noted as done: Spark runs it again.
+    for name in ("2", ".2.crc"):
+        os.remove(os.path.join(checkpoint, "commits", name))
+    before = spark.read.parquet(table).count()
+    run(spark, inbox, table, checkpoint, files_per_batch=1)
+    assert spark.read.parquet(table).count() > before
+    assert _rows(read(spark, table)) == _rows(expected(reviews))
