@@ -304,16 +304,21 @@ def within_edits(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
     return False
 
 
-def words_apart(words: pa.Array, others: pa.Array) -> np.ndarray:
+def words_apart(words: pa.Array, others: pa.Array, size: int = 1) -> np.ndarray:
     """For each pair of lines, how many different words one has and the other lacks.
 
-    Of the two numbers, the greater. Each such word needs an edit of its own.
+    Of the two numbers, the greater. With a ``size`` of 2, the same for pairs of
+    neighbouring words. An edit makes for ``size`` of them at most.
     """
     sides = []
     for side, column in enumerate((words, others)):
-        n = pa.compute.binary_length(column).to_numpy() // 4
+        n = pa.compute.binary_length(column).to_numpy(zero_copy_only=False) // 4
         hashes = np.frombuffer(b"".join(column.to_pylist()), np.uint32).astype(np.uint64)
         pair = np.repeat(np.arange(len(column), dtype=np.uint64), n)
+        if size == 2:
+            inside = pair[1:] == pair[:-1]
+            hashes = mix((hashes[:-1] << np.uint64(32)) | hashes[1:])[inside] >> np.uint64(32)
+            pair = pair[1:][inside]
         sides.append((pair << np.uint64(33)) | (hashes << np.uint64(1)) | np.uint64(side))
     found = np.sort(np.concatenate(sides))
     found = found[np.flatnonzero(np.diff(found, prepend=~found[:1]))]
@@ -323,16 +328,22 @@ def words_apart(words: pa.Array, others: pa.Array) -> np.ndarray:
     return np.bincount(pair_side.astype(np.int64), minlength=2 * len(words)).reshape(-1, 2).max(axis=1)
 
 
+def _edits(batch: pa.RecordBatch) -> np.ndarray:
+    n = [pa.compute.binary_length(batch[c]).to_numpy(zero_copy_only=False) // 4 for c in ("words", "other_words")]
+    return np.minimum(*n) // WORDS_PER_EDIT
+
+
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "words"):
-        words, others = batch["words"], batch["other_words"]
-        shorter = pa.compute.min_element_wise(pa.compute.binary_length(words), pa.compute.binary_length(others)).to_numpy() // 4
-        edits = shorter // WORDS_PER_EDIT
-        near = words_apart(words, others) <= edits
-        for i in np.flatnonzero(near):
-            a, b = (np.frombuffer(column[i].as_buffer(), np.uint32) for column in (words, others))
-            near[i] = within_edits(a, b, edits[i])
-        yield pa.RecordBatch.from_arrays([batch["line_key"].filter(pa.array(near))], names=["line_key"])
+        for size in (1, 2):
+            apart = words_apart(batch["words"], batch["other_words"], size)
+            batch = batch.filter(pa.array(apart <= size * _edits(batch)))
+        near: set[int] = set()
+        for key, a, b, edits in zip(batch["line_key"].to_pylist(), batch["words"], batch["other_words"], _edits(batch), strict=True):
+            # One near line is enough.
+            if key not in near and within_edits(*(np.frombuffer(words.as_buffer(), np.uint32) for words in (a, b)), edits):
+                near.add(key)
+        yield pa.RecordBatch.from_arrays([pa.array(near, pa.int64())], names=["line_key"])
 
 
 def _may_be_near() -> Column:
