@@ -189,8 +189,9 @@ def find_captures(index_files: DataFrame, keys: DataFrame) -> DataFrame:
                             found.append((key, index, directory[i][1], directory[i][2]))
                         i += 1
                     at += 1
-            columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), (pa.string(), pa.string(), pa.int64(), pa.int64()), strict=True)]
             if found:
+                kinds = (pa.string(), pa.string(), pa.int64(), pa.int64())
+                columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=["url_key", "index", "offset", "length"])
 
     def captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,6 +28,9 @@ def test_lookup_finds_only_the_captures_asked_for(spark, tmp_path, monkeypatch):
     wanted = spark.createDataFrame([("com,example,h3)/3",), ("com,example,h3)/999",)], "url_key string")
     records = warc_index.read_records(warc_index.find_captures(index, wanted)).collect()
     assert sorted(int(r.payload) for r in records) == [i for i in range(200) if i % 21 == 3]
+    missing = spark.createDataFrame([("aaa)/",), ("zzz)/",)], "url_key string")
+    assert warc_index.find_captures(index, missing).count() == 0
+    assert warc_index.find_captures(index.limit(0), wanted).count() == 0
 
 
 def test_rules_come_before_the_list(spark):
