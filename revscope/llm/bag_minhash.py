@@ -343,9 +343,10 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     classes = near_duplicate_classes(docs.where("text is not null"))
     first = classes.groupBy("class_key").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
     chosen = stored(first.select(F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key")), "chosen_documents")
-    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("first_key"))
-    kept = docs.join(chosen, same, "left_semi")
-    return kept.where("text is not null").dropDuplicates(["doc_id", "text"]).unionByName(docs.where("text is null"))
+    rows = docs.where("text is not null").select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key"))
+    kept = rows.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text_key"])
+    return kept.select("row.*").unionByName(docs.where("text is null"))
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -179,8 +179,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_leaked_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a window of an item."""
     leaked = find_leaks(docs, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.coalesce(F.xxhash64("text"), F.lit(0)) == F.col("hit_key"))
-    return docs.join(leaked, same, "left_anti")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.coalesce(F.xxhash64("text"), F.lit(0)).alias("text_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key"))
+    return rows.join(leaked, same, "left_anti").select("row.*")
 
 
 def benchmark_leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
