@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.llm.bloom import BlockedBloom, build_bloom
-from revscope.llm.storage import stored, table
+from revscope.llm.storage import stored, stored_alone, table
 from revscope.llm.text import BASE, LETTERS, column_bytes, mix, pieces, shingles, slices
 
 SHINGLE = 5
@@ -340,9 +340,13 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Of rows that repeat both id and text one stays. Documents without a text
     are like nothing and all stay.
     """
-    classes = near_duplicate_classes(docs.where("text is not null"))
-    first = classes.groupBy("class_key").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
-    chosen = stored(first.select(F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key")), "chosen_documents")
+
+    def first_of_class() -> DataFrame:
+        classes = near_duplicate_classes(docs.where("text is not null"))
+        first = classes.groupBy("class_key").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+        return first.select(F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"))
+
+    chosen = stored_alone(first_of_class, "chosen_documents")
     rows = docs.where("text is not null").select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
     same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key"))
     kept = rows.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text_key"])

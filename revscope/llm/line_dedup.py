@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revscope.llm.bloom import BlockedBloom, build_bloom
-from revscope.llm.storage import shuffles_removed, stored, table
+from revscope.llm.storage import shuffles_removed, stored, stored_alone, table
 from revscope.llm.text import LINES, SPACED, column_bytes, mix, pieces, powers, slices
 
 # Shorter lines only count as repeated if they are equal: in a few words, one
@@ -132,7 +132,7 @@ def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = np.r_[0, np.cumsum(np.stack(kept, axis=1).sum(axis=1))].astype(np.int32)
         columns = [
             *_places(batch, lines.rows, lines.number),
-            _long(mix(lines.range_hash(lines.first, lines.last))),
+            _long(_whole(lines)),
             _long(lines.second_hash()),
             pa.ListArray.from_arrays(pa.array(offsets), _long(flat)),
         ]
@@ -223,15 +223,22 @@ def rare_pairs(lines: Lines, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return line[kept], pairs[kept]
 
 
+def _whole(lines: Lines) -> np.ndarray:
+    return mix(lines.range_hash(lines.first, lines.last))
+
+
 def _key_lines(levels: np.ndarray):
-    """Writes each key of long lines with the least and the greatest hash of its lines."""
+    """Writes each key of long lines with the least and the greatest hash of its lines.
+
+    Half of a line's hash tells two lines apart, and leaves less to shuffle.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             lines = _lines(batch["text"])
             line, key = rare_pairs(lines, levels)
             order = np.argsort(key)
-            key, whole = key[order], mix(lines.range_hash(lines.first, lines.last)).view(np.int64)[line[order]]
+            key, whole = key[order], (_whole(lines) >> np.uint64(32)).astype(np.uint32).view(np.int32)[line[order]]
             new = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, np.int64)
             least, greatest = (f.reduceat(whole, new) if len(new) else whole for f in (np.minimum, np.maximum))
             yield pa.RecordBatch.from_arrays([_long(key[new]), pa.array(least), pa.array(greatest)], names=["key", "a", "b"])
@@ -239,11 +246,18 @@ def _key_lines(levels: np.ndarray):
     return write
 
 
-def _word_bits(lines: Lines) -> np.ndarray:
-    """64 bits per line, of which each word sets one."""
+def word_parities(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
+    """Twice 64 bits per line: whether the number of words that belong to a bit is odd.
+
+    Replacing a word changes two of the bits at most, adding or removing one a single
+    bit. Lines of any length that have other words differ in many.
+    """
     word = np.arange(len(lines.total) - 1)
-    bits = np.uint64(1) << ((lines.range_hash(word, word + 1) >> np.uint64(20)) & np.uint64(63))
-    return np.bitwise_or.reduceat(bits, lines.first) if len(word) else np.zeros(0, np.uint64)
+    place = (lines.range_hash(word, word + 1) >> np.uint64(20)) & np.uint64(127)
+    bit = np.uint64(1) << (place & np.uint64(63))
+    halves = (np.where(place >> np.uint64(6) == half, bit, np.uint64(0)) for half in (0, 1))
+    low, high = (np.bitwise_xor.reduceat(h, lines.first) if len(word) else np.zeros(0, np.uint64) for h in halves)
+    return low, high
 
 
 def _keyed_lines(levels: np.ndarray, shared: BlockedBloom):
@@ -255,10 +269,10 @@ def _keyed_lines(levels: np.ndarray, shared: BlockedBloom):
             line, key = rare_pairs(lines, levels)
             known = shared.contains(key)
             line, key = line[known], key[known]
-            whole = mix(lines.range_hash(lines.first, lines.last))
+            whole = _whole(lines)
             n = pa.array((lines.last - lines.first)[line], pa.int32())
-            columns = [_long(whole[line]), _long(key), n, _long(_word_bits(lines)[line])]
-            yield pa.RecordBatch.from_arrays(columns, names=["line_key", "key", "n", "bits"])
+            columns = [_long(whole[line]), _long(key), n, *(_long(bits[line]) for bits in word_parities(lines))]
+            yield pa.RecordBatch.from_arrays(columns, names=["line_key", "key", "n", "low", "high"])
 
     return write
 
@@ -271,7 +285,7 @@ def _words_of(wanted: BlockedBloom, holders: BlockedBloom):
         for batch in slices(batches):
             held = batch.filter(pa.array(holders.contains(batch["id_key"].to_numpy())))
             lines = _lines(held["text"])
-            whole = mix(lines.range_hash(lines.first, lines.last))
+            whole = _whole(lines)
             chosen = np.flatnonzero((lines.last - lines.first >= MIN_LONG_WORDS) & wanted.contains(whole))
             word = np.arange(len(lines.total) - 1)
             hashes = (lines.range_hash(word, word + 1) >> np.uint64(32)).astype(np.uint32)
@@ -347,10 +361,10 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _may_be_near() -> Column:
-    """What can be told without the words: lengths, and words that only one line has."""
+    """What can be told without the words: their numbers, and how many of them are odd."""
     edits = F.floor(F.least("n", "other_n") / WORDS_PER_EDIT)
-    own, others = (F.bit_count(F.expr(bits)) for bits in ("bits & ~other_bits", "other_bits & ~bits"))
-    return (F.abs(F.col("n") - F.col("other_n")) <= edits) & (own <= edits) & (others <= edits)
+    changed = F.expr("bit_count(low ^ other_low) + bit_count(high ^ other_high)")
+    return (F.abs(F.col("n") - F.col("other_n")) <= edits) & (changed <= 2 * edits)
 
 
 def _near_lines(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -367,9 +381,9 @@ def _long_repeats(texts: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFr
     Equal lines are one here: only the earliest of them can still be there.
     """
     levels = word_levels(texts)
-    keys = texts.mapInArrow(_key_lines(levels), "key long, a long, b long").groupBy("key").agg(F.min("a").alias("a"), F.max("b").alias("b"))
+    keys = texts.mapInArrow(_key_lines(levels), "key long, a int, b int").groupBy("key").agg(F.min("a").alias("a"), F.max("b").alias("b"))
     shared = build_bloom(keys.where("a < b"), "key", FILTER_BLOCK_BITS)
-    keyed = stored(texts.mapInArrow(_keyed_lines(levels, shared), "line_key long, key long, n int, bits long").distinct(), "keyed_lines")
+    keyed = stored(texts.mapInArrow(_keyed_lines(levels, shared), "line_key long, key long, n int, low long, high long").distinct(), "keyed_lines")
     place = F.struct(*PLACE)
     first = lines.join(keyed.select("line_key").distinct(), "line_key", "left_semi").groupBy("line_key").agg(F.min(place).alias("place"))
     left = first.join(gone.select(place.alias("place"), F.lit(False).alias("left")).distinct(), "place", "left")
@@ -383,7 +397,7 @@ def _long_repeats(texts: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFr
     # Copies of one line mostly are near the earliest line with their keys. Only what is
     # left after that comparison meets all other lines.
     keyed = stored(keyed.join(first, "line_key"), "placed_keys")
-    others = ("place", "line_key", "n", "bits")
+    others = ("place", "line_key", "n", "low", "high")
     earliest = keyed.groupBy("key").agg(F.min(F.struct(*others)).alias("earliest"))
     earliest = earliest.select("key", *(F.col(f"earliest.{c}").alias(f"other_{c}") for c in others))
     earlier = F.col("other_place") < F.col("place")
@@ -459,12 +473,13 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("n_dropped_lines")
     key = F.xxhash64("text")
-    gone = (
-        repeated_lines(docs.select("doc_id", "text", key.alias("text_key")))
-        .groupBy(F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_key"))
-        .agg(F.collect_set("line_no").alias("dropped_lines"))
-    )
-    gone = stored(gone, "dropped_lines")
+
+    def dropped() -> DataFrame:
+        gone = repeated_lines(docs.select("doc_id", "text", key.alias("text_key")))
+        by_document = gone.groupBy(F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_key"))
+        return by_document.agg(F.collect_set("line_no").alias("dropped_lines"))
+
+    gone = stored_alone(dropped, "dropped_lines")
     # Only documents that may lose a line are shuffled.
     losing = build_bloom(gone.select(F.xxhash64("dropped_id", "dropped_key").alias("key")), "key")
     may_lose = F.pandas_udf(lambda keys: pd.Series(losing.contains(keys.to_numpy())), T.BooleanType())

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from revscope.session import scratch_path
 
 
+# Folders that ``stored`` has written for the result under way, if it is to stand alone.
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a tables folder."""
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -44,9 +49,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     with shuffles_removed(spark):
         df.write.parquet(path)
+    steps = _steps.get()
+    if steps is not None:
+        steps.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what ``build`` returns, then delete the tables that it stored on the way.
+
+    Only the result may be used afterwards. Without this, the tables of all steps
+    stay on disk while later steps need the room.
+    """
+    steps: list[str] = []
+    outer = _steps.set(steps)
+    try:
+        result = build()
+        spark = result.sparkSession
+        kept = stored(result, name)
+    finally:
+        _steps.reset(outer)
+    for path in steps[:-1]:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    outer_steps = _steps.get()
+    if outer_steps is not None:
+        outer_steps.append(steps[-1])
+    return kept
+
+
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and plain path of a folder or file URI, for use in tasks."""
     if "://" in uri or uri.startswith("file:"):
