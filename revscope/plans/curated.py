@@ -32,7 +32,9 @@ def clean_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     catalogue = catalogue.select("*", F.lit(True).alias("known"), F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("slice"))
     part = F.pmod(F.xxhash64("reviewerID", "unixReviewTime"), F.lit(SLICES)).cast("int")
     helpful, total = vote_pair("helpful")
-    return reviews.distinct().withColumn("slice", part).join(catalogue, ["asin", "slice"], "left").select(
+    # Equal reviews are in one slice, so this one shuffle of the texts serves both
+    # the removal of repeats and the join.
+    return reviews.withColumn("slice", part).repartition("asin", "slice").distinct().join(catalogue, ["asin", "slice"], "left").select(
         "reviewerID",
         "asin",
         "reviewerName",

@@ -45,6 +45,19 @@ def test_clean_table_has_every_distinct_review(spark, odd):
     assert curated.clean_review_table_job(spark, odd).count() == reviews.distinct().count()
 
 
+def test_clean_reviews_shuffle_their_texts_once(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        cleaned = curated.clean_reviews(_reviews(spark, [("U1", "P1", "a", 5.0, 0)]), spark.createDataFrame([_product("P1")], PRODUCTS_SCHEMA))
+        plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    # One for the reviews, two for the catalogue: by product, then by product and slice.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_refresh_takes_the_last_record_and_is_repeatable(spark):
     products = spark.createDataFrame([_product("P1", title="old"), _product("P1", title="older"), _product("P2"), _product("P2"), _product(None)], PRODUCTS_SCHEMA)
     exported = [("f2", 3, *_product("P1", title="new")), ("f1", 9, *_product("P1", title="mid")), ("f2", 2, *_product("P3")), ("f2", 4, *_product(None))]
