@@ -13,22 +13,35 @@ from revscope.functions.columns import nan_to_null
 from revscope.session import cut_lineage, written
 from revscope.sources.tables import read_reviews
 
-# A product or reviewer with a large share of all ratings is split over so many tasks.
+# A product or reviewer with more than one in LARGE_SHARE of all ratings is split over
+# so many tasks. There are fewer than LARGE_SHARE of them.
 SLICES = 16
+LARGE_SHARE = 1000
 # The solver stops when its squared residual has shrunk by this factor.
 TOLERANCE = 1e-20
 
 
-def _sliced(pairs: DataFrame, key: str, other: str) -> DataFrame:
-    """``pairs`` stored by ``key`` and a slice of ``other``, ready for many joins."""
+def _large(pairs: DataFrame, key: str) -> DataFrame:
+    """The keys with a large share of all ``pairs``, and the slices they are split into."""
+    counts = pairs.groupBy(key).agg(F.count("*").alias("n"))
+    return cut_lineage(counts.where(F.col("n") > pairs.count() / LARGE_SHARE).select(key, F.lit(SLICES).alias("slices")))
+
+
+def _sliced(pairs: DataFrame, large: DataFrame, key: str, other: str) -> DataFrame:
+    """``pairs`` stored by ``key`` and, for ``large`` keys, a slice of ``other``, ready for many joins."""
     width = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = F.pmod(F.xxhash64(other), F.lit(SLICES)).cast("int")
-    return cut_lineage(pairs.withColumn("slice", part).repartition(width, key, "slice"))
+    part = F.pmod(F.xxhash64(other), F.coalesce("slices", F.lit(1))).cast("int")
+    split = pairs.join(F.broadcast(large), key, "left").withColumn("slice", part).drop("slices")
+    return cut_lineage(split.repartition(width, key, "slice"))
 
 
-def _weighted_sums(pairs: DataFrame, values: DataFrame, key: str, into: str) -> DataFrame:
-    """For each ``into``, the sum of weight times ``value`` over the keys paired with it."""
-    spread = values.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+def _weighted_sums(pairs: DataFrame, large: DataFrame, values: DataFrame, key: str, into: str) -> DataFrame:
+    """For each ``into``, the sum of weight times ``value`` over the keys paired with it.
+
+    Only the values of ``large`` keys are repeated, once for each slice.
+    """
+    slices = F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1)
+    spread = values.join(F.broadcast(large), key, "left").withColumn("slice", F.explode(slices)).drop("slices")
     return pairs.join(spread, [key, "slice"]).groupBy(into).agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
 
 
@@ -49,21 +62,22 @@ def adjusted_product_ratings(reviews: DataFrame, shrinkage: float = 5.0) -> Data
     reviewers = cut_lineage(pairs.groupBy("reviewerID").agg(F.sum("n").alias("given"), excess.alias("value")))
     products = pairs.groupBy("asin").agg(F.sum("n").alias("ratings"), F.sum("total").alias("total"), excess.alias("excess"))
 
-    by_product = _sliced(pairs.select("reviewerID", "asin", F.col("n").alias("weight")), "asin", "reviewerID")
+    large_products, large_reviewers = _large(pairs, "asin"), _large(pairs, "reviewerID")
+    by_product = _sliced(pairs.select("reviewerID", "asin", F.col("n").alias("weight")), large_products, "asin", "reviewerID")
     share = F.col("n") / (F.col("given") + F.lit(shrinkage))
     by_reviewer = pairs.join(reviewers, "reviewerID").select("reviewerID", "asin", share.alias("weight"))
-    by_reviewer = _sliced(by_reviewer, "reviewerID", "asin")
+    by_reviewer = _sliced(by_reviewer, large_reviewers, "reviewerID", "asin")
 
     scale = F.col("ratings") + F.lit(shrinkage)
-    explained = _weighted_sums(by_reviewer, reviewers.select("reviewerID", "value"), "reviewerID", "asin")
+    explained = _weighted_sums(by_reviewer, large_reviewers, reviewers.select("reviewerID", "value"), "reviewerID", "asin")
     state = products.join(explained, "asin").withColumn("residual", F.col("excess") - F.col("value")).drop("excess", "value")
     state = cut_lineage(state.withColumn("adjustment", F.lit(0.0)).withColumn("step", F.col("residual") / scale))
     squared = F.sum(F.col("residual") * F.col("residual") / scale)
     size = state.agg(squared).first()[0] or 0.0
     target = size * TOLERANCE
     while size > target:
-        felt = _weighted_sums(by_product, state.select("asin", F.col("step").alias("value")), "asin", "reviewerID")
-        back = _weighted_sums(by_reviewer, felt, "reviewerID", "asin")
+        felt = _weighted_sums(by_product, large_products, state.select("asin", F.col("step").alias("value")), "asin", "reviewerID")
+        back = _weighted_sums(by_reviewer, large_reviewers, felt, "reviewerID", "asin")
         state = cut_lineage(state.join(back, "asin").withColumn("image", scale * F.col("step") - F.col("value")).drop("value"))
         length = F.lit(size / state.agg(F.sum(F.col("step") * F.col("image"))).first()[0])
         state = state.withColumns({

@@ -125,6 +125,19 @@ def test_adjusted_ratings_solve_the_least_squares_problem(spark):
         assert got[item].adjusted_rating == pytest.approx(stars.mean() + offsets[len(users) + i], abs=1e-8)
 
 
+def test_only_products_with_many_ratings_are_split(spark):
+    rows = [(f"U{i}", "hot") for i in range(300)] + [(f"U{i}", f"P{i}") for i in range(1200)]
+    pairs = spark.createDataFrame(rows, "reviewerID string, asin string").selectExpr("*", "1L AS weight")
+    large = opinions._large(pairs, "asin")
+    assert [tuple(r) for r in large.collect()] == [("hot", opinions.SLICES)]
+    used = opinions._sliced(pairs, large, "asin", "reviewerID").select("asin", "slice").distinct().collect()
+    assert {r.slice for r in used if r.asin != "hot"} == {0}
+    assert len({r.slice for r in used if r.asin == "hot"}) == opinions.SLICES
+    ones = pairs.selectExpr("asin", "1D AS value").distinct()
+    sums = opinions._weighted_sums(opinions._sliced(pairs, large, "asin", "reviewerID"), large, ones, "asin", "reviewerID")
+    assert {r.reviewerID: r.value for r in sums.collect()} == {f"U{i}": 2.0 if i < 300 else 1.0 for i in range(1200)}
+
+
 def test_adjusted_ratings_of_equal_or_no_ratings(spark):
     same = opinions.adjusted_product_ratings(_reviews(spark, [("U1", "P1", None, 4.0, 0), ("U2", "P2", None, 4.0, 0)]))
     assert {(r.mean_rating, r.adjusted_rating) for r in same.collect()} == {(4.0, 4.0)}
