@@ -1,9 +1,10 @@
-"""A blocked Bloom filter of fixed size, built by Spark and tested in tasks.
+"""A blocked Bloom filter of bounded size, built by Spark and tested in tasks.
 
 Each key sets four bits inside one 256-bit block, so a test touches a single
-cache line. The number of blocks is a parameter and bounds what is sent to
+cache line. The greatest number of blocks is a parameter and bounds what is sent to
 the driver and to each task, however many keys there are: more keys only mean
-more false hits, which an exact join behind the filter removes.
+more false hits, which an exact join behind the filter removes. For fewer keys
+the filter is folded to a smaller one.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from revscope.llm.storage import shuffles_removed
 
 # 2^16 blocks of 32 bytes: 2 MB, under 1 % false hits up to 1.4 million keys.
 BLOCK_BITS = 16
+# A filter is folded while fewer of its bits are set: then at most twice as many are,
+# and one key in 600 is a false hit.
+FOLDED_BELOW = 0.1
 
 
 class BlockedBloom:
@@ -49,4 +53,7 @@ def build_bloom(keys: DataFrame, column: str, block_bits: int = BLOCK_BITS) -> B
     at = rows.column(0).to_numpy()
     for i in range(4):
         words[at, i] = rows.column(i + 1).to_numpy()
+    while len(words) > 1 << BLOCK_BITS and np.bitwise_count(words.view(np.uint64)).mean() < 64 * FOLDED_BELOW:
+        # A key's block in the smaller filter is given by the lower bits of its block here.
+        words = words[: len(words) // 2] | words[len(words) // 2 :]
     return BlockedBloom(words.view(np.uint64))

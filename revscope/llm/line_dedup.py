@@ -11,7 +11,7 @@ a line equal to another's variant lacks just one word.
 Writing all variants of all lines would multiply the corpus. Near lines have
 their first or their last words in common, so only lines that share one of the
 two with a different line write variants, and only for the part in which the
-edit can be. A Bloom filter of fixed size passes on which lines those are.
+edit can be. A Bloom filter of bounded size passes on which lines those are.
 
 In long lines more words may differ, and leaving out every choice of two or more
 would write far too much. They are joined on word pairs instead. In one order of all
@@ -45,8 +45,11 @@ WORDS_PER_EDIT = 10
 MIN_LONG_WORDS = 2 * WORDS_PER_EDIT
 # The table of how common words are has 2^16 places.
 WORD_TABLE_BITS = 16
-# Blocks of the filter of shared line ends: 2^18 blocks take 8 MB.
-FILTER_BLOCK_BITS = 18
+# The filters of repeated keys grow with the keys, up to 2^21 blocks, which take 64 MB.
+FILTER_BLOCK_BITS = 21
+# Keys of long lines are shuffled in 2^12 groups, and a task packs so many at once.
+KEY_GROUP_BITS = 12
+KEYS_AT_ONCE = 1 << 20
 
 PLACE = ["doc_id", "text_key", "line_no"]
 
@@ -227,25 +230,69 @@ def _whole(lines: Lines) -> np.ndarray:
     return mix(lines.range_hash(lines.first, lines.last))
 
 
+def _packed(key: np.ndarray, line: np.ndarray) -> pa.RecordBatch:
+    """Keys and half hashes of their lines, one row for each group of keys.
+
+    Of each key only the least and the greatest line are kept.
+    """
+    order = np.lexsort((line, key))
+    key, line = key[order], line[order]
+    new = np.r_[True, key[1:] != key[:-1]]
+    ends = new | np.r_[new[1:], True]
+    key, line = key[ends], line[ends]
+    group = (key >> np.uint64(64 - KEY_GROUP_BITS)).astype(np.int64)
+    first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+    columns = [pa.array(group[first])]
+    for values in (key, line):
+        offsets = pa.py_buffer((np.r_[first, len(key)] * values.itemsize).astype(np.int32))
+        columns.append(pa.Array.from_buffers(pa.binary(), len(first), [None, offsets, pa.py_buffer(values)]))
+    return pa.RecordBatch.from_arrays(columns, names=["key_group", "keys", "lines"])
+
+
 def _key_lines(levels: np.ndarray):
-    """Writes each key of long lines with the least and the greatest hash of its lines.
+    """Writes the keys of long lines, many to a row.
 
     Half of a line's hash tells two lines apart, and leaves less to shuffle.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in slices(batches):
             lines = _lines(batch["text"])
             line, key = rare_pairs(lines, levels)
-            order = np.argsort(key)
-            key, whole = key[order], (_whole(lines) >> np.uint64(32)).astype(np.uint32).view(np.int32)[line[order]]
-            new = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, np.int64)
-            least, greatest = (f.reduceat(whole, new) if len(new) else whole for f in (np.minimum, np.maximum))
-            yield pa.RecordBatch.from_arrays([_long(key[new]), pa.array(least), pa.array(greatest)], names=["key", "a", "b"])
+            held.append((key, (_whole(lines) >> np.uint64(32)).astype(np.uint32)[line]))
+            size += len(key)
+            if size >= KEYS_AT_ONCE:
+                yield _packed(*map(np.concatenate, zip(*held, strict=True)))
+                held, size = [], 0
+        if size:
+            yield _packed(*map(np.concatenate, zip(*held, strict=True)))
 
     return write
 
 
+def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys that two different lines have, from rows in order of their groups."""
+
+    def shared(rows: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+        key, line = (np.frombuffer(b"".join(part), kind) for part, kind in zip(zip(*rows, strict=True), (np.uint64, np.uint32), strict=True))
+        order = np.lexsort((line, key))
+        key, line = key[order], line[order]
+        found = key[1:][(key[1:] == key[:-1]) & (line[1:] != line[:-1])]
+        return pa.RecordBatch.from_arrays([_long(np.unique(found))], names=["key"])
+
+    current, rows = None, []
+    for batch in batches:
+        for group, *row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if rows and group != current:
+                yield shared(rows)
+                rows = []
+            current = group
+            rows.append(row)
+    if rows:
+        yield shared(rows)
+
+
 def word_parities(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
     """Twice 64 bits per line: whether the number of words that belong to a bit is odd.
 
@@ -296,26 +343,30 @@ def _words_of(wanted: BlockedBloom, holders: BlockedBloom):
 
 
 def within_edits(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
-    """Whether at most so many words replaced, added or removed make ``a`` to ``b``."""
+    """Whether at most so many words replaced, added or removed make ``a`` to ``b``.
+
+    A column of the table of edit distances is held in the bits of two integers, one
+    bit for each word of ``a`` (Myers' method), so each word of ``b`` takes a few steps.
+    """
     if abs(len(a) - len(b)) > edits:
         return False
     a, b = a.tolist(), b.tolist()
-    # For each shift of b against a, how far into a one gets with the edits so far.
-    reached = {0: 0}
-    for used in range(edits + 1):
-        for shift, i in reached.items():
-            while i < len(a) and i + shift < len(b) and a[i] == b[i + shift]:
-                i += 1
-            reached[shift] = i
-        if reached.get(len(b) - len(a), -1) >= len(a):
-            return True
-        further: dict[int, int] = {}
-        for shift, i in reached.items():
-            for to, at in ((shift, i + 1), (shift - 1, i + 1), (shift + 1, i)):
-                if at <= len(a) and at + to <= len(b):
-                    further[to] = max(at, further.get(to, 0))
-        reached = further
-    return False
+    places: dict[int, int] = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    every, last = (1 << len(a)) - 1, 1 << len(a) >> 1
+    # Where the distance rises or falls by one from a word of a to the next.
+    rises, falls, distance = every, 0, len(a)
+    for left, word in zip(range(len(b) - 1, -1, -1), b, strict=True):
+        same = places.get(word, 0)
+        level = (((same & rises) + rises) ^ rises) | same
+        up, down = falls | (every & ~(level | rises)), rises & level
+        distance += bool(up & last) - bool(down & last) if a else 1
+        if distance - left > edits:
+            return False
+        up, down, same = (up << 1 | 1) & every, (down << 1) & every, same | falls
+        rises, falls = down | (every & ~(same | up)), up & same
+    return distance <= edits
 
 
 def words_apart(words: pa.Array, others: pa.Array, size: int = 1) -> np.ndarray:
@@ -367,9 +418,18 @@ def _may_be_near() -> Column:
     return (F.abs(F.col("n") - F.col("other_n")) <= edits) & (changed <= 2 * edits)
 
 
-def _near_lines(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """The lines of ``pairs`` that are near the other line of a pair."""
-    pairs = stored(pairs.where(_may_be_near()).select("line_key", "other_line_key").distinct(), "line_pairs")
+def _near_lines(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The lines of ``pairs`` that are near the other line of a pair.
+
+    Words are read for the lines of pairs only, from the documents that have them.
+    """
+    sides = ("line_key", "other_line_key"), ("place", "other_place")
+    ids = [F.xxhash64(f"{place}.doc_id").alias(f"{place}_id") for place in sides[1]]
+    pairs = stored(pairs.where(_may_be_near()).select(*sides[0], *ids).distinct(), "line_pairs")
+    wanted = build_bloom(pairs.select(F.explode(F.array(*sides[0])).alias("line_key")), "line_key", FILTER_BLOCK_BITS)
+    holders = build_bloom(pairs.select(F.explode(F.array("place_id", "other_place_id")).alias("id_key")), "id_key", FILTER_BLOCK_BITS)
+    words = texts.withColumn("id_key", F.xxhash64("doc_id")).mapInArrow(_words_of(wanted, holders), "line_key long, words binary")
+    words = stored(words.dropDuplicates(["line_key"]), "line_words")
     other = words.select(F.col("line_key").alias("other_line_key"), F.col("words").alias("other_words"))
     compared = pairs.join(words, "line_key").join(other, "other_line_key")
     return compared.select("line_key", "words", "other_words").mapInArrow(_near, "line_key long").distinct()
@@ -381,19 +441,15 @@ def _long_repeats(texts: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFr
     Equal lines are one here: only the earliest of them can still be there.
     """
     levels = word_levels(texts)
-    keys = texts.mapInArrow(_key_lines(levels), "key long, a int, b int").groupBy("key").agg(F.min("a").alias("a"), F.max("b").alias("b"))
-    shared = build_bloom(keys.where("a < b"), "key", FILTER_BLOCK_BITS)
+    keys = texts.mapInArrow(_key_lines(levels), "key_group long, keys binary, lines binary")
+    keys = keys.repartition("key_group").sortWithinPartitions("key_group").mapInArrow(_shared_keys, "key long")
+    shared = build_bloom(keys, "key", FILTER_BLOCK_BITS)
     keyed = stored(texts.mapInArrow(_keyed_lines(levels, shared), "line_key long, key long, n int, low long, high long").distinct(), "keyed_lines")
     place = F.struct(*PLACE)
     first = lines.join(keyed.select("line_key").distinct(), "line_key", "left_semi").groupBy("line_key").agg(F.min(place).alias("place"))
     left = first.join(gone.select(place.alias("place"), F.lit(False).alias("left")).distinct(), "place", "left")
     first = stored(left.select("line_key", "place", F.coalesce("left", F.lit(True)).alias("left")), "long_lines")
 
-    wanted = build_bloom(first, "line_key", FILTER_BLOCK_BITS)
-    holders = build_bloom(first.select(F.xxhash64("place.doc_id").alias("id_key")), "id_key", FILTER_BLOCK_BITS)
-    words = texts.withColumn("id_key", F.xxhash64("doc_id")).mapInArrow(_words_of(wanted, holders), "line_key long, words binary")
-    words = stored(words.dropDuplicates(["line_key"]), "line_words")
-
     # Copies of one line mostly are near the earliest line with their keys. Only what is
     # left after that comparison meets all other lines.
     keyed = stored(keyed.join(first, "line_key"), "placed_keys")
@@ -401,10 +457,10 @@ def _long_repeats(texts: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFr
     earliest = keyed.groupBy("key").agg(F.min(F.struct(*others)).alias("earliest"))
     earliest = earliest.select("key", *(F.col(f"earliest.{c}").alias(f"other_{c}") for c in others))
     earlier = F.col("other_place") < F.col("place")
-    near = stored(_near_lines(keyed.where("left").join(earliest, "key").where(earlier), words), "near_earliest")
+    near = stored(_near_lines(keyed.where("left").join(earliest, "key").where(earlier), texts), "near_earliest")
     rest = keyed.where("left").join(near, "line_key", "left_anti")
     other = keyed.select("key", *(F.col(c).alias(f"other_{c}") for c in others))
-    rest = _near_lines(rest.join(other, "key").where(earlier & _may_be_near()), words)
+    rest = _near_lines(rest.join(other, "key").where(earlier & _may_be_near()), texts)
     return first.where("left").join(near.unionByName(rest).distinct(), "line_key", "left_semi").select("place.*")
 
 
