@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from revscope.plans import models
@@ -32,3 +33,22 @@ def test_recommendations_are_unseen_and_ranked(spark, sf001):
     per_user = recs.groupBy("reviewerID").agg(F.count("*").alias("n"), F.max("rank").alias("m"))
     assert per_user.where("n > 5 OR n <> m").count() == 0
     assert recs.count() > 0
+
+
+def test_best_unseen_items_of_blocks_match_all_scores():
+    rng = np.random.default_rng(4)
+    # Whole numbers make many equal scores.
+    users, items = (rng.integers(-3, 4, (n, 4)).astype(np.float32) for n in (40, 300))
+    ids = rng.permutation(300)
+    order = np.argsort(-np.linalg.norm(items, axis=1))
+    seen = np.nonzero(rng.random((40, 300)) < np.linspace(0, 1, 40)[:, None])
+    scores = users @ items.T
+    want = []
+    for user in range(40):
+        unseen = set(range(300)) - {i for u, i in zip(*seen, strict=True) if u == user}
+        best = sorted((-scores[user, i], ids[i]) for i in unseen)[:5]
+        want += [(user, item, -score) for score, item in best]
+    for size in (3, 64, 300):
+        blocks = ((ids[order[at : at + size]], items[order[at : at + size]]) for at in range(0, 300, size))
+        found = models.best_unseen(users, (seen[0], ids[seen[1]]), blocks, 5)
+        assert list(zip(*found, strict=True)) == want
