@@ -144,7 +144,8 @@ def best_unseen(
     length = np.linalg.norm(users, axis=1) * 1.0001  # room for rounding
     least = np.full(len(users), -np.inf, np.float32)
     for ids, factors in blocks:
-        open_rows = np.flatnonzero(length * np.linalg.norm(factors, axis=1).max() >= least)
+        greatest = length * np.linalg.norm(factors, axis=1).max()
+        open_rows = np.flatnonzero(greatest >= least)
         if not len(open_rows):
             break
         scores = np.full((len(users), len(ids)), -np.inf, np.float32)
@@ -156,8 +157,13 @@ def best_unseen(
         enough = least
         if len(ids) > k and np.isneginf(least).any():
             enough = np.maximum(least, np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k])
-        new_row, new = np.nonzero((scores >= enough[:, None]) & (scores > -np.inf))
-        row, item, score = np.r_[row, new_row], np.r_[item, ids[new]], np.r_[score, scores[new_row, new]]
+        # Matrix products round differently from block to block, so what may be among the
+        # best is summed again in a fixed order.
+        new_row, new = np.nonzero((scores >= (enough - 1e-5 * greatest)[:, None]) & (scores > -np.inf))
+        summed = np.zeros(len(new), np.float32)
+        for i in range(users.shape[1]):
+            summed += users[new_row, i] * factors[new, i]
+        row, item, score = np.r_[row, new_row], np.r_[item, ids[new]], np.r_[score, summed]
         order = np.lexsort((item, -score, row))
         row, item, score = row[order], item[order], score[order]
         n = np.bincount(row, minlength=len(users))
