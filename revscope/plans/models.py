@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
@@ -62,6 +63,8 @@ def labelled_reviews(reviews: DataFrame, buckets: int = 10, held_out_bucket: int
 
 def rating_pipeline(num_features: int = 1 << 18) -> Pipeline:
     """Tokenise, hash, IDF-weight and classify into the five star classes."""
+    # For each block of rows, training fills and adds a dense matrix of all features and
+    # classes. In blocks of 1 MB, the default, that takes longer than the rows themselves.
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"(?U)[^\w']+", toLowercase=True),
@@ -74,6 +77,7 @@ def rating_pipeline(num_features: int = 1 << 18) -> Pipeline:
                 maxIter=60,
                 regParam=0.01,
                 elasticNetParam=0.0,
+                maxBlockSizeInMB=32.0,
             ),
         ]
     )
@@ -84,7 +88,15 @@ def train_rating_model(train: DataFrame, model_path: str) -> None:
     # Every rating counts toward its nearest star class.
     nearest = F.least(F.greatest(F.round("overall"), F.lit(min(STAR_CLASSES))), F.lit(max(STAR_CLASSES)))
     data = train.withColumn("label", (nearest - 1).cast("double"))
-    rating_pipeline().fit(data).write().overwrite().save(model_path)
+    tokens, counts, *learned = rating_pipeline().getStages()
+    # Fitting reads its rows three times, so the texts are tokenised once before. They are
+    # kept on disk, which leaves the memory to the rows that every iteration reads.
+    counted = counts.transform(tokens.transform(data)).select("label", counts.getOutputCol()).persist(StorageLevel.DISK_ONLY)
+    try:
+        fitted = Pipeline(stages=learned).fit(counted)
+    finally:
+        counted.unpersist()
+    PipelineModel([tokens, counts, *fitted.stages]).write().overwrite().save(model_path)
 
 
 def score_ratings(model_path: str, rows: DataFrame) -> DataFrame:

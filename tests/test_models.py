@@ -25,6 +25,23 @@ def test_rating_model_beats_the_mean(spark, sf001):
     assert models.mean_absolute_error(scored) <= 0.95 * baseline
 
 
+def test_training_reads_each_text_once(spark, monkeypatch):
+    small = models.rating_pipeline(1 << 10)
+    monkeypatch.setattr(models, "rating_pipeline", lambda: small)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    rows = spark.createDataFrame([(f"{word} reading", stars) for word, stars in [("good", 5.0), ("bad", 1.0)] * 5], "text string, overall double")
+    path = os.path.join(tempfile.mkdtemp(prefix="revscope-model-test-"), "model")
+    models.train_rating_model(rows.withColumn("text", F.udf(counted)("text")), path)
+    assert read.value == 10
+    columns = [F.lit(None).alias(name) for name in ("reviewerID", "asin", "unixReviewTime")]
+    assert all(r.predicted == r.overall for r in models.score_ratings(path, rows.select("*", *columns)).collect())
+
+
 def test_recommendations_are_unseen_and_ranked(spark, sf001):
     reviews = read_reviews(spark, sf001).select("reviewerID", "asin", "overall")
     recs = models.recommend_unseen(reviews, k=5).cache()
