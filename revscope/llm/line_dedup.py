@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 
 from revscope.llm.bloom import BlockedBloom, build_bloom
 from revscope.llm.storage import shuffles_removed, stored, stored_alone, table
-from revscope.llm.text import LINES, SPACED, column_bytes, mix, pieces, powers, slices
+from revscope.llm.text import column_bytes, counted_before, mix, powers, slices, spaced_words
 
 # Shorter lines only count as repeated if they are equal: in a few words, one
 # word makes a difference.
@@ -74,11 +74,11 @@ class Lines(NamedTuple):
 
 def _lines(texts: pa.Array) -> Lines:
     column = column_bytes(texts)
-    words = pieces(column, SPACED)
+    words = spaced_words(column)
     newline = np.flatnonzero(column.data == 10)
     # Number of the line in which each word lies, counted from the row's start.
     before_row = np.searchsorted(newline, column.offsets[:-1])
-    number = np.searchsorted(newline, words.starts) - before_row[words.rows]
+    number = counted_before(words.starts, newline) - before_row[words.rows]
     first = np.flatnonzero(np.r_[True, (np.diff(number) != 0) | (np.diff(words.rows) != 0)]) if len(number) else number
     last = np.r_[first[1:], len(number)].astype(np.int64) if len(number) else number
     power = powers(len(number) + 1)[0]
@@ -188,7 +188,7 @@ def _table_place(hashes: np.ndarray) -> np.ndarray:
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1 << WORD_TABLE_BITS, np.int64)
     for batch in slices(batches):
-        words = pieces(column_bytes(batch["text"]), SPACED).hashes
+        words = spaced_words(column_bytes(batch["text"])).hashes
         total += np.bincount(_table_place(words), minlength=len(total))
     found = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["place", "n"])
@@ -444,24 +444,27 @@ def _long_repeats(texts: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFr
     keys = texts.mapInArrow(_key_lines(levels), "key_group long, keys binary, lines binary")
     keys = keys.repartition("key_group").sortWithinPartitions("key_group").mapInArrow(_shared_keys, "key long")
     shared = build_bloom(keys, "key", FILTER_BLOCK_BITS)
-    keyed = stored(texts.mapInArrow(_keyed_lines(levels, shared), "line_key long, key long, n int, low long, high long").distinct(), "keyed_lines")
     place = F.struct(*PLACE)
-    first = lines.join(keyed.select("line_key").distinct(), "line_key", "left_semi").groupBy("line_key").agg(F.min(place).alias("place"))
-    left = first.join(gone.select(place.alias("place"), F.lit(False).alias("left")).distinct(), "place", "left")
-    first = stored(left.select("line_key", "place", F.coalesce("left", F.lit(True)).alias("left")), "long_lines")
+
+    def placed() -> DataFrame:
+        keyed = stored(texts.mapInArrow(_keyed_lines(levels, shared), "line_key long, key long, n int, low long, high long").distinct(), "keyed_lines")
+        first = lines.join(keyed.select("line_key").distinct(), "line_key", "left_semi").groupBy("line_key").agg(F.min(place).alias("place"))
+        left = first.join(gone.select(place.alias("place"), F.lit(False).alias("left")).distinct(), "place", "left")
+        return keyed.join(left.select("line_key", "place", F.coalesce("left", F.lit(True)).alias("left")), "line_key")
+
+    keyed = stored_alone(placed, "placed_keys")
 
     # Copies of one line mostly are near the earliest line with their keys. Only what is
     # left after that comparison meets all other lines.
-    keyed = stored(keyed.join(first, "line_key"), "placed_keys")
     others = ("place", "line_key", "n", "low", "high")
     earliest = keyed.groupBy("key").agg(F.min(F.struct(*others)).alias("earliest"))
     earliest = earliest.select("key", *(F.col(f"earliest.{c}").alias(f"other_{c}") for c in others))
     earlier = F.col("other_place") < F.col("place")
-    near = stored(_near_lines(keyed.where("left").join(earliest, "key").where(earlier), texts), "near_earliest")
+    near = stored_alone(lambda: _near_lines(keyed.where("left").join(earliest, "key").where(earlier), texts), "near_earliest")
     rest = keyed.where("left").join(near, "line_key", "left_anti")
     other = keyed.select("key", *(F.col(c).alias(f"other_{c}") for c in others))
     rest = _near_lines(rest.join(other, "key").where(earlier & _may_be_near()), texts)
-    return first.where("left").join(near.unionByName(rest).distinct(), "line_key", "left_semi").select("place.*")
+    return keyed.where("left").join(near.unionByName(rest).distinct(), "line_key", "left_semi").select("place.*").distinct()
 
 
 def _later(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -494,18 +497,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ends = lines.select("line_key", F.explode("ends").alias("end"))
     shared = ends.groupBy("end").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b")).where("a < b")
     bloom = build_bloom(shared, "end", FILTER_BLOCK_BITS)
-    variants = stored(texts.mapInArrow(_variants(bloom), f"{places}, variant long, missing int"), "line_variants")
 
-    replaced = _later(variants.where("missing >= 0"), ["variant", "missing"])
-    # A whole line that equals another's variant: the later of the two goes.
-    whole, lacking = variants.where("missing < 0"), variants.where("missing >= 0")
-    place = F.struct(*PLACE)
-    first_whole = whole.groupBy("variant").agg(F.min(place).alias("earliest"))
-    first_lacking = lacking.join(first_whole.select("variant"), "variant", "left_semi").groupBy("variant").agg(F.min(place).alias("earliest"))
-    longer = lacking.join(first_whole, "variant").where(place > F.col("earliest")).select(*PLACE)
-    shorter = whole.join(first_lacking, "variant").where(place > F.col("earliest")).select(*PLACE)
-    exact = _later(lines, ["line_key", "line_check"])
-    gone = stored(exact.unionByName(replaced).unionByName(longer).unionByName(shorter), "repeated_lines")
+    def found() -> DataFrame:
+        variants = stored(texts.mapInArrow(_variants(bloom), f"{places}, variant long, missing int"), "line_variants")
+
+        replaced = _later(variants.where("missing >= 0"), ["variant", "missing"])
+        # A whole line that equals another's variant: the later of the two goes.
+        whole, lacking = variants.where("missing < 0"), variants.where("missing >= 0")
+        place = F.struct(*PLACE)
+        first_whole = whole.groupBy("variant").agg(F.min(place).alias("earliest"))
+        first_lacking = lacking.join(first_whole.select("variant"), "variant", "left_semi").groupBy("variant").agg(F.min(place).alias("earliest"))
+        longer = lacking.join(first_whole, "variant").where(place > F.col("earliest")).select(*PLACE)
+        shorter = whole.join(first_lacking, "variant").where(place > F.col("earliest")).select(*PLACE)
+        exact = _later(lines, ["line_key", "line_check"])
+        return exact.unionByName(replaced).unionByName(longer).unionByName(shorter)
+
+    gone = stored_alone(found, "repeated_lines")
     return gone.unionByName(_long_repeats(texts, lines, gone))
 
 

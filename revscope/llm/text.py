@@ -128,6 +128,53 @@ def pieces(column: Column, rule: Rule) -> Pieces:
     return Pieces(hash_ranges(data, starts, ends, rule), starts, ends, row, np.bincount(row, minlength=rows))
 
 
+class Words(NamedTuple):
+    """Words between ASCII white space, in order: hash, first byte and row of each."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    rows: np.ndarray
+
+
+def counted_before(starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For each of the sorted ``starts``, how many of the sorted ``limits`` are not behind it."""
+    at = np.searchsorted(starts, limits)
+    return np.repeat(np.arange(len(limits) + 1), np.diff(at, prepend=0, append=len(starts)))
+
+
+def spaced_words(column: Column) -> Words:
+    """The words of a column, hashed eight bytes at a time.
+
+    Faster than ``pieces``, whose hashes differ from these.
+    """
+    data, offsets = column
+    inside = SPACED.inside[data]
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    last = inside.copy()
+    last[:-1] &= ~inside[1:]
+    row_starts = offsets[:-1][np.diff(offsets) > 0]
+    first[row_starts] = inside[row_starts]
+    row_ends = offsets[1:][np.diff(offsets) > 0] - 1
+    last[row_ends] = inside[row_ends]
+    starts = np.flatnonzero(first)
+    length = np.flatnonzero(last) + 1 - starts
+    eight = np.ndarray(len(data) + 1, np.dtype("<u8"), np.r_[data, np.zeros(8, np.uint8)], strides=(1,))
+    # What is left of eight bytes if only so many belong to the word.
+    mask = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+    hashes = eight[starts] & mask[np.minimum(length, 8)]
+    long = np.flatnonzero(length > 8)
+    if len(long):
+        parts = (length[long] + 7) // 8
+        begin = np.cumsum(parts) - parts
+        part = np.arange(parts.sum()) - np.repeat(begin, parts)
+        left = np.repeat(length[long], parts) - 8 * part
+        values = eight[np.repeat(starts[long], parts) + 8 * part] & mask[np.minimum(left, 8)]
+        hashes[long] = np.add.reduceat(mix(values + np.uint64(BASE)) * powers(int(parts.max()))[0][part], begin)
+    rows = counted_before(starts, offsets[1:])
+    return Words(mix(hashes + length.astype(np.uint64) * np.uint64(BASE)), starts, rows)
+
+
 def cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The byte ranges as texts."""
     length = ends - starts
