@@ -516,7 +516,6 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return gone.unionByName(_long_repeats(texts, lines, gone))
 
 
-@F.pandas_udf(T.StringType())
 def _without_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
     def cut(text, numbers):
         if text is None or numbers is None:
@@ -527,6 +526,11 @@ def _without_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
     return pd.Series([cut(t, d) for t, d in zip(texts, dropped, strict=True)], dtype=object)
 
 
+# A filter on the result would otherwise be moved in front of it, with a second call that
+# cuts every text again in a Python process of its own.
+_cut_lines = F.pandas_udf(_without_lines, T.StringType()).asNondeterministic()
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without its repeated lines; adds ``n_dropped_lines``.
 
@@ -552,7 +556,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         gone, F.col("doc_id").eqNullSafe(F.col("dropped_id")) & (F.col("joined_key") == F.col("dropped_key")), "left"
     )
     lost = F.col("dropped_lines").isNotNull()
-    cut = F.when(lost, _without_lines(F.when(lost, F.col("row.text")), F.col("dropped_lines"))).otherwise(F.col("row.text"))
+    cut = F.when(lost, _cut_lines(F.when(lost, F.col("row.text")), F.col("dropped_lines"))).otherwise(F.col("row.text"))
     kept = [cut.alias("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
     changed = joined.select(*kept, F.coalesce(F.size("dropped_lines"), F.lit(0)).cast("long").alias("n_dropped_lines"))
     return changed.unionByName(rows.where("NOT may_lose").select("row.*", F.lit(0).cast("long").alias("n_dropped_lines")))

@@ -39,6 +39,15 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def _most_files(spark: SparkSession) -> int:
+    """How many files a step may write: some for each core, and more for larger jobs.
+
+    A small result of many partitions would else become as many tiny files. On a local
+    file system, Hadoop starts a process for each to set its permissions.
+    """
+    return max(8 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
@@ -48,7 +57,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     with shuffles_removed(spark):
-        df.write.parquet(path)
+        df.coalesce(_most_files(spark)).write.parquet(path)
     steps = _steps.get()
     if steps is not None:
         steps.append(path)
