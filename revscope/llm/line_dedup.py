@@ -68,6 +68,10 @@ class Lines(NamedTuple):
     def range_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return (self.total[end] - self.total[start]) * powers(len(self.total))[1][start]
 
+    def word_hashes(self) -> np.ndarray:
+        word = np.arange(len(self.total) - 1)
+        return self.range_hash(word, word + 1)
+
     def second_hash(self) -> np.ndarray:
         return (self.other[self.last] - self.other[self.first]) * powers(len(self.other))[1][self.first]
 
@@ -125,8 +129,13 @@ def _places(batch: pa.RecordBatch, rows: np.ndarray, number: np.ndarray) -> list
 
 
 def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Writes a row for each line and a last one with only the task's ``word_counts``."""
+    names = [*PLACE, "line_key", "line_check", "ends", "word_counts"]
+    counts = np.zeros(1 << WORD_TABLE_BITS, np.int64)
+    schema = None
     for batch in slices(batches):
         lines = _lines(batch["text"])
+        counts += np.bincount(_table_place(lines.word_hashes()), minlength=len(counts))
         n, cut, second = _cuts(lines)
         near = _varied(n)
         ends = [*_ends(lines, cut), *_ends(lines, second)]
@@ -138,8 +147,13 @@ def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _long(_whole(lines)),
             _long(lines.second_hash()),
             pa.ListArray.from_arrays(pa.array(offsets), _long(flat)),
+            pa.nulls(len(lines.rows), pa.list_(pa.int64())),
         ]
-        yield pa.RecordBatch.from_arrays(columns, names=[*PLACE, "line_key", "line_check", "ends"])
+        found = pa.RecordBatch.from_arrays(columns, names=names)
+        schema = found.schema
+        yield found
+    if schema is not None:
+        yield pa.RecordBatch.from_pylist([{"word_counts": counts.tolist()}], schema)
 
 
 def _variants(shared: BlockedBloom):
@@ -185,21 +199,13 @@ def _table_place(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - WORD_TABLE_BITS)).astype(np.int64)
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << WORD_TABLE_BITS, np.int64)
-    for batch in slices(batches):
-        words = spaced_words(column_bytes(batch["text"])).hashes
-        total += np.bincount(_table_place(words), minlength=len(total))
-    found = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["place", "n"])
-
-
-def word_levels(texts: DataFrame) -> np.ndarray:
+def word_levels(counts: DataFrame) -> np.ndarray:
     """About how common words are, as logarithms: a table of fixed size, by the first bits of their hashes."""
-    with shuffles_removed(texts.sparkSession):
-        counts = texts.mapInArrow(_word_counts, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    places = counts.select(F.posexplode("word_counts").alias("place", "n")).where("n > 0")
+    with shuffles_removed(counts.sparkSession):
+        total = places.groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     levels = np.zeros(1 << WORD_TABLE_BITS, np.uint64)
-    levels[counts["place"].to_numpy()] = (2 * np.log2(counts["n"].to_numpy() + 1)).astype(np.uint64)
+    levels[total["place"].to_numpy()] = (2 * np.log2(total["n"].to_numpy() + 1)).astype(np.uint64)
     return levels
 
 
@@ -213,8 +219,7 @@ def rare_pairs(lines: Lines, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray
     line, at = _spread(np.where(n >= MIN_LONG_WORDS, n - 1, 0))
     start = lines.first[line] + at
     pairs = mix(lines.range_hash(start, start + 2))
-    word = np.arange(len(lines.total) - 1)
-    level = levels[_table_place(lines.range_hash(word, word + 1))]
+    level = levels[_table_place(lines.word_hashes())]
     order = (line.astype(np.uint64) << np.uint64(40)) | ((level[start] + level[start + 1]) << np.uint64(32)) | (pairs >> np.uint64(32))
     in_order = np.argsort(order)
     line, pairs = line[in_order], pairs[in_order]
@@ -299,16 +304,15 @@ def word_parities(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
     Replacing a word changes two of the bits at most, adding or removing one a single
     bit. Lines of any length that have other words differ in many.
     """
-    word = np.arange(len(lines.total) - 1)
-    place = (lines.range_hash(word, word + 1) >> np.uint64(20)) & np.uint64(127)
+    place = (lines.word_hashes() >> np.uint64(20)) & np.uint64(127)
     bit = np.uint64(1) << (place & np.uint64(63))
     halves = (np.where(place >> np.uint64(6) == half, bit, np.uint64(0)) for half in (0, 1))
-    low, high = (np.bitwise_xor.reduceat(h, lines.first) if len(word) else np.zeros(0, np.uint64) for h in halves)
+    low, high = (np.bitwise_xor.reduceat(h, lines.first) if len(place) else np.zeros(0, np.uint64) for h in halves)
     return low, high
 
 
 def _keyed_lines(levels: np.ndarray, shared: BlockedBloom):
-    """Writes the keys of long lines that ``shared`` knows."""
+    """Writes the long lines with keys that ``shared`` knows, and those keys."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -316,10 +320,17 @@ def _keyed_lines(levels: np.ndarray, shared: BlockedBloom):
             line, key = rare_pairs(lines, levels)
             known = shared.contains(key)
             line, key = line[known], key[known]
-            whole = _whole(lines)
-            n = pa.array((lines.last - lines.first)[line], pa.int32())
-            columns = [_long(whole[line]), _long(key), n, *(_long(bits[line]) for bits in word_parities(lines))]
-            yield pa.RecordBatch.from_arrays(columns, names=["line_key", "key", "n", "low", "high"])
+            n_keys = np.bincount(line, minlength=len(lines.first))
+            keyed = np.flatnonzero(n_keys)
+            offsets = np.r_[0, np.cumsum(n_keys[keyed])].astype(np.int32)
+            columns = [
+                *_places(batch, lines.rows[keyed], lines.number[keyed]),
+                _long(_whole(lines)[keyed]),
+                pa.array((lines.last - lines.first)[keyed], pa.int32()),
+                *(_long(bits[keyed]) for bits in word_parities(lines)),
+                pa.ListArray.from_arrays(pa.array(offsets), _long(key)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=[*PLACE, "line_key", "n", "low", "high", "keys"])
 
     return write
 
@@ -334,8 +345,7 @@ def _words_of(wanted: BlockedBloom, holders: BlockedBloom):
             lines = _lines(held["text"])
             whole = _whole(lines)
             chosen = np.flatnonzero((lines.last - lines.first >= MIN_LONG_WORDS) & wanted.contains(whole))
-            word = np.arange(len(lines.total) - 1)
-            hashes = (lines.range_hash(word, word + 1) >> np.uint64(32)).astype(np.uint32)
+            hashes = (lines.word_hashes() >> np.uint64(32)).astype(np.uint32)
             words = [hashes[lines.first[i] : lines.last[i]].tobytes() for i in chosen]
             yield pa.RecordBatch.from_arrays([_long(whole[chosen]), pa.array(words, pa.binary())], names=["line_key", "words"])
 
@@ -435,24 +445,27 @@ def _near_lines(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return compared.select("line_key", "words", "other_words").mapInArrow(_near, "line_key long").distinct()
 
 
-def _long_repeats(texts: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFrame:
+def _long_repeats(texts: DataFrame, levels: np.ndarray, gone: DataFrame) -> DataFrame:
     """Places of long lines, not in ``gone`` yet, with a near earlier line.
 
     Equal lines are one here: only the earliest of them can still be there.
     """
-    levels = word_levels(texts)
     keys = texts.mapInArrow(_key_lines(levels), "key_group long, keys binary, lines binary")
     keys = keys.repartition("key_group").sortWithinPartitions("key_group").mapInArrow(_shared_keys, "key long")
     shared = build_bloom(keys, "key", FILTER_BLOCK_BITS)
     place = F.struct(*PLACE)
+    id_type = texts.schema["doc_id"].dataType.simpleString()
 
     def placed() -> DataFrame:
-        keyed = stored(texts.mapInArrow(_keyed_lines(levels, shared), "line_key long, key long, n int, low long, high long").distinct(), "keyed_lines")
-        first = lines.join(keyed.select("line_key").distinct(), "line_key", "left_semi").groupBy("line_key").agg(F.min(place).alias("place"))
+        fields = f"doc_id {id_type}, text_key long, line_no long, line_key long, n int, low long, high long, keys array<long>"
+        rows = texts.mapInArrow(_keyed_lines(levels, shared), fields)
+        earliest = F.min(F.struct(place.alias("place"), "n", "low", "high", "keys")).alias("earliest")
+        first = rows.groupBy("line_key").agg(earliest).select("line_key", "earliest.*")
         left = first.join(gone.select(place.alias("place"), F.lit(False).alias("left")).distinct(), "place", "left")
-        return keyed.join(left.select("line_key", "place", F.coalesce("left", F.lit(True)).alias("left")), "line_key")
+        return left.withColumn("left", F.coalesce("left", F.lit(True)))
 
-    keyed = stored_alone(placed, "placed_keys")
+    long_lines = stored_alone(placed, "placed_keys")
+    keyed = long_lines.withColumn("key", F.explode("keys")).drop("keys")
 
     # Copies of one line mostly are near the earliest line with their keys. Only what is
     # left after that comparison meets all other lines.
@@ -464,7 +477,7 @@ def _long_repeats(texts: DataFrame, lines: DataFrame, gone: DataFrame) -> DataFr
     rest = keyed.where("left").join(near, "line_key", "left_anti")
     other = keyed.select("key", *(F.col(c).alias(f"other_{c}") for c in others))
     rest = _near_lines(rest.join(other, "key").where(earlier & _may_be_near()), texts)
-    return keyed.where("left").join(near.unionByName(rest).distinct(), "line_key", "left_semi").select("place.*").distinct()
+    return long_lines.where("left").join(near.unionByName(rest), "line_key", "left_semi").select("place.*")
 
 
 def _later(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -492,7 +505,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     places = f"doc_id {id_type}, text_key long, line_no long"
     texts = docs.select("doc_id", "text_key", "text")
-    lines = stored(texts.mapInArrow(_line_keys, f"{places}, line_key long, line_check long, ends array<long>"), "lines")
+    fields = f"{places}, line_key long, line_check long, ends array<long>, word_counts array<long>"
+    lines = stored(texts.mapInArrow(_line_keys, fields), "lines")
+    levels = word_levels(lines.where("word_counts is not null"))
+    lines = lines.where("word_counts is null").drop("word_counts")
 
     ends = lines.select("line_key", F.explode("ends").alias("end"))
     shared = ends.groupBy("end").agg(F.min("line_key").alias("a"), F.max("line_key").alias("b")).where("a < b")
@@ -513,7 +529,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         return exact.unionByName(replaced).unionByName(longer).unionByName(shorter)
 
     gone = stored_alone(found, "repeated_lines")
-    return gone.unionByName(_long_repeats(texts, lines, gone))
+    return gone.unionByName(_long_repeats(texts, levels, gone))
 
 
 def _without_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
