related_in_degree: count edges before the shuffle

Symptom: related_in_degree shuffled far more data than it reads.
Evidence: On 753,000 catalogue rows (418 MB, 100 shuffle partitions, 6 cores) all 29 million related entries were shuffled with their source to find distinct ones (749 MB), then again by target (489 MB), although only ids with several catalogue rows need that.
Fix: The few repeated ids are stored first and joined to the catalogue rows; only their entries are shuffled with a source, all others are counted by target before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 397 -> 258 s, shuffle 1.24 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 638 -> 269 MB; at 6 GB of input CPU 1874 -> 902 s, shuffle 7.80 -> 2.85 GB, spill 3.84 -> 0.00 GB, read 1.12 -> 1.16 GB, longest task 47 -> 25 s, peak JVM execution memory of a task 1040 -> 605 MB; with hot keys, at 1 GB of input CPU 332 -> 258 s, shuffle 1.24 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 638 -> 269 MB.

@@ -18,7 +18,7 @@ from revscope.operators.integrity import dangling_keys
 from revscope.operators.profiling import column_statistics, missing_percent, pearson_from_moments, refresh_missing_profile
 from revscope.operators.ranking import row_positions
 from revscope.plans import duckdb_sql as S
-from revscope.session import scratch_path
+from revscope.session import scratch_path, written
 from revscope.sources.schemas import PRODUCT_COLUMNS, REVIEW_COLUMNS, REVIEWS_SCHEMA
 from revscope.sources.tables import read_products, read_reviews, table_path
 
@@ -28,12 +28,16 @@ from revscope.sources.tables import read_products, read_reviews, table_path
 # --------------------------------------------------------------------------
 
 
-def related_edges(products: DataFrame, strict: bool = False) -> DataFrame:
+def related_edges(products: DataFrame, strict: bool = False, only_row: str | None = None) -> DataFrame:
     """One row per entry of every related list: asin, relation, related_asin.
 
     Null, ``{}``, empty lists and undecodable text give no rows. With
     ``strict=True`` a non-null text that does not decode raises an error at
     run time, since it could hide dangling ids.
+
+    ``only_row`` names a column that is true where no other catalogue row has
+    the row's asin. The edges then get a column ``first``: true for the first of
+    equal edges, false for its repeats, null where other rows may have equal ones.
     """
     decoded = related_map("related")
     if strict:
@@ -41,8 +45,14 @@ def related_edges(products: DataFrame, strict: bool = False) -> DataFrame:
             F.col("related").isNotNull() & decoded.isNull(),
             F.raise_error(F.concat(F.lit("undecodable related text: "), F.col("related"))),
         ).otherwise(decoded)
-    per_relation = products.select("asin", F.explode(decoded).alias("relation", "ids"))
-    return per_relation.select("asin", "relation", F.explode("ids").alias("related_asin"))
+    if only_row is None:
+        per_relation = products.select("asin", F.explode(decoded).alias("relation", "ids"))
+        return per_relation.select("asin", "relation", F.explode("ids").alias("related_asin"))
+    lists = products.select("asin", only_row, F.explode(decoded).alias("relation", "ids"))
+    lists = lists.withColumn("ids", F.sort_array("ids"))  # repeats of an id follow each other
+    edges = lists.select("*", F.posexplode("ids").alias("place", "related_asin"))
+    repeats = (F.col("place") > 0) & F.col("related_asin").eqNullSafe(F.get("ids", F.col("place") - 1))
+    return edges.select("asin", "relation", "related_asin", F.when(F.col(only_row), ~repeats).alias("first"))
 
 
 def with_super_category(products: DataFrame) -> DataFrame:
@@ -340,10 +350,22 @@ def brand_stats(products: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def related_in_degree(products: DataFrame) -> DataFrame:
-    """Mentions and distinct sources per (related_asin, relation), and catalogue membership."""
-    edges = related_edges(products)
-    per_target = edges.groupBy("related_asin", "relation").agg(
-        F.count(F.lit(1)).alias("mentions"), F.count_distinct("asin").alias("sources")
+    """Mentions and distinct sources per (related_asin, relation), and catalogue membership.
+
+    Only a product with several catalogue rows can name another in two rows.
+    Just its edges are shuffled with their source to find the distinct ones; all
+    others are counted before the shuffle. The ids of such products are stored
+    first, so that the planner knows their size when it picks the join.
+    """
+    copies = products.where(F.col("asin").isNotNull()).groupBy("asin").agg(F.count(F.lit(1)).alias("rows"))
+    repeated = written(copies.where(F.col("rows") > 1).select("asin", F.lit(True).alias("repeated")), "repeated_products")
+    rows = products.join(repeated, "asin", "left").withColumn("only_row", F.col("repeated").isNull())
+    per_target = related_edges(rows, only_row="only_row").groupBy("related_asin", "relation").agg(
+        F.count(F.lit(1)).alias("mentions"),
+        (
+            F.count(F.when(F.col("first"), F.col("asin")))
+            + F.count_distinct(F.when(F.col("first").isNull(), F.col("asin")))
+        ).alias("sources"),
     )
     known = catalogue_asins(products).select(
         F.col("asin").alias("related_asin"), F.lit(True).alias("in_catalogue")
