@@ -433,27 +433,37 @@ def review_product_coverage(products: DataFrame, reviews: DataFrame) -> DataFram
     )
 
 
-# Parts that a product's reviewers are dealt to where they meet its categories.
+# The reviewers of a product with more than one in LARGE_SHARE of all reviews meet its
+# categories in REVIEWER_PARTS parts. There are fewer than LARGE_SHARE such products.
 REVIEWER_PARTS = 16
+LARGE_SHARE = 1000
 
 
 def category_rating_stats(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Reviews, reviewers, products and mean rating per super-category.
 
     Counts and means come from one row per product. Distinct reviewers need the
-    (product, reviewer) pairs; these are joined in parts by reviewer, so that a
-    product with many reviewers is spread over several tasks.
+    reviewers of each product; those of products with many reviews are joined in
+    parts, so that they are spread over several tasks. Only the categories of
+    these products are repeated, once for each part.
     """
     categories = _product_categories(products)
-    totals = _review_rollup(reviews).join(categories, "asin").groupBy("super_category").agg(
+    per_product = written(_review_rollup(reviews), "reviews_per_product")
+    totals = per_product.join(categories, "asin").groupBy("super_category").agg(
         F.sum("n").cast("bigint").alias("reviews"),
         F.count(F.lit(1)).alias("products"),
         F.try_divide(F.sum("sy"), F.sum("rated")).alias("mean_rating"),
     )
+    least = (per_product.agg(F.sum("n")).first()[0] or 0) / LARGE_SHARE
+    large = F.broadcast(per_product.where(F.col("n") > least).select("asin", F.lit(REVIEWER_PARTS).alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
     pairs = reviews.where(F.col("asin").isNotNull() & F.col("reviewerID").isNotNull()).select("asin", "reviewerID")
-    pairs = pairs.distinct().withColumn("part", F.pmod(F.xxhash64("reviewerID"), F.lit(REVIEWER_PARTS)).cast("int"))
-    spread = categories.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(REVIEWER_PARTS - 1))))
-    reviewers = pairs.join(spread, ["asin", "part"]).groupBy("super_category").agg(
+    pairs = pairs.join(large, "asin", "left").withColumn("part", F.pmod(F.xxhash64("reviewerID"), parts).cast("int"))
+    spread = categories.join(large, "asin", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    # With a given number of partitions, adaptive execution does not merge them into larger tasks.
+    width = int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pairs.drop("parts").repartition(width, "asin", "part")
+    reviewers = pairs.join(spread.drop("parts"), ["asin", "part"]).groupBy("super_category").agg(
         F.count_distinct("reviewerID").alias("reviewers")
     )
     return totals.join(reviewers, "super_category", "left").select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from revscope.plans import catalogue, reviewers
-from revscope.sources.schemas import PRODUCTS_SCHEMA
+from revscope.sources.schemas import PRODUCTS_SCHEMA, REVIEWS_SCHEMA
 from revscope.sources.tables import read_products, read_reviews
 
 
@@ -37,6 +37,11 @@ def test_correlation_aggregates_reviews_before_the_join(spark, sf001):
     assert "Aggregate [asin" in plan[join_at:]
 
 
+def _table(spark, schema, columns, rows):
+    named = [dict(zip(columns, r, strict=True)) for r in rows]
+    return spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in named], schema)
+
+
 def test_in_degree_shuffles_sources_of_repeated_ids_only(spark):
     related = [
         ("P1", "{'also_viewed': ['P2', 'P3', 'P2']}"),
@@ -48,8 +53,7 @@ def test_in_degree_shuffles_sources_of_repeated_ids_only(spark):
         ("P6", None),
         ("P7", "{}"),
     ]
-    named = [{"asin": asin, "related": text} for asin, text in related]
-    products = spark.createDataFrame([tuple(r.get(c) for c in PRODUCTS_SCHEMA.names) for r in named], PRODUCTS_SCHEMA)
+    products = _table(spark, PRODUCTS_SCHEMA, ("asin", "related"), related)
     degrees = catalogue.related_in_degree(products)
     assert {tuple(r) for r in degrees.collect()} == {
         ("P2", "also_viewed", 6, 2, False),
@@ -62,3 +66,21 @@ def test_in_degree_shuffles_sources_of_repeated_ids_only(spark):
     keys = re.findall(r"hashpartitioning\((related_asin.*?), \d+\), ENSURE", _plan(degrees))
     assert keys and not any(re.search(r", asin#\d+$", k) for k in keys)
     assert catalogue.related_in_degree(products.limit(0)).collect() == []
+
+
+def test_category_ratings_shuffle_each_reviewer_once_before_the_join(spark, monkeypatch):
+    monkeypatch.setattr(catalogue, "LARGE_SHARE", 2, raising=False)  # P1 has more than half of the reviews
+    reviews = [(f"R{i}", "P1", 4.0) for i in range(20)] + [("R0", "P1", 4.0), ("R0", "P2", 1.0), ("R99", "P2", None)]
+    reviews += [(None, "P2", float("nan")), (None, "P3", 2.0), ("R1", None, 5.0), ("R1", "P9", 5.0), ("R1", "P4", 5.0)]
+    reviews = _table(spark, REVIEWS_SCHEMA, ("reviewerID", "asin", "overall"), reviews)
+    categories = [("P1", "[['Books']]"), ("P1", "[['Books']]"), ("P1", "[['Toys']]"), ("P2", "[['Books', 'Poetry']]")]
+    categories += [("P3", "[['Music']]"), ("P4", None), (None, "[['Books']]"), ("P5", "[['Games']]")]
+    products = _table(spark, PRODUCTS_SCHEMA, ("asin", "categories"), categories)
+    stats = catalogue.category_rating_stats(reviews, products)
+    assert {tuple(r) for r in stats.collect()} == {
+        ("Books", 24, 21, 2, 85 / 22),
+        ("Toys", 21, 20, 1, 4.0),
+        ("Music", 1, 0, 1, 2.0),
+    }
+    assert not re.search(r"hashpartitioning\(asin#\d+, reviewerID#", _plan(stats))
+    assert catalogue.category_rating_stats(reviews.limit(0), products).collect() == []
